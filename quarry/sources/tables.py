@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -102,6 +103,16 @@ def read_table(spark: SparkSession, name: str, root: str | None = None) -> DataF
         raise ValueError(f"no table named {name!r}: {path} cannot be read") from exc
 
 
+def read_if_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame | None:
+    """The table stored at ``path``, or None when nothing has been written there yet."""
+    try:
+        return spark.read.format(fmt).load(path)
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 class Tables:
     """Tables of one folder (or the catalog), reached by their configured names."""
 
