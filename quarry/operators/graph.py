@@ -72,17 +72,18 @@ def dependency_waves(
     while not _empty(frontier):
         if wave >= max_rounds:
             raise RoundLimitExceeded(f"dependency waves exceeded {max_rounds} rounds")
-        assigned = spark.read.parquet(levels).select(F.col("script_id").alias("parent"), F.lit(True).alias("_done"))
-        touched = (
-            edges.join(frontier.select(F.col("script_id").alias("parent")), "parent", "left_semi")
-            .select("child")
-            .distinct()
-        )
-        parents = edges.join(touched, "child", "left_semi").join(assigned, "parent", "left")
+        # A child is in the next wave exactly when every unmet parent has a wave
+        # and the largest of them is the wave just written.
+        assigned = spark.read.parquet(levels).select(F.col("script_id").alias("parent"), F.col("wave").alias("_w"))
         complete = (
-            parents.groupBy("child")
-            .agg(F.count(F.lit(1)).alias("_parents"), F.count("_done").alias("_done"))
-            .where(F.col("_parents") == F.col("_done"))
+            edges.join(assigned, "parent", "left")
+            .groupBy("child")
+            .agg(
+                F.count(F.lit(1)).alias("_parents"),
+                F.count("_w").alias("_done"),
+                F.max("_w").alias("_last"),
+            )
+            .where((F.col("_parents") == F.col("_done")) & (F.col("_last") == F.lit(wave)))
             .select(F.col("child").alias("script_id"))
         )
         wave += 1
@@ -143,11 +144,13 @@ def _trim(edges: DataFrame, base: str, max_rounds: int) -> DataFrame:
     """
     count = edges.count()
     for i in range(max_rounds):
-        has_out = edges.select(F.col("src").alias("node")).distinct()
-        has_in = edges.select(F.col("dst").alias("node")).distinct()
-        both = has_out.join(has_in, "node", "left_semi")
-        kept = edges.join(both.withColumnRenamed("node", "src"), "src", "left_semi").join(
-            both.withColumnRenamed("node", "dst"), "dst", "left_semi"
+        ends = edges.select(
+            F.explode(F.array(F.struct(F.col("src").alias("node"), F.lit(1).alias("o"), F.lit(0).alias("i")),
+                              F.struct(F.col("dst").alias("node"), F.lit(0).alias("o"), F.lit(1).alias("i")))).alias("e")
+        ).select("e.*")
+        both = ends.groupBy("node").agg(F.max("o").alias("o"), F.max("i").alias("i")).where("o = 1 AND i = 1")
+        kept = edges.join(both.select(F.col("node").alias("src")), "src", "left_semi").join(
+            both.select(F.col("node").alias("dst")), "dst", "left_semi"
         )
         kept = materialize(kept.select("src", "dst"), f"{base}/{i}")
         new_count = kept.count()
