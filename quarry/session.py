@@ -21,6 +21,9 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # A file stream lists every new file as its own path; without a cap the
+    # parallel listing job starts one task per file.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
 }
 
 
