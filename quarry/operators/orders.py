@@ -23,6 +23,7 @@ from quarry.functions.stats import (
     fences,
     kept_after_exclusions,
     naive_average,
+    weighted_quantiles,
 )
 from quarry.operators.ranking import top_k_per_group, with_position
 
@@ -229,14 +230,19 @@ def outlier_shops(orders: DataFrame) -> DataFrame:
 
 
 def heavy_buyers(orders: DataFrame) -> DataFrame:
-    """Buyers whose total spend in a shop is above that shop's upper Tukey fence."""
+    """Buyers whose total spend in a shop is above that shop's upper Tukey fence.
+
+    The quartiles come from a histogram of (shop, total) so that a shop with
+    very many buyers contributes one row per distinct total, not per buyer.
+    """
     totals = (
         orders.where(F.col("shop_id").isNotNull() & F.col("user_id").isNotNull())
         .groupBy("shop_id", "user_id")
         .agg(F.coalesce(F.sum(AMOUNT), F.lit(0)).alias("total_spend"))
     )
-    per_shop = totals.groupBy("shop_id").agg(
-        F.percentile("total_spend", F.array(F.lit(0.25), F.lit(0.75))).alias("q")
+    hist = totals.groupBy("shop_id", "total_spend").agg(F.count(F.lit(1)).alias("_buyers"))
+    per_shop = hist.groupBy("shop_id").agg(
+        weighted_quantiles(F.col("total_spend"), F.col("_buyers"), (0.25, 0.75)).alias("q")
     )
     _, hi = fences(F.col("q")[0], F.col("q")[1])
     limits = per_shop.select("shop_id", hi.alias("upper_fence"))

@@ -137,7 +137,8 @@ def update_time(as_of: dt.datetime | None) -> Column:
     """The time of an update: ``as_of`` if given, else one time read when the job runs."""
     if as_of is None:
         return F.localtimestamp()
-    return F.lit(as_of).cast("timestamp_ntz")
+    # Parsed from text, so the session and process time zones cannot shift it.
+    return F.to_timestamp_ntz(F.lit(as_of.replace(tzinfo=None).isoformat(sep=" ")))
 
 
 def stamp_time(catalog: DataFrame, run_results: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
