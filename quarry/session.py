@@ -89,5 +89,5 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     planner then knows its real size, a small table can be broadcast.
     """
     df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
