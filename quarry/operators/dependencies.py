@@ -261,10 +261,10 @@ def newly_ready(
     batch_ok = completions.where(F.col("status") == F.lit(SUCCESS)).select("script_id").distinct()
     unmet = unmet_script_edges(pending, history).join(files_ok, "script_id", "left_semi")
     freed_by = batch_ok.select(F.col("script_id").alias("dep_id"), F.lit(True).alias("_freed"))
-    verdict = (
+    freed = (
         unmet.join(freed_by, "dep_id", "left")
         .groupBy("script_id")
         .agg(F.bool_and(F.coalesce(F.col("_freed"), F.lit(False))).alias("_all"))
         .where("_all")
     )
-    return verdict.select("script_id").join(batch_ok, "script_id", "left_anti")
+    return freed.select("script_id").join(batch_ok, "script_id", "left_anti")
