@@ -168,6 +168,34 @@ def aov_report(orders: DataFrame, users=DEFAULT_EXCLUDED_USERS, shops=DEFAULT_EX
     )
 
 
+def daily_aov_by_shop(orders: DataFrame) -> DataFrame:
+    """Per shop and order day: row count, amount total, mean and exact median amount.
+
+    Rows without a shop or a timestamp are left out; the day is the calendar
+    date of ``created_at``, so late rows count on the day they carry.  The
+    median comes from a histogram of (shop, day, amount), so a busy shop adds
+    one row per distinct amount and day rather than per order.
+    """
+    day = F.to_date(F.col("created_at")).alias("order_date")
+    present = orders.where(F.col("shop_id").isNotNull() & F.col("created_at").isNotNull())
+    hist = present.groupBy(F.col("shop_id"), day, F.col(AMOUNT)).agg(F.count(F.lit(1)).alias("_rows"))
+    amount, rows = F.col(AMOUNT), F.col("_rows")
+    out = hist.groupBy("shop_id", "order_date").agg(
+        F.sum(rows).alias("n_orders"),
+        F.sum(amount * rows).alias("total_amount"),
+        F.sum(F.when(amount.isNotNull(), rows)).alias("_amounts"),
+        F.percentile(amount, F.lit(0.5), rows).alias("median_amount"),
+    )
+    return out.select(
+        "shop_id",
+        "order_date",
+        F.col("n_orders").cast("long").alias("n_orders"),
+        F.coalesce(F.col("total_amount"), F.lit(0)).cast("long").alias("total_amount"),
+        F.try_divide(F.col("total_amount").cast("double"), F.col("_amounts")).alias("mean_amount"),
+        "median_amount",
+    )
+
+
 def aov_by_shop(orders: DataFrame) -> DataFrame:
     """Mean amount and row count per non-NULL shop."""
     return (

@@ -133,6 +133,34 @@ def script_run_stats(history: DataFrame) -> DataFrame:
     )
 
 
+def failure_streaks(history: DataFrame) -> DataFrame:
+    """Per script: its latest success time and the failures recorded after it.
+
+    Only rows with a time can be ordered: ``n_failures_since`` counts timed
+    'FAILED' rows later than the latest timed success (all timed failures when
+    there is none) and ``last_failure`` is the latest timed failure.  The
+    latest success per script is aggregated first, so the second pass joins a
+    table of one row per script.
+    """
+    timed = history.where(F.col("execution_time").isNotNull())
+    latest = timed.where(F.col("status") == F.lit(SUCCESS)).groupBy("script_id").agg(
+        F.max("execution_time").alias("last_success")
+    )
+    failed = timed.where(F.col("status") == F.lit("FAILED")).select("script_id", "execution_time")
+    after = F.col("last_success").isNull() | (F.col("execution_time") > F.col("last_success"))
+    streaks = failed.join(latest, "script_id", "left").groupBy("script_id").agg(
+        F.count_if(after).alias("n_failures_since"), F.max("execution_time").alias("last_failure")
+    )
+    scripts = history.select("script_id").distinct()
+    out = scripts.join(latest, "script_id", "left").join(streaks, "script_id", "left")
+    return out.select(
+        "script_id",
+        "last_success",
+        F.coalesce(F.col("n_failures_since"), F.lit(0)).cast("long").alias("n_failures_since"),
+        "last_failure",
+    )
+
+
 def update_time(as_of: dt.datetime | None) -> Column:
     """The time of an update: ``as_of`` if given, else one time read when the job runs."""
     if as_of is None:

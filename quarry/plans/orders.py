@@ -205,6 +205,20 @@ FROM shop_orders WHERE shop_id IS NOT NULL GROUP BY shop_id
 """
 
 
+def daily_aov_by_shop(spark: SparkSession, root: str) -> DataFrame:
+    """Daily order count, total, mean and median amount per shop."""
+    return ops.daily_aov_by_shop(_orders(spark, root))
+
+
+DAILY_AOV_BY_SHOP_SQL = """
+SELECT shop_id, CAST(created_at AS DATE) AS order_date, count(*)::BIGINT AS n_orders,
+       coalesce(sum(order_amount), 0)::BIGINT AS total_amount, avg(order_amount)::DOUBLE AS mean_amount,
+       median(order_amount)::DOUBLE AS median_amount
+FROM shop_orders WHERE shop_id IS NOT NULL AND created_at IS NOT NULL
+GROUP BY shop_id, CAST(created_at AS DATE)
+"""
+
+
 def sort_rows(spark: SparkSession, root: str, descending: bool = True) -> DataFrame:
     """Shops ranked by mean amount, highest first."""
     return ops.shops_by_mean(_orders(spark, root), descending)
