@@ -51,13 +51,22 @@ def column_profile(df: DataFrame) -> DataFrame:
     return agg.select(F.inline(F.array(*rows)))
 
 
-def describe(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Count, mean, sample deviation, min, exact quartiles and max per numeric column.
+def describe(df: DataFrame, columns: Sequence[str] | None = None, accuracy: int | None = None) -> DataFrame:
+    """Count, mean, sample deviation, min, quartiles and max per numeric column.
 
     One aggregation computes every statistic of every column; ``inline`` then
-    makes one row per column.
+    makes one row per column.  Quartiles are exact by default.  Exact
+    quartiles keep a counter per distinct value, which an id column makes as
+    large as the table; ``accuracy`` switches to ``percentile_approx`` with
+    relative rank error ``1 / accuracy`` and bounded memory.
     """
     columns = list(columns) if columns is not None else numeric_columns(df)
+
+    def quartiles(x):
+        if accuracy is None:
+            return F.percentile(x, F.array(*[F.lit(p) for p in QUARTILES]))
+        return F.percentile_approx(x, list(QUARTILES), accuracy).cast("array<double>")
+
     aggs = []
     for i, c in enumerate(columns):
         x = F.col(c)
@@ -66,7 +75,7 @@ def describe(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
             F.avg(x).alias(f"mean{i}"),
             F.stddev_samp(x).alias(f"std{i}"),
             F.min(x).cast("double").alias(f"min{i}"),
-            F.percentile(x, F.array(*[F.lit(p) for p in QUARTILES])).alias(f"q{i}"),
+            quartiles(x).alias(f"q{i}"),
             F.max(x).cast("double").alias(f"max{i}"),
         ]
     agg = df.agg(*aggs)

@@ -282,6 +282,26 @@ def newly_ready(spark: SparkSession, root: str) -> DataFrame:
     return dep.newly_ready(t.script_catalog, t.execution_history, t.landing_files, completions)
 
 
+# Run results classified per distinct run, as the run jobs do.
+_BATCH_SUCCESS_SQL = """
+batch_ok AS (
+  SELECT DISTINCT script_id FROM (SELECT DISTINCT ON (run_id) script_id, payload FROM run_results) r
+  WHERE json_valid(payload)
+    AND json_extract_string(payload, '$.state.life_cycle_state') = 'TERMINATED'
+    AND json_extract_string(payload, '$.state.result_state') = 'SUCCESS')
+"""
+
+NEWLY_READY_SQL = f"""
+WITH {DEPENDENCY_CTES}, {_BATCH_SUCCESS_SQL}
+SELECT p.script_id FROM pending p
+WHERE p.script_id NOT IN (SELECT script_id FROM miss)
+  AND p.script_id IN (SELECT script_id FROM unmet)
+  AND NOT EXISTS (SELECT 1 FROM unmet u WHERE u.script_id = p.script_id
+                  AND u.dep_id NOT IN (SELECT script_id FROM batch_ok))
+  AND p.script_id NOT IN (SELECT script_id FROM batch_ok)
+"""
+
+
 def dependency_waves(spark: SparkSession, root: str) -> DataFrame:
     """Each pending script's wave; NULL when it can never become ready."""
     t = _tables(spark, root)

@@ -148,3 +148,18 @@ def test_approx_distinct_within_five_percent(spark, data_root):
     assert approx.keys() == exact.keys()
     for key, n in exact.items():
         assert abs(approx[key] - n) <= 0.05 * n
+
+
+def test_approximate_describe_stays_close(spark, data_root):
+    import os
+
+    df = spark.read.parquet(os.path.join(data_root, "sf0.01", "shop_orders.parquet"))
+    exact = {r.column_name: r for r in prof.describe(df).collect()}
+    approx = {r.column_name: r for r in prof.describe(df, accuracy=10000).collect()}
+    assert exact.keys() == approx.keys()
+    for name, e in exact.items():
+        a = approx[name]
+        assert (a.n, a.min, a.max) == (e.n, e.min, e.max)
+        spread = e.max - e.min
+        for q in ("q25", "q50", "q75"):
+            assert abs(getattr(a, q) - getattr(e, q)) <= 0.01 * spread + 1
