@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -132,26 +132,30 @@ def value_histogram(df: DataFrame, keys: Sequence[Column], value: str) -> DataFr
 
 
 def box_stats_from_histogram(hist: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Quartiles, Tukey fences, whiskers and outlier count per key of a histogram."""
+    """Quartiles, Tukey fences, whiskers and outlier count per key of a histogram.
+
+    The quartiles are a window aggregate over each key's histogram rows, so
+    one evaluation of the histogram yields both the quartiles and, in the
+    grouping that follows on the same partitioning, the whiskers and the
+    outlier count.
+    """
     x, rows = F.col(value), F.col("_rows")
-    quart = hist.groupBy(*keys).agg(weighted_quantiles(x, rows).alias("_q"))
-    quart = quart.select(
-        *keys,
-        F.col("_q")[0].alias("q1"),
-        F.col("_q")[1].alias("median"),
-        F.col("_q")[2].alias("q3"),
-    )
+    per_key = Window.partitionBy(*keys)
+    q = weighted_quantiles(x, rows).over(per_key)
     lo, hi = fences(F.col("q1"), F.col("q3"))
-    quart = quart.withColumn("lower_fence", lo).withColumn("upper_fence", hi)
-    joined = hist.join(quart, list(keys))
+    marked = (
+        hist.select(*keys, value, "_rows", q.alias("_q"))
+        .select(*keys, value, "_rows", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
+        .withColumn("lower_fence", lo)
+        .withColumn("upper_fence", hi)
+    )
     outside = (x < F.col("lower_fence")) | (x > F.col("upper_fence"))
-    extremes = joined.groupBy(*keys).agg(
+    stats = marked.groupBy(*keys, "q1", "median", "q3", "lower_fence", "upper_fence").agg(
         F.min(F.when(x >= F.col("lower_fence"), x)).alias("_lw"),
         F.max(F.when(x <= F.col("upper_fence"), x)).alias("_uw"),
         F.coalesce(F.sum(F.when(outside, rows)), F.lit(0)).alias("n_outliers"),
     )
-    out = quart.join(extremes, list(keys))
-    return out.select(
+    return stats.select(
         *keys,
         "q1",
         "median",
