@@ -92,6 +92,54 @@ def dependency_waves(
     return ids.join(waves, "script_id", "left").select("script_id", "wave")
 
 
+def critical_paths(
+    catalog: DataFrame, history: DataFrame, landing: DataFrame, max_rounds: int = MAX_ROUNDS
+) -> DataFrame:
+    """(script_id, wave, path) for every pending script with a wave.
+
+    ``path`` runs from the script to a ready script, each step going to the
+    unmet parent with the largest wave (the smallest id among equals): the
+    chain that fixes the script's wave, so ``size(path) = wave + 1``.
+
+    The chains are built by pointer jumping: each row holds the segment from
+    its script up to (not including) its jump target, and every round appends
+    the target's segment and jumps twice as far, so about log2(depth) rounds
+    suffice.  Segments never exceed the dependency depth.
+    """
+    pending = pending_scripts(catalog)
+    waves = materialize(
+        dependency_waves(catalog, history, landing, max_rounds).where(F.col("wave").isNotNull()),
+        work_path(catalog.sparkSession, "critical-waves"),
+    )
+    parent_wave = waves.select(F.col("script_id").alias("dep_id"), F.col("wave").alias("_pw"))
+    unmet = unmet_script_edges(pending, history).join(parent_wave, "dep_id")
+    chosen = unmet.groupBy("script_id").agg(
+        F.max(F.struct(F.col("_pw"), (-F.col("dep_id")).alias("_neg"))).alias("_best")
+    )
+    state = waves.join(chosen, "script_id", "left").select(
+        "script_id",
+        "wave",
+        F.array(F.col("script_id")).alias("path"),
+        (-F.col("_best._neg")).alias("jump"),
+    )
+    base = work_path(catalog.sparkSession, "critical")
+    state = materialize(state, f"{base}/0")
+    for i in range(1, max_rounds + 1):
+        if _empty(state.where(F.col("jump").isNotNull())):
+            return state.select("script_id", "wave", "path")
+        target = state.select(F.col("script_id").alias("jump"), F.col("path").alias("_tail"), F.col("jump").alias("_next"))
+        state = materialize(
+            state.join(target, "jump", "left").select(
+                "script_id",
+                "wave",
+                F.when(F.col("jump").isNull(), F.col("path")).otherwise(F.concat("path", "_tail")).alias("path"),
+                F.when(F.col("jump").isNull(), F.lit(None).cast("long")).otherwise(F.col("_next")).alias("jump"),
+            ),
+            f"{base}/{i}",
+        )
+    raise RoundLimitExceeded(f"critical paths exceeded {max_rounds} rounds")
+
+
 def catalog_edges(catalog: DataFrame) -> DataFrame:
     """Distinct (src, dst) edges from a script to each listed upstream id that is a catalog script."""
     known = catalog.select(F.col("script_id").alias("dep_id"))

@@ -308,6 +308,12 @@ def dependency_waves(spark: SparkSession, root: str) -> DataFrame:
     return graph.dependency_waves(t.script_catalog, t.execution_history, t.landing_files)
 
 
+def critical_path(spark: SparkSession, root: str) -> DataFrame:
+    """For each pending script with a wave, the chain of deepest unmet parents down to a ready script."""
+    t = _tables(spark, root)
+    return graph.critical_paths(t.script_catalog, t.execution_history, t.landing_files)
+
+
 def dependency_cycles(spark: SparkSession, root: str) -> DataFrame:
     """Scripts on dependency cycles, grouped into cycles."""
     return graph.dependency_cycles(_tables(spark, root).script_catalog)

@@ -246,3 +246,29 @@ def test_closure_matches_bfs(real):
     expected = {(1, v, d) for v, d in dist.items() if v != 1}
     got = {tuple(r) for r in graph.downstream_closure(t["script_catalog"], (1,)).collect()}
     assert got == expected
+
+
+def test_critical_paths_on_small_catalog(catalog, history, landing):
+    got = {r.script_id: (r.wave, list(r.path)) for r in graph.critical_paths(catalog, history, landing).collect()}
+    assert got == {2: (0, [2]), 11: (0, [11]), 3: (1, [3, 2]), 4: (2, [4, 3, 2]), 5: (3, [5, 4, 3, 2])}
+
+
+def test_critical_paths_match_pointer_walk(real):
+    t, (rows, names, done) = real
+    cat, hist, land = t["script_catalog"], t["execution_history"], t["landing_files"]
+    waves = {r.script_id: r.wave for r in graph.dependency_waves(cat, hist, land).collect() if r.wave is not None}
+    pending = {r.script_id: r for r in rows if r.execution_status != "SUCCESS"}
+    step = {}
+    for i in waves:
+        parents = [int(x) for x in _split(pending[i].sql_dependencies) if int(x) not in done]
+        if parents:
+            step[i] = max(set(parents), key=lambda p: (waves[p], -p))
+    expected = {}
+    for i, w in waves.items():
+        path = [i]
+        while path[-1] in step:
+            path.append(step[path[-1]])
+        expected[i] = (w, path)
+    got = {r.script_id: (r.wave, list(r.path)) for r in graph.critical_paths(cat, hist, land).collect()}
+    assert got == expected
+    assert all(len(p) == w + 1 for w, p in got.values())
