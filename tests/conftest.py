@@ -5,13 +5,12 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(__file__))
 
-from quarry.session import build_session  # noqa: E402
-
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", shuffle_partitions=8)
-    yield session
+    from quarry.session import build_session
+
+    return build_session("local[*]", shuffle_partitions=8)
 
 
 @pytest.fixture(scope="session")
