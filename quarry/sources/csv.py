@@ -6,6 +6,7 @@ trimmed, an empty field is NULL, and timestamps are ISO text.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -74,16 +75,21 @@ def ingest_order_exports(
 
     Writes usable lines (typed, one row per line, text unchanged) to
     ``clean_path`` and unusable ones (raw text, source file, reason) to
-    ``quarantine_path``.  Returns the clean table and a one-row report of the
-    usable and quarantined counts.
+    ``quarantine_path``.  The text is parsed once: the parsed lines stay
+    cached (spilling to disk) for the two writes, and a lost partition is
+    parsed again from its file.  Returns the clean table and a one-row report
+    of the usable and quarantined counts.
     """
-    lines = parse_order_lines(spark, path, schema)
-    lines.where(F.col("reason").isNull()).select(*[f.name for f in schema.fields]).write.mode(
-        "errorifexists"
-    ).parquet(clean_path)
-    lines.where(F.col("reason").isNotNull()).select("raw_line", "source_file", "reason").write.mode(
-        "errorifexists"
-    ).parquet(quarantine_path)
+    lines = parse_order_lines(spark, path, schema).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        lines.where(F.col("reason").isNull()).select(*[f.name for f in schema.fields]).write.mode(
+            "errorifexists"
+        ).parquet(clean_path)
+        lines.where(F.col("reason").isNotNull()).select("raw_line", "source_file", "reason").write.mode(
+            "errorifexists"
+        ).parquet(quarantine_path)
+    finally:
+        lines.unpersist()
     clean = spark.read.parquet(clean_path)
     quarantined = spark.read.parquet(quarantine_path)
     report = clean.agg(F.count(F.lit(1)).alias("n_usable")).select(
