@@ -196,6 +196,38 @@ def daily_aov_by_shop(orders: DataFrame) -> DataFrame:
     )
 
 
+# Case- and accent-insensitive Unicode collation used to fold payment-method spellings.
+FOLDING_COLLATION = "UNICODE_CI_AI"
+
+
+def payment_method_mix(orders: DataFrame) -> DataFrame:
+    """Orders and amount per payment method, spellings folded, with their shares.
+
+    Methods that differ only in case, surrounding spaces or accents are one
+    method (``Credit_Card`` and ``credit_card``, ``crédit`` and ``credit``);
+    ``payment_method`` shows the group's smallest lower-cased spelling, and
+    missing methods form a NULL row.  Rows are first counted per raw spelling
+    with a hash aggregation, so the folding regroups only a handful of rows.
+    """
+    raw = orders.groupBy("payment_method").agg(
+        F.count(F.lit(1)).alias("_rows"), F.sum(AMOUNT).alias("_amount")
+    )
+    folded = F.collate(F.trim(F.col("payment_method")), FOLDING_COLLATION)
+    mix = raw.groupBy(folded.alias("_key")).agg(
+        F.min(F.lower(F.trim(F.col("payment_method")))).alias("payment_method"),
+        F.sum("_rows").alias("n_orders"),
+        F.coalesce(F.sum("_amount"), F.lit(0)).alias("total_amount"),
+    )
+    totals = raw.agg(F.struct(F.sum("_rows").alias("rows"), F.sum("_amount").alias("amount"))).scalar()
+    return mix.select(
+        "payment_method",
+        F.col("n_orders").cast("long").alias("n_orders"),
+        F.try_divide(F.col("n_orders").cast("double"), totals.getField("rows")).alias("order_share"),
+        F.col("total_amount").cast("long").alias("total_amount"),
+        F.try_divide(F.col("total_amount").cast("double"), totals.getField("amount")).alias("amount_share"),
+    )
+
+
 def aov_by_shop(orders: DataFrame) -> DataFrame:
     """Mean amount and row count per non-NULL shop."""
     return (

@@ -219,6 +219,22 @@ GROUP BY shop_id, CAST(created_at AS DATE)
 """
 
 
+def payment_method_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Orders and amount per payment method with case, spaces and accents folded."""
+    return ops.payment_method_mix(_orders(spark, root))
+
+
+PAYMENT_METHOD_MIX_SQL = """
+WITH t AS (SELECT count(*) AS rows, sum(order_amount) AS amount FROM shop_orders)
+SELECT min(lower(trim(payment_method))) AS payment_method, count(*)::BIGINT AS n_orders,
+       count(*)::DOUBLE / any_value(t.rows) AS order_share,
+       coalesce(sum(order_amount), 0)::BIGINT AS total_amount,
+       coalesce(sum(order_amount), 0)::DOUBLE / nullif(any_value(t.amount), 0) AS amount_share
+FROM shop_orders, t
+GROUP BY lower(strip_accents(trim(payment_method)))
+"""
+
+
 def sort_rows(spark: SparkSession, root: str, descending: bool = True) -> DataFrame:
     """Shops ranked by mean amount, highest first."""
     return ops.shops_by_mean(_orders(spark, root), descending)

@@ -163,3 +163,13 @@ def test_approximate_describe_stays_close(spark, data_root):
         spread = e.max - e.min
         for q in ("q25", "q50", "q75"):
             assert abs(getattr(a, q) - getattr(e, q)) <= 0.01 * spread + 1
+
+
+def test_payment_methods_fold_case_spaces_and_accents(spark):
+    rows = [(1, 1, 10, "credit_card"), (1, 1, 20, "Credit_Card"), (1, 1, None, "crédit"), (1, 1, 5, "credit"),
+            (1, 1, 5, " cash"), (1, 1, 5, None)]
+    df = spark.createDataFrame(rows, "shop_id long, user_id long, order_amount long, payment_method string")
+    got = {r.payment_method: (r.n_orders, r.total_amount) for r in ops.payment_method_mix(df).collect()}
+    assert got == {"credit_card": (2, 30), "credit": (2, 5), "cash": (1, 5), None: (1, 5)}
+    shares = ops.payment_method_mix(df).agg(F.sum("order_share"), F.sum("amount_share")).first()
+    assert shares[0] == pytest.approx(1.0) and shares[1] == pytest.approx(1.0)
