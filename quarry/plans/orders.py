@@ -8,8 +8,11 @@ from ``<root>/shop_orders.parquet`` and returns the result DataFrame.  The
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from quarry.functions.stats import DEFAULT_EXCLUDED_SHOPS, DEFAULT_EXCLUDED_USERS
 from quarry.operators import orders as ops
 from quarry.operators import profiling as prof
 from quarry.sources.tables import TableNames, read_table
@@ -26,9 +29,11 @@ WHERE NOT coalesce(user_id IN (607), false) AND NOT coalesce(shop_id IN (78), fa
 """
 
 
-def aov_report(spark: SparkSession, root: str) -> DataFrame:
+def aov_report(
+    spark: SparkSession, root: str, users: Sequence[int] = DEFAULT_EXCLUDED_USERS, shops: Sequence[int] = DEFAULT_EXCLUDED_SHOPS
+) -> DataFrame:
     """Order count, shop count, naive AOV, mean and median, raw and cleaned."""
-    return ops.aov_report(_orders(spark, root))
+    return ops.aov_report(_orders(spark, root), users, shops)
 
 
 AOV_REPORT_SQL = f"""
@@ -60,9 +65,11 @@ FROM shop_orders
 """
 
 
-def mean_order_value(spark: SparkSession, root: str) -> DataFrame:
+def mean_order_value(
+    spark: SparkSession, root: str, users: Sequence[int] = DEFAULT_EXCLUDED_USERS, shops: Sequence[int] = DEFAULT_EXCLUDED_SHOPS
+) -> DataFrame:
     """Mean of the non-NULL amounts, raw and cleaned."""
-    return ops.mean_order_value(_orders(spark, root))
+    return ops.mean_order_value(_orders(spark, root), users, shops)
 
 
 MEAN_ORDER_VALUE_SQL = f"""
@@ -73,9 +80,11 @@ SELECT 'cleaned', avg(order_amount)::DOUBLE, count(order_amount)::BIGINT FROM ({
 """
 
 
-def median_order_value(spark: SparkSession, root: str) -> DataFrame:
+def median_order_value(
+    spark: SparkSession, root: str, users: Sequence[int] = DEFAULT_EXCLUDED_USERS, shops: Sequence[int] = DEFAULT_EXCLUDED_SHOPS
+) -> DataFrame:
     """Exact median of the non-NULL amounts, raw and cleaned."""
-    return ops.median_order_value(_orders(spark, root))
+    return ops.median_order_value(_orders(spark, root), users, shops)
 
 
 MEDIAN_ORDER_VALUE_SQL = f"""
@@ -101,9 +110,11 @@ def filter_equals(spark: SparkSession, root: str, predicate: str = "shop_id == 7
 FILTER_EQUALS_SQL = "SELECT * FROM shop_orders WHERE shop_id = 78"
 
 
-def exclude_keys(spark: SparkSession, root: str) -> DataFrame:
-    """Rows left after dropping user 607 everywhere and all of shop 78."""
-    return ops.exclude_keys(_orders(spark, root))
+def exclude_keys(
+    spark: SparkSession, root: str, users: Sequence[int] = DEFAULT_EXCLUDED_USERS, shops: Sequence[int] = DEFAULT_EXCLUDED_SHOPS
+) -> DataFrame:
+    """Rows left after dropping the excluded users everywhere and all of the excluded shops."""
+    return ops.exclude_keys(_orders(spark, root), users, shops)
 
 
 EXCLUDE_KEYS_SQL = CLEANED_ORDERS_SQL
@@ -174,9 +185,11 @@ def describe_column(spark: SparkSession, root: str, column: str = "order_amount"
 DESCRIBE_COLUMN_SQL = _describe_sql("SELECT * FROM shop_orders", ["order_amount"])
 
 
-def describe_cleaned(spark: SparkSession, root: str) -> DataFrame:
+def describe_cleaned(
+    spark: SparkSession, root: str, users: Sequence[int] = DEFAULT_EXCLUDED_USERS, shops: Sequence[int] = DEFAULT_EXCLUDED_SHOPS
+) -> DataFrame:
     """Summary statistics of every numeric column after the exclusions."""
-    return prof.describe(ops.exclude_keys(_orders(spark, root)), _NUMERIC_ORDER_COLUMNS)
+    return prof.describe(ops.exclude_keys(_orders(spark, root), users, shops), _NUMERIC_ORDER_COLUMNS)
 
 
 DESCRIBE_CLEANED_SQL = _describe_sql(CLEANED_ORDERS_SQL, _NUMERIC_ORDER_COLUMNS)
@@ -272,9 +285,9 @@ ORDER BY position LIMIT 5
 """
 
 
-def top_orders(spark: SparkSession, root: str) -> DataFrame:
-    """The 20 largest orders of shops 78 and 42."""
-    return ops.top_orders(_orders(spark, root))
+def top_orders(spark: SparkSession, root: str, shops: Sequence[int] = (78, 42), k: int = 20) -> DataFrame:
+    """The ``k`` largest orders of each given shop (by default the 20 largest of shops 78 and 42)."""
+    return ops.top_orders(_orders(spark, root), shops, k)
 
 
 TOP_ORDERS_SQL = """
@@ -317,9 +330,11 @@ FROM t JOIN f USING (shop_id) WHERE t.total_spend > f.upper_fence
 """
 
 
-def box_stats(spark: SparkSession, root: str) -> DataFrame:
+def box_stats(
+    spark: SparkSession, root: str, users: Sequence[int] = DEFAULT_EXCLUDED_USERS, shops: Sequence[int] = DEFAULT_EXCLUDED_SHOPS
+) -> DataFrame:
     """Box-plot numbers of the amounts, raw and cleaned."""
-    return prof.box_stats_segments(_orders(spark, root))
+    return prof.box_stats_segments(_orders(spark, root), "order_amount", users, shops)
 
 
 def _box_stats_sql(source: str, key: str) -> str:
@@ -352,9 +367,11 @@ def box_stats_by_shop(spark: SparkSession, root: str) -> DataFrame:
 BOX_STATS_BY_SHOP_SQL = _box_stats_sql("SELECT * FROM shop_orders WHERE shop_id IS NOT NULL", "shop_id")
 
 
-def box_outliers(spark: SparkSession, root: str) -> DataFrame:
+def box_outliers(
+    spark: SparkSession, root: str, users: Sequence[int] = DEFAULT_EXCLUDED_USERS, shops: Sequence[int] = DEFAULT_EXCLUDED_SHOPS
+) -> DataFrame:
     """Rows beyond the box-plot fences, raw and cleaned."""
-    return prof.box_outliers_segments(_orders(spark, root))
+    return prof.box_outliers_segments(_orders(spark, root), "order_amount", users, shops)
 
 
 BOX_OUTLIERS_SQL = f"""
@@ -382,9 +399,11 @@ WHERE order_amount < q1 - 1.5 * (q3 - q1) OR order_amount > q3 + 1.5 * (q3 - q1)
 """
 
 
-def approx_median_order_value(spark: SparkSession, root: str) -> DataFrame:
+def approx_median_order_value(
+    spark: SparkSession, root: str, users: Sequence[int] = DEFAULT_EXCLUDED_USERS, shops: Sequence[int] = DEFAULT_EXCLUDED_SHOPS
+) -> DataFrame:
     """Approximate median amount, raw and cleaned, for very large tables."""
-    return ops.approx_median_order_value(_orders(spark, root))
+    return ops.approx_median_order_value(_orders(spark, root), users, shops)
 
 
 def approx_quartiles_by_shop(spark: SparkSession, root: str) -> DataFrame:

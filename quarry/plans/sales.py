@@ -102,6 +102,8 @@ def sales_questions(
     root: str,
     names: TableNames | None = None,
     report_path: str | None = None,
+    shipper_name: str = "Speedy Express",
+    country: str = "Germany",
 ) -> DataFrame:
     """Answer the three sales questions in one job and write them as a report table.
 
@@ -111,7 +113,7 @@ def sales_questions(
     """
     t = Tables(spark, root, names)
     answers = ops.sales_questions(
-        t.trade_orders, t.shippers, t.employees, t.order_details, t.customers, t.products
+        t.trade_orders, t.shippers, t.employees, t.order_details, t.customers, t.products, shipper_name, country
     )
     path = report_path or work_path(spark, "sales-report")
     answers.coalesce(1).write.mode("errorifexists").parquet(path)
