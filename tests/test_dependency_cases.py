@@ -5,7 +5,6 @@ from collections import defaultdict, deque
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from quarry.operators import dependencies as dep
 from quarry.operators import graph
