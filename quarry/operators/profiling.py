@@ -27,8 +27,6 @@ from quarry.functions.stats import (
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
-DESCRIBE_COLUMNS = ["column_name", "n", "mean", "std", "min", "q25", "q50", "q75", "max"]
-
 
 def numeric_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, NUMERIC_TYPES)]

@@ -173,3 +173,10 @@ def test_payment_methods_fold_case_spaces_and_accents(spark):
     assert got == {"credit_card": (2, 30), "credit": (2, 5), "cash": (1, 5), None: (1, 5)}
     shares = ops.payment_method_mix(df).agg(F.sum("order_share"), F.sum("amount_share")).first()
     assert shares[0] == pytest.approx(1.0) and shares[1] == pytest.approx(1.0)
+
+
+def test_exclusion_by_key_table_keeps_null_keys(spark, small):
+    shops = spark.createDataFrame([(78,), (78,), (None,)], "shop_id long")
+    kept = ops.exclude_key_table(small, shops, "shop_id")
+    assert kept.count() == 9
+    assert kept.where("shop_id IS NULL").count() == 1
