@@ -3,11 +3,15 @@
 Each job is a loop of joins on edge and node tables.  Every round ends by
 writing its result as a table in the shared folder, so lineage stays one
 round deep, a lost executor costs at most one round, and the planner knows
-the real size of every input (small frontiers are broadcast).  Loops stop on an empty
-frontier; a round limit raises instead of silently truncating the answer.
+the real size of every input (small frontiers are broadcast).  A checkpoint
+would cut the lineage too, but carries the plan's size estimate instead of
+the real size.  Loops stop on an empty frontier; a round limit raises
+instead of silently truncating the answer.
 
 - :func:`dependency_waves` gives each pending script its wave (Kahn's
   topological levels over the unmet requirements).
+- :func:`critical_paths` follows each script's deepest unmet parent down to
+  a ready script, by pointer jumping (about log2 of the depth in rounds).
 - :func:`downstream_closure` walks dependants breadth-first from root scripts.
 - :func:`dependency_cycles` finds strongly connected components by trimming
   nodes that cannot be on a cycle and then colouring the rest with forward
