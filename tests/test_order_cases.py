@@ -180,3 +180,28 @@ def test_exclusion_by_key_table_keeps_null_keys(spark, small):
     kept = ops.exclude_key_table(small, shops, "shop_id")
     assert kept.count() == 9
     assert kept.where("shop_id IS NULL").count() == 1
+
+
+def test_approx_quartiles_within_rank_bounds(spark, data_root):
+    import os
+    from collections import defaultdict
+
+    df = spark.read.parquet(os.path.join(data_root, "sf0.01", "shop_orders.parquet"))
+    values = defaultdict(list)
+    for r in df.where("shop_id IS NOT NULL").select("shop_id", "order_amount").collect():
+        if r.order_amount is not None:
+            values[r.shop_id].append(r.order_amount)
+    rows = {r.shop_id: r for r in ops.approx_quartiles_by_shop(df).collect()}
+    assert set(rows) == {r.shop_id for r in df.where("shop_id IS NOT NULL").select("shop_id").distinct().collect()}
+    for shop, r in rows.items():
+        vs = values.get(shop, [])
+        assert r.n == len(vs)
+        if not vs:
+            assert r.q1 is None and r.q2 is None and r.q3 is None
+            continue
+        n = len(vs)
+        assert r.q1 <= r.q2 <= r.q3
+        for p, q in ((0.25, r.q1), (0.5, r.q2), (0.75, r.q3)):
+            assert q in vs
+            assert sum(v < q for v in vs) <= p * n + 0.001 * n
+            assert sum(v <= q for v in vs) >= p * n - 0.001 * n
