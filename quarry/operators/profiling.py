@@ -25,6 +25,9 @@ from quarry.functions.stats import (
     weighted_quantiles,
 )
 
+# Sketch size for the moments pass of the selection method (its quartiles are discarded).
+APPROX_FOR_SELECTION = 100
+
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
 
@@ -49,16 +52,23 @@ def column_profile(df: DataFrame) -> DataFrame:
     return agg.select(F.inline(F.array(*rows)))
 
 
-def describe(df: DataFrame, columns: Sequence[str] | None = None, accuracy: int | None = None) -> DataFrame:
+def describe(
+    df: DataFrame, columns: Sequence[str] | None = None, accuracy: int | None = None, method: str = "percentile"
+) -> DataFrame:
     """Count, mean, sample deviation, min, quartiles and max per numeric column.
 
     One aggregation computes every statistic of every column; ``inline`` then
-    makes one row per column.  Quartiles are exact by default.  Exact
-    quartiles keep a counter per distinct value, which an id column makes as
-    large as the table; ``accuracy`` switches to ``percentile_approx`` with
-    relative rank error ``1 / accuracy`` and bounded memory.
+    makes one row per column.  Quartiles are exact by default.  Spark's exact
+    ``percentile`` keeps a counter per distinct value, which an id column
+    makes as large as the table.  ``method="select"`` finds the same exact
+    quartiles by bracketing and selection (:mod:`quarry.operators.quantiles`)
+    in bounded memory per task, at the cost of a few more passes;
+    ``accuracy`` instead switches to ``percentile_approx`` with relative rank
+    error ``1 / accuracy``.
     """
     columns = list(columns) if columns is not None else numeric_columns(df)
+    if method == "select":
+        return _describe_by_selection(df, columns)
 
     def quartiles(x):
         if accuracy is None:
@@ -94,6 +104,18 @@ def describe(df: DataFrame, columns: Sequence[str] | None = None, accuracy: int
     return agg.select(F.inline(F.array(*rows)))
 
 
+def _describe_by_selection(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    from quarry.operators.quantiles import exact_quantiles
+
+    moments = describe(df, columns, accuracy=APPROX_FOR_SELECTION).drop("q25", "q50", "q75")
+    quartiles = [(c, *exact_quantiles(df, c, QUARTILES)) for c in columns]
+    table = df.sparkSession.createDataFrame(
+        quartiles, "column_name string, q25 double, q50 double, q75 double"
+    )
+    joined = moments.join(table, "column_name")
+    return joined.select("column_name", "n", "mean", "std", "min", "q25", "q50", "q75", "max")
+
+
 def replicate(df: DataFrame, copies: Column, chunk: int = 4096) -> DataFrame:
     """Repeat each row ``copies`` times.
 

@@ -105,3 +105,27 @@ def test_wave_one_is_what_wave_zero_frees(spark, tables, waves):
     completions = spark.createDataFrame(zero, "script_id long, status string")
     freed = {r.script_id for r in dep.newly_ready(tables["script_catalog"], tables["execution_history"], tables["landing_files"], completions).collect()}
     assert freed == {i for i, w in waves.items() if w == 1}
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.integers(min_value=-20, max_value=20), min_size=1, max_size=60), st.integers(min_value=2, max_value=9))
+def test_selected_quantiles_equal_exact_percentiles(spark, values, band_limit):
+    from pyspark.sql import functions as F
+
+    from quarry.operators.quantiles import exact_quantiles
+
+    df = spark.createDataFrame([(v,) for v in values], "x long")
+    probs = [0.0, 0.25, 0.5, 0.75, 0.9, 1.0]
+    want = df.agg(F.percentile("x", probs)).first()[0]
+    got = exact_quantiles(df, "x", probs, accuracy=8, band_limit=band_limit)
+    assert got == pytest.approx(want)
+
+
+def test_describe_by_selection_matches_exact(spark, data_root):
+    df = spark.read.parquet(os.path.join(data_root, "sf0.001", "shop_orders.parquet"))
+    exact = sorted(tuple(r) for r in prof.describe(df).collect())
+    selected = sorted(tuple(r) for r in prof.describe(df, method="select").collect())
+    assert len(exact) == len(selected)
+    for a, b in zip(exact, selected):
+        assert a[0] == b[0] and a[1] == b[1]
+        assert list(a[2:]) == pytest.approx(list(b[2:]), nan_ok=True)
