@@ -53,7 +53,7 @@ def column_profile(df: DataFrame) -> DataFrame:
 
 
 def describe(
-    df: DataFrame, columns: Sequence[str] | None = None, accuracy: int | None = None, method: str = "percentile"
+    df: DataFrame, columns: Sequence[str] | None = None, accuracy: int | None = None, method: str = "auto"
 ) -> DataFrame:
     """Count, mean, sample deviation, min, quartiles and max per numeric column.
 
@@ -62,12 +62,19 @@ def describe(
     ``percentile`` keeps a counter per distinct value, which an id column
     makes as large as the table.  ``method="select"`` finds the same exact
     quartiles by bracketing and selection (:mod:`quarry.operators.quantiles`)
-    in bounded memory per task, at the cost of a few more passes;
-    ``accuracy`` instead switches to ``percentile_approx`` with relative rank
-    error ``1 / accuracy``.
+    in bounded memory per task, at the cost of a few more passes.  The default
+    ``"auto"`` counts the values first and uses ``percentile`` only when no
+    column has more than the selection's band limit, so its buffer is bounded
+    too.  ``accuracy`` instead switches to ``percentile_approx`` with relative
+    rank error ``1 / accuracy``.
     """
     columns = list(columns) if columns is not None else numeric_columns(df)
-    if method == "select":
+    if accuracy is None and method == "auto" and columns:
+        from quarry.operators.quantiles import DEFAULT_BAND_LIMIT
+
+        row = df.agg(*[F.count(c).alias(f"n{i}") for i, c in enumerate(columns)]).first()
+        method = "select" if max(row) > DEFAULT_BAND_LIMIT else "percentile"
+    if accuracy is None and method == "select":
         return _describe_by_selection(df, columns)
 
     def quartiles(x):
@@ -108,9 +115,10 @@ def _describe_by_selection(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     from quarry.operators.quantiles import exact_quantiles
 
     moments = describe(df, columns, accuracy=APPROX_FOR_SELECTION).drop("q25", "q50", "q75")
-    quartiles = [(c, *exact_quantiles(df, c, QUARTILES)) for c in columns]
+    counts = {r.column_name: r.n for r in moments.select("column_name", "n").collect()}
+    quartiles = exact_quantiles(df, columns, QUARTILES, counts=counts)
     table = df.sparkSession.createDataFrame(
-        quartiles, "column_name string, q25 double, q50 double, q75 double"
+        [(c, *quartiles[c]) for c in columns], "column_name string, q25 double, q50 double, q75 double"
     )
     joined = moments.join(table, "column_name")
     return joined.select("column_name", "n", "mean", "std", "min", "q25", "q50", "q75", "max")

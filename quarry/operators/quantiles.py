@@ -3,25 +3,25 @@
 Spark's exact ``percentile`` keeps a counter per distinct value and merges
 them in one task, which an id column makes as large as the table.  Here an
 exact, linearly interpolated quantile at position ``p * (n - 1)`` is found by
-selecting the order statistics it needs:
-
-1. ``percentile_approx`` (relative rank error ``1 / accuracy``) brackets each
-   wanted rank ``k`` between two values ``lo <= v_k <= hi``;
-2. one counting pass gives, per rank, the number of values below ``lo`` and
-   the number inside ``[lo, hi]``;
-3. while a band is larger than ``band_limit``, the bracket is narrowed again
-   inside the band (each round shrinks it by about ``accuracy / 4``);
-4. the values of each small band are counted per distinct value and a running
-   sum inside the band finds ``v_k``.
-
-Every step is a distributed aggregation; the only per-task state is a
-sketch of bounded size or one band of at most ``band_limit`` rows.
+selecting the order statistics it needs, for several columns at once:
+
+1. every wanted rank ``k`` of a column starts in the band of all its values;
+2. while a band holds more than ``band_limit`` values, ``percentile_approx``
+   (relative rank error ``1 / accuracy``) brackets the rank inside the band
+   and one counting pass gives the values below and inside the new bracket;
+   a round shrinks a band by about ``accuracy / 4``;
+3. one pass emits each value once per distinct band holding it, counts it
+   per distinct value, and a running sum per band locates every rank.
+
+Every pass is one distributed aggregation over all columns; a task holds at
+most a sketch of bounded size or one band of at most ``band_limit`` values.
+Only the brackets and counts (a few numbers per rank) reach the driver.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,7 +30,8 @@ DEFAULT_ACCURACY = 10_000
 DEFAULT_BAND_LIMIT = 1_000_000
 
 
-def _ranks(n: int, probs: Sequence[float]) -> list[int]:
+def quantile_ranks(n: int, probs: Sequence[float]) -> list[int]:
+    """The 0-based ranks whose values interpolate the quantiles ``probs`` of ``n`` values."""
     out: set[int] = set()
     for p in probs:
         pos = p * (n - 1)
@@ -40,90 +41,116 @@ def _ranks(n: int, probs: Sequence[float]) -> list[int]:
 
 def order_statistics(
     df: DataFrame,
-    column: str,
-    ranks: Sequence[int],
-    n: int,
+    ranks: Mapping[str, Sequence[int]],
+    counts: Mapping[str, int],
     accuracy: int = DEFAULT_ACCURACY,
     band_limit: int = DEFAULT_BAND_LIMIT,
-) -> dict[int, float]:
-    """The values at the given 0-based ranks of the ``n`` non-NULL values of ``column``.
-
-    Only a few numbers per rank reach the driver in each round: the two
-    bracket values and two counts.
-    """
-    x = F.col(column)
-    v = F.col("v")
-    values = df.where(x.isNotNull()).select(x.cast("double").alias("v"))
-    lo = {k: -math.inf for k in ranks}
-    hi = {k: math.inf for k in ranks}
-    below = {k: 0 for k in ranks}
-    size = {k: n for k in ranks}
-    settled = {k: n <= band_limit for k in ranks}
+) -> dict[tuple[str, int], float]:
+    """The values at the wanted 0-based ranks of each column's ``counts[c]`` non-NULL values."""
+    keys = [(c, k) for c, ks in ranks.items() for k in ks]
+    val = {c: F.col(c).cast("double") for c in ranks}
+    lo = {key: -math.inf for key in keys}
+    hi = {key: math.inf for key in keys}
+    below = {key: 0 for key in keys}
+    size = {key: counts[key[0]] for key in keys}
+    settled = {key: size[key] <= band_limit for key in keys}
     margin = 2.0 / accuracy
+
+    def target(key):
+        return (key[1] - below[key]) / max(size[key] - 1, 1)
+
     while not all(settled.values()):
-        wide = [k for k in ranks if not settled[k]]
-        aggs = []
-        for k in wide:
-            t = (k - below[k]) / max(size[k] - 1, 1)
-            band = F.when(v.between(lo[k], hi[k]), v)
-            aggs.append(F.percentile_approx(band, [max(t - margin, 0.0), min(t + margin, 1.0)], accuracy).alias(f"b{k}"))
-        brackets = values.agg(*aggs).first()
+        wide = [key for key in keys if not settled[key]]
+        brackets = df.agg(
+            *[
+                F.percentile_approx(
+                    F.when(val[c].between(lo[(c, k)], hi[(c, k)]), val[c]),
+                    [max(target((c, k)) - margin, 0.0), min(target((c, k)) + margin, 1.0)],
+                    accuracy,
+                ).alias(f"b{i}")
+                for i, (c, k) in enumerate(wide)
+            ]
+        ).first()
         new = {}
-        for k in wide:
-            t = (k - below[k]) / max(size[k] - 1, 1)
-            b_lo, b_hi = brackets[f"b{k}"]
-            new_lo = lo[k] if t - margin <= 0 else max(lo[k], b_lo)
-            new_hi = hi[k] if t + margin >= 1 else min(hi[k], b_hi)
-            new[k] = (new_lo, new_hi)
-        counts = values.agg(
+        for i, key in enumerate(wide):
+            b_lo, b_hi = brackets[f"b{i}"]
+            t = target(key)
+            new[key] = (
+                lo[key] if t - margin <= 0 else max(lo[key], b_lo),
+                hi[key] if t + margin >= 1 else min(hi[key], b_hi),
+            )
+        tallies = df.agg(
             *[
                 agg
-                for k in wide
+                for i, (c, k) in enumerate(wide)
                 for agg in (
-                    F.count_if(v < F.lit(new[k][0])).alias(f"below{k}"),
-                    F.count_if(v.between(new[k][0], new[k][1])).alias(f"inside{k}"),
+                    F.count_if(val[c] < F.lit(new[(c, k)][0])).alias(f"below{i}"),
+                    F.count_if(val[c].between(new[(c, k)][0], new[(c, k)][1])).alias(f"inside{i}"),
                 )
             ]
         ).first()
-        for k in wide:
-            n_below, inside = counts[f"below{k}"], counts[f"inside{k}"]
-            if not 0 <= k - n_below < inside:
-                raise ArithmeticError(f"the bracket for rank {k} of {column} missed its value")
-            # No shrink means the band is one run of tied values: selection handles it.
-            settled[k] = inside <= band_limit or inside >= size[k]
-            lo[k], hi[k] = new[k]
-            below[k], size[k] = n_below, inside
-    banded = None
-    for k in ranks:
-        band = values.where(v.between(lo[k], hi[k])).select(
-            F.lit(k).alias("k"), F.lit(k - below[k]).cast("long").alias("inner"), "v"
+        for i, key in enumerate(wide):
+            n_below, inside = tallies[f"below{i}"], tallies[f"inside{i}"]
+            if not 0 <= key[1] - n_below < inside:
+                raise ArithmeticError(f"the bracket for rank {key[1]} of {key[0]} missed its value")
+            # No shrink means the band is one run of tied values, which the selection handles.
+            settled[key] = inside <= band_limit or inside >= size[key]
+            lo[key], hi[key] = new[key]
+            below[key], size[key] = n_below, inside
+    # Distinct bands: ranks that share a band are located in one running sum.
+    bands = sorted({(c, lo[(c, k)], hi[(c, k)]) for c, k in keys}, key=str)
+    band_id = {band: i for i, band in enumerate(bands)}
+    emitted = F.explode(
+        F.array_compact(
+            F.array(
+                *[
+                    F.when(val[c].between(b_lo, b_hi), F.struct(F.lit(i).alias("band"), val[c].alias("v")))
+                    for (c, b_lo, b_hi), i in band_id.items()
+                ]
+            )
         )
-        banded = band if banded is None else banded.unionByName(band)
-    hist = banded.groupBy("k", "inner", "v").agg(F.count(F.lit(1)).alias("c"))
-    upto = Window.partitionBy("k").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    picked = (
-        hist.withColumn("upto", F.sum("c").over(upto))
-        .where((F.col("upto") - F.col("c") <= F.col("inner")) & (F.col("inner") < F.col("upto")))
-        .select("k", "v")
     )
-    return {r.k: r.v for r in picked.collect()}
+    hist = df.select(emitted.alias("e")).groupBy("e.band", "e.v").agg(F.count(F.lit(1)).alias("c"))
+    running = Window.partitionBy("band").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    hist = hist.withColumn("upto", F.sum("c").over(running))
+    wanted = df.sparkSession.createDataFrame(
+        [(band_id[(c, lo[(c, k)], hi[(c, k)])], i, k - below[(c, k)]) for i, (c, k) in enumerate(keys)],
+        "band int, key int, inner long",
+    )
+    picked = hist.join(F.broadcast(wanted), "band").where(
+        (F.col("upto") - F.col("c") <= F.col("inner")) & (F.col("inner") < F.col("upto"))
+    )
+    found = {r.key: r.v for r in picked.select("key", "v").collect()}
+    return {key: found[i] for i, key in enumerate(keys)}
 
 
 def exact_quantiles(
     df: DataFrame,
-    column: str,
+    columns: Sequence[str],
     probs: Sequence[float],
     accuracy: int = DEFAULT_ACCURACY,
     band_limit: int = DEFAULT_BAND_LIMIT,
-) -> list[float | None]:
-    """Exact quantiles at ``p * (n - 1)``, interpolated linearly; NULLs for no values."""
-    n = df.where(F.col(column).isNotNull()).count()
-    if n == 0:
-        return [None for _ in probs]
-    stats = order_statistics(df, column, _ranks(n, probs), n, accuracy, band_limit)
-    out = []
-    for p in probs:
-        pos = p * (n - 1)
-        lo, hi = math.floor(pos), math.ceil(pos)
-        out.append(stats[lo] + (pos - lo) * (stats[hi] - stats[lo]))
+    counts: Mapping[str, int] | None = None,
+) -> dict[str, list[float | None]]:
+    """Exact quantiles at ``p * (n - 1)`` per column, interpolated linearly; NULLs for no values.
+
+    ``counts`` (non-NULL values per column) saves a pass when already known.
+    """
+    if counts is None:
+        row = df.agg(*[F.count(c).alias(c) for c in columns]).first()
+        counts = {c: row[c] for c in columns}
+    present = [c for c in columns if counts[c] > 0]
+    ranks = {c: quantile_ranks(counts[c], probs) for c in present}
+    stats = order_statistics(df, ranks, counts, accuracy, band_limit) if present else {}
+    out: dict[str, list[float | None]] = {}
+    for c in columns:
+        if counts[c] == 0:
+            out[c] = [None for _ in probs]
+            continue
+        values = []
+        for p in probs:
+            pos = p * (counts[c] - 1)
+            a, b = math.floor(pos), math.ceil(pos)
+            values.append(stats[(c, a)] + (pos - a) * (stats[(c, b)] - stats[(c, a)]))
+        out[c] = values
     return out

@@ -117,10 +117,23 @@ def test_selected_quantiles_equal_exact_percentiles(spark, values, band_limit):
     df = spark.createDataFrame([(v,) for v in values], "x long")
     probs = [0.0, 0.25, 0.5, 0.75, 0.9, 1.0]
     want = df.agg(F.percentile("x", probs)).first()[0]
-    got = exact_quantiles(df, "x", probs, accuracy=8, band_limit=band_limit)
+    got = exact_quantiles(df, ["x"], probs, accuracy=8, band_limit=band_limit)["x"]
     assert got == pytest.approx(want)
 
 
+def test_selection_over_several_columns_with_narrowing(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from quarry.operators.quantiles import exact_quantiles
+
+    df = spark.read.parquet(os.path.join(data_root, "sf0.01", "shop_orders.parquet"))
+    cols = ["order_id", "user_id", "order_amount", "total_items"]
+    probs = [0.25, 0.5, 0.75]
+    got = exact_quantiles(df, cols, probs, accuracy=50, band_limit=500)
+    for c in cols:
+        assert got[c] == pytest.approx(df.agg(F.percentile(c, probs)).first()[0])
+
+
 def test_describe_by_selection_matches_exact(spark, data_root):
     df = spark.read.parquet(os.path.join(data_root, "sf0.001", "shop_orders.parquet"))
     exact = sorted(tuple(r) for r in prof.describe(df).collect())
