@@ -174,3 +174,15 @@ def test_last_success_stream_takes_late_rows(spark):
     jobs.run_until_caught_up(jobs.last_success_times(spark, src + "/*", ckpt, out))
     got = {r.script_id: r.last_execution for r in spark.read.parquet(out).collect()}
     assert got == {1: dt.datetime(2026, 3, 9), 2: None}
+
+
+def test_shop_totals_in_one_file_batches(spark):
+    src = work_path(spark, "test-orders-small-batches")
+    ckpt, out = work_path(spark, "test-aov1-ckpt"), work_path(spark, "test-aov1-out")
+    df = _orders(spark)
+    df.repartition(3).write.parquet(src)
+    query = jobs.shop_totals(spark, src, ckpt, out, max_files=1)
+    jobs.run_until_caught_up(query)
+    assert len(query.recentProgress) >= 3
+    got = {r.shop_id: r.n_orders for r in spark.read.parquet(out).collect()}
+    assert got == {1: 2, 2: 2, 3: 1}
