@@ -219,12 +219,12 @@ def payment_method_mix(orders: DataFrame) -> DataFrame:
         F.coalesce(F.sum("_amount"), F.lit(0)).alias("total_amount"),
     )
     totals = raw.agg(F.struct(F.sum("_rows").alias("rows"), F.sum("_amount").alias("amount"))).scalar()
-    return mix.select(
+    return mix.withColumn("_t", totals).select(
         "payment_method",
         F.col("n_orders").cast("long").alias("n_orders"),
-        F.try_divide(F.col("n_orders").cast("double"), totals.getField("rows")).alias("order_share"),
+        F.try_divide(F.col("n_orders").cast("double"), F.col("_t.rows")).alias("order_share"),
         F.col("total_amount").cast("long").alias("total_amount"),
-        F.try_divide(F.col("total_amount").cast("double"), totals.getField("amount")).alias("amount_share"),
+        F.try_divide(F.col("total_amount").cast("double"), F.col("_t.amount")).alias("amount_share"),
     )
 
 
@@ -284,9 +284,11 @@ def outlier_shops(orders: DataFrame) -> DataFrame:
     lo, hi = fences(F.col("q")[0], F.col("q")[1])
     bounds = q.select(F.struct(lo.alias("lo"), hi.alias("hi")).alias("b")).scalar()
     mean = F.col("mean_amount")
-    return means.select(
-        "shop_id", "mean_amount", bounds.getField("lo").alias("lower_fence"), bounds.getField("hi").alias("upper_fence")
-    ).where((mean < F.col("lower_fence")) | (mean > F.col("upper_fence")))
+    return (
+        means.withColumn("_b", bounds)
+        .select("shop_id", "mean_amount", F.col("_b.lo").alias("lower_fence"), F.col("_b.hi").alias("upper_fence"))
+        .where((mean < F.col("lower_fence")) | (mean > F.col("upper_fence")))
+    )
 
 
 def heavy_buyers(orders: DataFrame) -> DataFrame:

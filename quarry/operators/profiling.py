@@ -251,10 +251,11 @@ def box_outliers_segments(
     )
     rlo, rhi = fences(F.col("r")[0], F.col("r")[1])
     clo, chi = fences(F.col("c")[0], F.col("c")[1])
-    b = q.select(F.struct(rlo.alias("rlo"), rhi.alias("rhi"), clo.alias("clo"), chi.alias("chi"))).scalar()
+    bounds = q.select(F.struct(rlo.alias("rlo"), rhi.alias("rhi"), clo.alias("clo"), chi.alias("chi"))).scalar()
+    b = F.col("_b")
     raw_out = (x < b.getField("rlo")) | (x > b.getField("rhi"))
     clean_out = keep & ((x < b.getField("clo")) | (x > b.getField("chi")))
-    tagged = df.where(x.isNotNull()).withColumn(
+    tagged = df.where(x.isNotNull()).withColumn("_b", bounds).withColumn(
         "segment",
         F.explode(F.array_compact(F.array(F.when(raw_out, F.lit("raw")), F.when(clean_out, F.lit("cleaned"))))),
     )

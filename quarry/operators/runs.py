@@ -81,9 +81,9 @@ def run_summary(run_results: DataFrame) -> DataFrame:
         F.count_if(F.col("status") == SUCCESS).alias("n_success"),
         F.count_if(F.col("status") != SUCCESS).alias("n_failed"),
     )
-    return counts.select(
-        F.coalesce(listing.getField("executed_scripts"), F.array().cast("array<bigint>")).alias("executed_scripts"),
-        F.coalesce(listing.getField("total"), F.lit(0)).cast("long").alias("total_executed"),
+    return counts.withColumn("_l", listing).select(
+        F.coalesce(F.col("_l.executed_scripts"), F.array().cast("array<bigint>")).alias("executed_scripts"),
+        F.coalesce(F.col("_l.total"), F.lit(0)).cast("long").alias("total_executed"),
         "n_runs",
         "n_success",
         "n_failed",
