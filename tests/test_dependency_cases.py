@@ -271,3 +271,18 @@ def test_critical_paths_match_pointer_walk(real):
     got = {r.script_id: (r.wave, list(r.path)) for r in graph.critical_paths(cat, hist, land).collect()}
     assert got == expected
     assert all(len(p) == w + 1 for w, p in got.values())
+
+
+def test_nothing_pending(spark):
+    rows = [(1, "a", "p", None, None, "SUCCESS", None, None), (2, "b", "p", None, "1", "SUCCESS", None, None)]
+    cat = spark.createDataFrame(rows, SCRIPT_CATALOG_SCHEMA)
+    hist = spark.createDataFrame([(1, "SUCCESS")], "script_id long, status string")
+    land = spark.createDataFrame([("a.csv",)], "file_name string")
+    assert graph.dependency_waves(cat, hist, land).count() == 0
+    assert graph.critical_paths(cat, hist, land).count() == 0
+    assert graph.dependency_cycles(cat).count() == 0
+    assert [tuple(r) for r in dep.completion_check(cat, hist, land).collect()] == [(True, 0, 0, 0)]
+    lists = {r.list_name: list(r.script_ids) for r in dep.script_id_lists(cat, hist, land).collect()}
+    assert lists == {"all_scripts": [], "ready_scripts": []}
+    assert graph.downstream_closure(cat, (99,)).count() == 0
+    assert [tuple(r) for r in graph.downstream_closure(cat, (1,)).collect()] == [(1, 2, 1)]
