@@ -294,20 +294,20 @@ def outlier_shops(orders: DataFrame) -> DataFrame:
 def heavy_buyers(orders: DataFrame) -> DataFrame:
     """Buyers whose total spend in a shop is above that shop's upper Tukey fence.
 
-    The quartiles come from a histogram of (shop, total) so that a shop with
-    very many buyers contributes one row per distinct total, not per buyer.
+    The per-shop quartiles of the buyers' totals are exact and come from one
+    global numbering of (shop, total), so a shop with a third of all buyers
+    is spread over many tasks rather than held by one.
     """
+    from quarry.operators.quantiles import grouped_exact_quantiles
+
     totals = (
         orders.where(F.col("shop_id").isNotNull() & F.col("user_id").isNotNull())
         .groupBy("shop_id", "user_id")
         .agg(F.coalesce(F.sum(AMOUNT), F.lit(0)).alias("total_spend"))
     )
-    hist = totals.groupBy("shop_id", "total_spend").agg(F.count(F.lit(1)).alias("_buyers"))
-    per_shop = hist.groupBy("shop_id").agg(
-        weighted_quantiles(F.col("total_spend"), F.col("_buyers"), (0.25, 0.75)).alias("q")
-    )
-    _, hi = fences(F.col("q")[0], F.col("q")[1])
-    limits = per_shop.select("shop_id", hi.alias("upper_fence"))
+    quartiles = grouped_exact_quantiles(totals, "shop_id", "total_spend", (0.25, 0.75))
+    _, hi = fences(F.col("q0"), F.col("q1"))
+    limits = quartiles.select("shop_id", hi.alias("upper_fence"))
     return (
         totals.join(limits, "shop_id")
         .where(F.col("total_spend") > F.col("upper_fence"))

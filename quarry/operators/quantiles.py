@@ -16,6 +16,10 @@ selecting the order statistics it needs, for several columns at once:
 Every pass is one distributed aggregation over all columns; a task holds at
 most a sketch of bounded size or one band of at most ``band_limit`` values.
 Only the brackets and counts (a few numbers per rank) reach the driver.
+
+:func:`grouped_exact_quantiles` answers the same question per group without
+any driver state: one global range-sorted numbering of (group, value) and a
+join by position.
 """
 
 from __future__ import annotations
@@ -154,3 +158,49 @@ def exact_quantiles(
             values.append(stats[(c, a)] + (pos - a) * (stats[(c, b)] - stats[(c, a)]))
         out[c] = values
     return out
+
+
+def grouped_exact_quantiles(
+    df: DataFrame, key: str, value: str, probs: Sequence[float], prefix: str = "q"
+) -> DataFrame:
+    """Exact, interpolated quantiles of ``value`` per non-NULL ``key``: columns ``q0``, ``q1``, ...
+
+    The (key, value) pairs are numbered 1..N in one global order by a
+    range-partitioned sort (:func:`quarry.operators.ranking.with_position`),
+    so a group with a third of all rows spans many tasks instead of one.  A
+    group's k-th value sits at its first position plus k; the values at the
+    needed positions are joined back by position, which is unique.  Groups
+    whose values are all NULL get NULL quantiles.
+    """
+    from quarry.operators.ranking import with_position
+
+    k, v = F.col(key), F.col(value).cast("double")
+    groups = df.where(k.isNotNull()).select(key).distinct()
+    present = df.where(k.isNotNull() & v.isNotNull()).select(k.alias("_k"), v.alias("_v"))
+    ranked = with_position(present, [F.col("_k").asc(), F.col("_v").asc()], "_pos")
+    spans = ranked.groupBy("_k").agg(F.min("_pos").alias("_start"), F.count(F.lit(1)).alias("_n"))
+    wanted = spans.select(
+        "_k",
+        F.explode(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(i).alias("i"),
+                        (F.col("_start") + F.floor(F.lit(p) * (F.col("_n") - 1))).alias("a"),
+                        (F.col("_start") + F.ceil(F.lit(p) * (F.col("_n") - 1))).alias("b"),
+                        (F.lit(p) * (F.col("_n") - 1) - F.floor(F.lit(p) * (F.col("_n") - 1))).alias("frac"),
+                    )
+                    for i, p in enumerate(probs)
+                ]
+            )
+        ).alias("w"),
+    ).select("_k", "w.*")
+    at = ranked.select(F.col("_pos").alias("a"), F.col("_v").alias("va"))
+    bt = ranked.select(F.col("_pos").alias("b"), F.col("_v").alias("vb"))
+    picked = wanted.join(at, "a").join(bt, "b").select(
+        "_k", "i", (F.col("va") + F.col("frac") * (F.col("vb") - F.col("va"))).alias("q")
+    )
+    per_key = picked.groupBy("_k").agg(
+        *[F.max(F.when(F.col("i") == i, F.col("q"))).alias(f"{prefix}{i}") for i in range(len(probs))]
+    )
+    return groups.join(per_key.withColumnRenamed("_k", key), key, "left")

@@ -142,3 +142,22 @@ def test_describe_by_selection_matches_exact(spark, data_root):
     for a, b in zip(exact, selected):
         assert a[0] == b[0] and a[1] == b[1]
         assert list(a[2:]) == pytest.approx(list(b[2:]), nan_ok=True)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.one_of(st.none(), st.integers(1, 4)), st.one_of(st.none(), st.integers(-9, 9))), max_size=50))
+def test_grouped_quantiles_equal_percentile(spark, data):
+    from pyspark.sql import functions as F
+
+    from quarry.operators.quantiles import grouped_exact_quantiles
+
+    df = spark.createDataFrame(data, "g long, x long")
+    probs = [0.0, 0.25, 0.5, 0.75, 1.0]
+    got = {r.g: [r[f"q{i}"] for i in range(len(probs))] for r in grouped_exact_quantiles(df, "g", "x", probs).collect()}
+    want = {
+        r.g: (list(r.q) if r.q is not None else [None] * len(probs))
+        for r in df.where("g IS NOT NULL").groupBy("g").agg(F.percentile("x", probs).alias("q")).collect()
+    }
+    assert got.keys() == want.keys()
+    for g in want:
+        assert got[g] == pytest.approx(want[g]) if want[g][0] is not None else got[g] == want[g]
