@@ -161,3 +161,19 @@ def test_grouped_quantiles_equal_percentile(spark, data):
     assert got.keys() == want.keys()
     for g in want:
         assert got[g] == pytest.approx(want[g]) if want[g][0] is not None else got[g] == want[g]
+
+
+def test_graph_results_ignore_input_partitioning(spark, data_root):
+    root = os.path.join(data_root, "sf0.001")
+    cat = spark.read.parquet(os.path.join(root, "script_catalog.parquet"))
+    hist = spark.read.parquet(os.path.join(root, "execution_history.parquet"))
+    land = spark.read.parquet(os.path.join(root, "landing_files.parquet"))
+    a = sorted(tuple(r) for r in graph.dependency_waves(cat, hist, land).collect())
+    b = sorted(
+        tuple(r)
+        for r in graph.dependency_waves(cat.repartition(5, "script_name"), hist.repartition(3), land.repartition(2)).collect()
+    )
+    assert a == b
+    assert sorted(tuple(r) for r in graph.dependency_cycles(cat).collect()) == sorted(
+        tuple(r) for r in graph.dependency_cycles(cat.repartition(4)).collect()
+    )
