@@ -58,7 +58,9 @@ def append_history(run_results: DataFrame, history_path: str) -> DataFrame:
 
     The new rows are found by an anti-join on run_id against the table, pinned
     with a checkpoint (so the append never reads the path it writes), then
-    appended.  Replaying a batch therefore appends nothing.
+    appended.  Replaying a batch therefore appends nothing.  Two writers
+    appending the same runs at the same moment could both see them as new;
+    one writer at a time is assumed.
     """
     rows = history_rows(run_results)
     existing = read_if_exists(run_results.sparkSession, history_path)
