@@ -165,12 +165,13 @@ def downstream_closure(catalog: DataFrame, roots: Iterable[int] = (1,), max_roun
     """
     spark = catalog.sparkSession
     base = work_path(spark, "closure")
-    edges = materialize(catalog_edges(catalog), f"{base}/edges")
-    root_ids = spark.createDataFrame([(int(r),) for r in roots], "root_id long")
-    known = catalog.select(F.col("script_id").alias("root_id"))
+    # Edges to every listed id: a root need not be a catalog script itself.
+    listed = script_edges(catalog).select(F.col("script_id").alias("src"), F.col("dep_id").alias("dst")).distinct()
+    edges = materialize(listed, f"{base}/edges")
+    root_ids = spark.createDataFrame([(int(r),) for r in roots], "root_id long").distinct()
     reached_path = f"{base}/reached"
     frontier = materialize(
-        root_ids.join(known, "root_id", "left_semi").distinct().select("root_id", F.col("root_id").alias("node")),
+        root_ids.select("root_id", F.col("root_id").alias("node")),
         f"{reached_path}/distance=0",
     )
     distance = 0

@@ -326,10 +326,9 @@ def downstream_closure(spark: SparkSession, root: str, roots: tuple[int, ...] =
 
 DOWNSTREAM_CLOSURE_SQL = f"""
 WITH RECURSIVE {DEPENDENCY_CTES},
-alle AS (SELECT DISTINCT script_id AS src, unnest(id_list) AS dst FROM cat),
-e AS (SELECT * FROM alle WHERE dst IN (SELECT script_id FROM script_catalog)),
+e AS (SELECT DISTINCT script_id AS src, unnest(id_list) AS dst FROM cat),
 walk(root_id, node, distance) USING KEY (root_id, node) AS (
-  SELECT 1::BIGINT, 1::BIGINT, 0::BIGINT WHERE 1 IN (SELECT script_id FROM script_catalog)
+  SELECT 1::BIGINT, 1::BIGINT, 0::BIGINT
   UNION
   SELECT w.root_id, e.src, w.distance + 1 FROM walk w JOIN e ON e.dst = w.node
   WHERE NOT EXISTS (SELECT 1 FROM recurring.walk r WHERE r.root_id = w.root_id AND r.node = e.src)

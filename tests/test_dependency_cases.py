@@ -286,3 +286,7 @@ def test_nothing_pending(spark):
     assert lists == {"all_scripts": [], "ready_scripts": []}
     assert graph.downstream_closure(cat, (99,)).count() == 0
     assert [tuple(r) for r in graph.downstream_closure(cat, (1,)).collect()] == [(1, 2, 1)]
+
+
+def test_closure_from_a_root_outside_the_catalog(catalog):
+    assert [tuple(r) for r in graph.downstream_closure(catalog, (99,)).collect()] == [(99, 10, 1)]
