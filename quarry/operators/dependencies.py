@@ -268,3 +268,43 @@ def newly_ready(
         .where("_all")
     )
     return freed.select("script_id").join(batch_ok, "script_id", "left_anti")
+
+
+def landing_file_staleness(catalog: DataFrame, history: DataFrame, landing: DataFrame) -> DataFrame:
+    """Landing files pending scripts need that have not changed since their readers last succeeded.
+
+    A file's readers are the catalog scripts listing it.  It is stale when it
+    has at least one pending reader, every reader has a timed exact
+    'SUCCESS', and its ``modified_at`` is older than the oldest of those
+    latest successes: running the pending readers now would process input
+    that every reader has already consumed.  Files read by many scripts are
+    hot keys; the per-file aggregation combines them map-side.
+    """
+    last = (
+        history.where((F.col("status") == F.lit(SUCCESS)) & F.col("execution_time").isNotNull())
+        .groupBy("script_id")
+        .agg(F.max("execution_time").alias("_last"))
+    )
+    readers = file_edges(catalog)
+    flags = catalog.select("script_id", (~F.col("execution_status").eqNullSafe(F.lit(SUCCESS))).alias("_pending"))
+    per_file = (
+        readers.join(flags, "script_id")
+        .join(last, "script_id", "left")
+        .groupBy("file_name")
+        .agg(
+            F.count(F.lit(1)).alias("_readers"),
+            F.count("_last").alias("_timed"),
+            F.count_if("_pending").alias("n_pending_readers"),
+            F.min("_last").alias("oldest_reader_success"),
+        )
+    )
+    stale = per_file.where((F.col("n_pending_readers") > 0) & (F.col("_readers") == F.col("_timed"))).join(
+        landing.select("file_name", "modified_at"), "file_name"
+    )
+    return stale.where(F.col("modified_at") < F.col("oldest_reader_success")).select(
+        "file_name",
+        "modified_at",
+        F.col("n_pending_readers").cast("long").alias("n_pending_readers"),
+        "oldest_reader_success",
+    )
+

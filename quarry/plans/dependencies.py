@@ -273,6 +273,28 @@ WHERE catalog_success <> history_success
 """
 
 
+def landing_file_staleness(spark: SparkSession, root: str) -> DataFrame:
+    """Files pending scripts need that have not changed since every reader last succeeded."""
+    t = _tables(spark, root)
+    return dep.landing_file_staleness(t.script_catalog, t.execution_history, t.landing_files)
+
+
+LANDING_FILE_STALENESS_SQL = f"""
+WITH {DEPENDENCY_CTES},
+allf AS (SELECT DISTINCT script_id, unnest(file_list) AS file_name,
+                execution_status IS DISTINCT FROM 'SUCCESS' AS is_pending FROM cat),
+last AS (SELECT script_id, max(execution_time) AS last_ok FROM execution_history
+         WHERE status = 'SUCCESS' AND execution_time IS NOT NULL GROUP BY script_id),
+per_file AS (
+  SELECT a.file_name, count(*) AS readers, count(l.last_ok) AS timed,
+         count_if(a.is_pending)::BIGINT AS n_pending_readers, min(l.last_ok) AS oldest_reader_success
+  FROM allf a LEFT JOIN last l USING (script_id) GROUP BY a.file_name)
+SELECT p.file_name, f.modified_at, p.n_pending_readers, p.oldest_reader_success
+FROM per_file p JOIN landing_files f USING (file_name)
+WHERE p.n_pending_readers > 0 AND p.readers = p.timed AND f.modified_at < p.oldest_reader_success
+"""
+
+
 def newly_ready(spark: SparkSession, root: str) -> DataFrame:
     """Scripts freed by the batch of run results (classified per run)."""
     from quarry.operators.runs import classify_runs

@@ -290,3 +290,26 @@ def test_nothing_pending(spark):
 
 def test_closure_from_a_root_outside_the_catalog(catalog):
     assert [tuple(r) for r in graph.downstream_closure(catalog, (99,)).collect()] == [(99, 10, 1)]
+
+
+def test_landing_file_staleness(spark):
+    import datetime as dt
+
+    day = dt.datetime(2026, 3, 1)
+    rows = [
+        (1, "a", "p", "old.csv", None, "SUCCESS", None, None),
+        (2, "b", "p", "old.csv, new.csv", None, "PENDING", None, None),
+        (3, "c", "p", "fresh.csv", None, "PENDING", None, None),
+        (4, "d", "p", "never.csv", None, "PENDING", None, None),
+    ]
+    cat = spark.createDataFrame(rows, SCRIPT_CATALOG_SCHEMA)
+    hist = spark.createDataFrame(
+        [(1, "SUCCESS", day.replace(day=5)), (2, "SUCCESS", day.replace(day=6)), (3, "SUCCESS", day.replace(day=2)), (4, "FAILED", day)],
+        "script_id long, status string, execution_time timestamp_ntz",
+    )
+    land = spark.createDataFrame(
+        [("old.csv", day.replace(day=3)), ("new.csv", day.replace(day=9)), ("fresh.csv", day.replace(day=4)), ("never.csv", day)],
+        "file_name string, modified_at timestamp_ntz",
+    )
+    got = [(r.file_name, r.n_pending_readers, r.oldest_reader_success) for r in dep.landing_file_staleness(cat, hist, land).collect()]
+    assert got == [("old.csv", 1, day.replace(day=5))]
