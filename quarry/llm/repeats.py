@@ -16,7 +16,7 @@ windows mostly share one, so there are few anchors.
    between, and nothing more need be compared.  That settles the inside of
    long repeats.
 4. At the edges of repeats, every window of the anchor is hashed and compared,
-   in all texts that hold the anchor's key.
+   in all texts that hold the anchor's key; of many copies, one is enough.
 
 Rows per step follow the number of units, whatever the size of a group of
 copies: groups are reduced to their first place and joined, never paired.
@@ -162,40 +162,44 @@ def repeated_spans(
     """
     where, length = spec.where, spec.length
     anchors = scratch.write(documents.mapInArrow(_anchor_rows(spec), _ANCHORS))
-    keys = repeated_keys(anchors) if repeated_keys else _repeated(anchors, "key", where)
+    # Written tables, so that a join with a key that very many rows have can be split.
+    keys = scratch.write(repeated_keys(anchors) if repeated_keys else _repeated(anchors, "key", where))
     shared = scratch.write(
         anchors.join(keys, "key").withColumn("open", _is_repeat(where)).drop("first_place")
     )
-    scratch.drop(anchors)
+    scratch.drop(anchors, keys)
 
-    firsts = _repeated(shared, "first", where)
+    firsts = scratch.write(_repeated(shared, "first", where))
     following = Window.partitionBy("id").orderBy("start")
+    adjacent = F.coalesce(F.lead("start").over(following) == F.col("start") + F.col("n"), F.lit(False))
     settled = (
         shared.join(firsts, "first", "left")
         .withColumn("hit", F.col("first_place").isNotNull() & F.coalesce(_is_repeat(where), F.lit(False)))
-        .select("id", "start", "n", "key", "open", "hit")
-        .withColumn(
-            "joined",
-            F.col("hit")
-            & F.coalesce(F.lead("hit").over(following), F.lit(False))
-            & (F.lead("start").over(following) == F.col("start") + F.col("n")),
-        )
-        .withColumn("joined", F.coalesce("joined", F.lit(False)))
+        .withColumn("next", F.when(adjacent, F.lead("first").over(following)))
+        .withColumn("joined", F.col("hit") & adjacent & F.coalesce(F.lead("hit").over(following), F.lit(False)))
+        .withColumn("unsure", F.col("open") & ~F.col("joined") & ((F.col("n") > 1) | ~F.col("hit")))
+        .select("id", "start", "n", "key", "first", "next", "hit", "joined", "unsure")
     )
     settled = scratch.write(settled)
-    scratch.drop(shared)
-
-    unsure = F.col("open") & ~F.col("joined") & ((F.col("n") > 1) | ~F.col("hit"))
-    unsure = settled.filter(unsure).select("key").distinct()
-    ranges = (
-        settled.join(unsure, "key", "left_semi")
-        .groupBy("id")
-        .agg(F.collect_list(F.struct("start", "n")).alias("ranges"))
+    scratch.drop(shared, firsts)
+
+    unsure = scratch.write(settled.filter("unsure").select("key").distinct())
+    # The first windows of an anchor and the next one fix all between, so one of many copies can stand for them.
+    alike = F.when(F.col("next").isNull(), F.struct("id", "start"))
+    answers = (
+        settled.filter("not unsure")
+        .join(unsure, "key", "left_semi")
+        .groupBy("first", "next", "n", alike.alias("alike"))
+        .agg(F.min(F.struct("id", "start")).alias("copy"))
+        .select("copy.id", "copy.start", "n")
     )
+    ranges = settled.filter("unsure").select("id", "start", "n").unionByName(answers)
+    ranges = ranges.groupBy("id").agg(F.collect_list(F.struct("start", "n")).alias("ranges"))
     windows = scratch.write(
         documents.join(ranges, "id").select("id", "text", "ranges").mapInArrow(_window_rows(spec), _WINDOWS)
     )
-    edges = windows.join(_repeated(windows, "hash", where), "hash").filter(_is_repeat(where))
+    hashes = scratch.write(_repeated(windows, "hash", where))
+    edges = windows.join(hashes, "hash").filter(_is_repeat(where))
 
     end = F.col("start") + length
     spans = settled.filter("hit").select(
@@ -205,7 +209,7 @@ def repeated_spans(
     result = scratch.write(
         spans.groupBy("id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
     )
-    scratch.drop(settled, windows)
+    scratch.drop(settled, unsure, windows, hashes)
     return result
 
 

@@ -4,7 +4,7 @@ An index of a batch of documents is a sparse suffix array: the suffixes that
 start at sampled positions, in an order that puts equal long prefixes side by
 side.  The sample is the smallest hashed 8-byte string of each stretch of text,
 so two equal strings are sampled at the same places.  A full suffix array would
-hold several bytes for each byte of text; this holds one row per hundred.
+hold several bytes for each byte of text; this holds one row per fifty.
 
 The family is kept in levels, as in a log-structured store.  A new batch is
 sorted and merge-joined with each level, which finds the long matches between
@@ -32,17 +32,17 @@ BATCHES = 4
 
 
 def sampled_suffixes(units: Units, starts: np.ndarray, length: int) -> np.ndarray:
-    """For each window, the position of the smallest 8-byte string in its first half."""
+    """For each window, the position of the smallest 8-byte string in its first quarter."""
     n = len(units.values)
     order = np.full(n, np.iinfo(np.uint64).max)
     at = np.arange(max(0, n - GRAM + 1))
     order[: len(at)] = RunHash(units.values)(at, at + GRAM)
-    return leftmost_minima(order, length // 2)[starts]
+    return leftmost_minima(order, length // 4)[starts]
 
 
 class SuffixIndexes:
     """Suffix indexes in levels; level k holds 2**k batches.  Tables have ``key`` (a suffix's
-    first ``length / 2`` bytes, hashed) and ``places``, how many positions start so."""
+    first bytes, three quarters of a window, hashed) and ``places``, how many positions start so."""
 
     def __init__(self, scratch: Scratch):
         self.scratch = scratch
@@ -127,7 +127,7 @@ def remove_repeated_strings(documents: DataFrame, window: int = 400, batches: in
             indexes.add(suffixes.filter(F.pmod(F.xxhash64("id"), F.lit(batches)) == i).select("key"))
         return indexes.repeated().withColumn("first_place", F.lit(0).cast("long"))
 
-    spec = Repeats(window, window - window // 2 + 1, byte_units, sampled_suffixes, "elsewhere")
+    spec = Repeats(window, window - window // 4 + 1, byte_units, sampled_suffixes, "elsewhere")
     source = texts(documents)
     spans = repeated_spans(source, spec, scratch, repeated_keys)
     indexes.close()
