@@ -122,6 +122,8 @@ def fit(sample: pa.Table, groups: Sequence[Sequence[str]], fairness: float = 1.0
 
     Features that are as common in toxic texts as in others are left out, so
     that long texts don't add up their noise.  ``fairness`` weighs the penalty.
+    It pulls a text's score to that of the swapped text, which it holds fixed:
+    else a group that is seldom mentioned would take on the weight of the other.
     """
     truth = sample["toxic"].to_numpy().astype(float)
     n, rate = len(truth), truth.mean() if len(truth) else 0.0
@@ -147,7 +149,6 @@ def fit(sample: pa.Table, groups: Sequence[Sequence[str]], fairness: float = 1.0
         error = 1 / (1 + np.exp(-(score + bias))) - truth
         pull = error + 2 * fairness * change
         slope = np.bincount(at, weights=pull[row], minlength=len(columns))
-        slope -= np.bincount(at2, weights=2 * fairness * change[row2], minlength=len(columns))
         slope = np.append(slope + 0.1 * weights, error.sum()) / n
         mean, spread = 0.9 * mean + 0.1 * slope, 0.99 * spread + 0.01 * slope**2
         move = 0.1 * mean / (1 - 0.9**step) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-8)
