@@ -55,19 +55,30 @@ def _to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             values = np.insert(units.values, ends, END)  # an end after the words of every text
             endings = np.insert(endings >> np.uint64(64 - ENDING_BITS), ends, 0)
             offsets = units.bounds + np.arange(len(chunk) + 1)
-            words, first, tokens = np.unique(values, return_index=True, return_inverse=True)
+            words, first, tokens, often = np.unique(values, return_index=True, return_inverse=True, return_counts=True)
+            order = np.argsort(-often, kind="stable")  # small numbers for common words
+            words, first, tokens = words[order], first[order], np.argsort(order)[tokens]
             out = held[chunk.first : chunk.first + len(chunk)]
             learnt = np.bincount(tokens[np.repeat(~out, np.diff(offsets))], minlength=len(words))
             ids = batch.column("id").slice(chunk.first, len(chunk))
             lists = [ids, offsets.astype(np.int32), out, words.view(np.int64), endings[first].astype(np.int32), learnt]
             ids, offsets, out, words, endings, learnt = (pa.array([x]) if x is not ids else _row(x) for x in lists)
             yield pa.RecordBatch.from_arrays(
-                [pa.array([block]), ids, offsets, out, pa.array([tokens.astype(np.int32).tobytes()]), words, endings, learnt],
+                [pa.array([block]), ids, offsets, out, pa.array([_pack(tokens)]), words, endings, learnt],
                 ["block", "ids", "offsets", "held_out", "tokens", "words", "endings", "counts"],
             )
             block += 1
 
 
+def _pack(tokens: np.ndarray) -> bytes:
+    """Numbers as four planes of bytes; the upper planes are mostly zero and compress well."""
+    return tokens.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _unpack(planes: bytes) -> np.ndarray:
+    return np.frombuffer(planes, np.uint8).reshape(4, -1).T.copy().view("<i4").ravel()
+
+
 def _row(values: pa.Array) -> pa.Array:
     """A list column of one row."""
     return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
@@ -98,10 +109,10 @@ class Block:
     model: Model
 
     def __post_init__(self):
-        self.tokens = np.frombuffer(self.row["tokens"].as_py(), np.int32)
+        self.tokens = _unpack(self.row["tokens"].as_py())
         words, endings = (self.row[x].values.to_numpy() for x in ("words", "endings"))
         self.of_word = self.model.units(words.view(np.uint64), endings)
-        self.end = int(np.searchsorted(words.view(np.uint64), END))
+        self.end = int(np.flatnonzero(words.view(np.uint64) == END)[0])
         self.class_of_word = self.model.classes[self.of_word].copy()
         self.class_of_word[self.end] = CLASSES - 1
         self.offsets = self.row["offsets"].values.to_numpy()
