@@ -42,8 +42,14 @@ def distinct_sorted(items: Column) -> Column:
 
 
 def decode_json_names(text: Column) -> Column:
-    """A JSON array of strings as ``array<string>``; NULL text gives []."""
-    return F.coalesce(F.from_json(text, "array<string>"), F.array().cast("array<string>"))
+    """A JSON array of strings as ``array<string>``; NULL text gives [].
+
+    Other text is an error: taken for an empty list, a damaged ledger entry
+    would report all its files as new again.
+    """
+    names = F.from_json(text, "array<string>")
+    damaged = F.raise_error(F.concat(F.lit("not a JSON list of names: "), text)).cast("array<string>")
+    return F.when(text.isNull(), F.array().cast("array<string>")).when(names.isNull(), damaged).otherwise(names)
 
 
 def encode_json_names(items: Column) -> Column:

@@ -101,7 +101,10 @@ def top_group(
     products: DataFrame,
     country: str = "Germany",
 ) -> DataFrame:
-    """Leaders of the employee order counts and of one country's product quantities."""
+    """Leaders of the employee order counts and of one country's product quantities.
+
+    Always two rows; a question without any orders has NULL for its answer.
+    """
     emp = _leader(employee_order_counts(orders, employees), F.col("last_name"), F.col("num_orders")).select(
         F.lit("employee").alias("question"), F.col("last_name").alias("group_name"), F.col("num_orders").alias("metric")
     )
@@ -111,7 +114,8 @@ def top_group(
         F.col("product_name").alias("group_name"),
         F.col("total_quantity").alias("metric"),
     )
-    return emp.unionByName(prod)
+    asked = orders.sparkSession.createDataFrame([("employee",), ("product",)], "question string")
+    return asked.join(emp.unionByName(prod), "question", "left")
 
 
 def sales_questions(

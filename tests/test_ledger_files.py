@@ -186,3 +186,12 @@ def test_shop_totals_in_one_file_batches(spark):
     assert len(query.recentProgress) >= 3
     got = {r.shop_id: r.n_orders for r in spark.read.parquet(out).collect()}
     assert got == {1: 2, 2: 2, 3: 1}
+
+
+def test_subfolders_do_not_hide_files(spark, tmp_path):
+    from quarry.sources.files import file_inventory
+
+    (tmp_path / "day=1").mkdir()
+    (tmp_path / "day=1" / "inner.csv").write_text("x")
+    (tmp_path / "a b.csv").write_text("x")
+    assert [r.file_name for r in file_inventory(spark, str(tmp_path)).collect()] == ["a b.csv"]

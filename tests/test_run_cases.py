@@ -88,3 +88,23 @@ def test_history_statistics(spark):
     assert stats[2].total_duration is None and stats[2].success_rate == 0.0
     last = {r.script_id: r.last_execution for r in ops.last_success(hist).collect()}
     assert last == {1: None}
+
+
+def test_only_whole_json_payloads_count(spark):
+    """Payloads damaged on purpose for the test."""
+    from quarry.functions.runs import run_fields
+
+    good = '{"state":{"life_cycle_state":"TERMINATED","result_state":"SUCCESS"},"execution_duration":5.0}'
+    cases = {
+        good: ("SUCCESS", 5),
+        good + " trailing": (None, 0),
+        good + good: (None, 0),
+        good + "}": (None, 0),
+        good + "," + good: (None, 0),
+        good[:-3]: (None, 0),
+        good.replace('"', "'"): (None, 0),
+        '{"state":"odd","execution_duration":5}': (None, 5),
+    }
+    df = spark.createDataFrame([(k,) for k in cases], "payload string")
+    rows = df.select("payload", *run_fields(df.payload)).collect()
+    assert {r.payload: (r.result_state, r.execution_duration) for r in rows} == cases
