@@ -32,7 +32,7 @@ IDENTITY_TERMS = (
     ("mujeres", "hombres"), ("musulmanes", "cristianos", "judíos"), ("inmigrantes", "refugiados"),
 )
 #: At most so many labelled rows are used to fit the classifier.
-SAMPLE_ROWS = 12_000
+SAMPLE_ROWS = 8_000
 FEATURE_BITS = 22
 PREFIX = 5
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -130,13 +130,14 @@ def fit(sample: pa.Table, groups: Sequence[Sequence[str]], fairness: float = 1.0
     if rate in (0.0, 1.0):
         return Classifier(np.zeros(1, np.int64), np.zeros(1), -5.0 if rate == 0 else 5.0)
     found = sample["found"].combine_chunks()
-    of_row = np.repeat(np.arange(n), np.diff(found.offsets.to_numpy()))
-    with_feature = np.bincount(found.flatten().to_numpy(), minlength=1 << FEATURE_BITS)
-    toxic = np.bincount(found.flatten().to_numpy(), weights=truth[of_row], minlength=1 << FEATURE_BITS)
-    expected = with_feature * rate
-    surprise = (toxic - expected) / np.sqrt(np.maximum(expected * (1 - rate), 1e-9))
+    feature, toxic_row = found.flatten().to_numpy(), np.repeat(truth > 0, np.diff(found.offsets.to_numpy()))
+    seen = np.bincount(feature, minlength=1 << FEATURE_BITS)
+    often = np.flatnonzero(seen >= 3)
+    toxic = np.bincount(feature[toxic_row], minlength=1 << FEATURE_BITS)[often]
+    expected = seen[often] * rate
+    surprise = (toxic - expected) / np.sqrt(expected * (1 - rate))
     named = [x for w, others in _swaps(groups).items() for x in (w, *others)]
-    columns = np.union1d(np.flatnonzero((with_feature >= 3) & (np.abs(surprise) > 4)), named).astype(np.int64)
+    columns = np.union1d(often[np.abs(surprise) > 4], named).astype(np.int64)
 
     row, at = _entries(sample["found"], columns)
     row2, at2 = _entries(sample["swapped"], columns)
