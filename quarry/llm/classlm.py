@@ -201,8 +201,26 @@ def train(blocks: DataFrame, vocabulary: DataFrame, rounds: int = ROUNDS) -> Mod
     return replace(model, steps=steps, sizes=seen.sum(0))
 
 
+_CLASSIFIED = "block long, ids array<long>, offsets array<int>, held_out array<boolean>, tokens binary"
+
+
+def _classify(model: Model):
+    """Blocks with a byte for the class of each word instead of the words, so that less is shuffled."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, b in enumerate(_blocks_of([batch], model)):
+                kept = [batch.column(name).slice(row, 1) for name in ("block", "ids", "offsets", "held_out", "tokens")]
+                classes = pa.array([b.class_of_word.astype(np.uint8).tobytes()])
+                yield pa.RecordBatch.from_arrays(
+                    [*kept, classes], ["block", "ids", "offsets", "held_out", "tokens", "classes"]
+                )
+
+    return run
+
+
 def _scores(model: Model):
-    """Score the texts of blocks that come with ``known``: places in ``words`` and their counts.
+    """Score the texts of classified blocks that come with ``known``: places of words and their counts.
 
     A text's words have probability (1 - u) * P(class | last class) * P(word | class);
     all unknown words together have u, the share of training words seen once.
@@ -210,24 +228,30 @@ def _scores(model: Model):
     unknown = min(max(model.once, 1) / max(model.tokens, 2), 0.5)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in _blocks_of(batches, model):
-            known = b.row["known"].values
-            count = np.zeros(len(b.of_word), np.int64)
+        for batch, row in ((batch, row) for batch in batches for row in range(len(batch))):
+            block = {name: batch.column(name)[row] for name in batch.schema.names}
+            tokens = _unpack(block["tokens"].as_py())
+            class_of_word = np.frombuffer(block["classes"].as_py(), np.uint8).astype(np.int64)
+            classes = class_of_word[tokens]
+            before = np.concatenate(([CLASSES - 1], classes[:-1]))
+            count = np.zeros(len(class_of_word), np.int64)
+            known = block["known"].values
             if known is not None and len(known):
                 count[known.field(0).to_numpy()] = known.field(1).to_numpy()
             base = np.log10((count + 1) / (model.tokens + model.words + 1))
-            size = np.maximum(model.sizes[b.class_of_word], 1)
+            size = np.maximum(model.sizes[class_of_word], 1)
             word = np.log10(np.maximum(count, 1) / size) + np.log10(1 - unknown)
-            seen = (count > 0)[b.tokens]
-            score = np.where(seen, model.steps[b.before, b.classes] + word[b.tokens], np.log10(unknown))
-            begin = b.offsets[:-1]
+            seen = (count > 0)[tokens]
+            score = np.where(seen, model.steps[before, classes] + word[tokens], np.log10(unknown))
+            offsets = block["offsets"].values.to_numpy()
+            begin = offsets[:-1]
             yield pa.RecordBatch.from_arrays(
                 [
-                    b.row["ids"].values,
-                    b.row["held_out"].values,
-                    pa.array(np.diff(b.offsets).astype(np.int64)),
+                    block["ids"].values,
+                    block["held_out"].values,
+                    pa.array(np.diff(offsets).astype(np.int64)),
                     pa.array(np.add.reduceat(seen, begin, dtype=np.int64)),
-                    pa.array(np.add.reduceat(base[b.tokens], begin)),
+                    pa.array(np.add.reduceat(base[tokens], begin)),
                     pa.array(np.add.reduceat(score, begin)),
                 ],
                 ["id", "held_out", "n_tokens", "n_known", "base_score", "score"],
@@ -269,7 +293,8 @@ def score_texts(documents: DataFrame, kept_out: Column | None = None, rounds: in
         .groupBy("block")
         .agg(F.collect_list(F.struct("place", "n")).alias("known"))
     )
-    scored = blocks.drop("counts").join(known, "block", "left").mapInArrow(
+    classified = blocks.mapInArrow(_classify(model), _CLASSIFIED + ", classes binary")
+    scored = classified.join(known, "block", "left").mapInArrow(
         _scores(model),
         "id long, held_out boolean, n_tokens long, n_known long, base_score double, score double",
     )
