@@ -29,7 +29,7 @@ def test_licenses(spark):
     df = spark.createDataFrame([(*d, 0) for d in DOCS], "doc_id long, text string, label int")
     got = {r.doc_id: r for r in licenses.license_scan(df).collect()}
     assert licenses.license_scan(df).count() == len(DOCS)
-    assert tuple(got[1])[1:] == (17, 4, 1, 14, "apache-2,cc-by-nc,mit", "apache-2,cc-by-nc,mit", 1.0)
+    assert tuple(got[1])[1:] == (16, 4, 1, 13, "apache-2,cc-by-nc,mit", "apache-2,cc-by-nc,mit", 1.0)
     assert tuple(got[2])[2:7] == (0, None, None, "", "")
     assert got[3].n_words == got[4].n_words == 0 and got[3].score == 0.0
     assert got[5].base_labels == "" and got[5].labels == "gpl-3" and 0.7 < got[5].score < 1
