@@ -38,12 +38,6 @@ def naive_average(sum_col: Column, rows_col: Column) -> Column:
     return F.try_divide(F.coalesce(sum_col, F.lit(0)).cast("double"), rows_col)
 
 
-def weighted_quantiles(value: Column, weight: Column, probs: Iterable[float] = QUARTILES) -> Column:
-    """Exact, linearly interpolated quantiles of ``value`` repeated ``weight`` times."""
-    probs = list(probs)
-    return F.percentile(value, F.array(*[F.lit(p) for p in probs]), weight)
-
-
 def fences(q1: Column, q3: Column) -> tuple[Column, Column]:
     iqr = q3 - q1
     return q1 - F.lit(FENCE_FACTOR) * iqr, q3 + F.lit(FENCE_FACTOR) * iqr

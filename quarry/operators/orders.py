@@ -23,9 +23,11 @@ from quarry.functions.stats import (
     fences,
     kept_after_exclusions,
     naive_average,
-    weighted_quantiles,
 )
+from quarry.operators.profiling import by_segment, segment_histogram, value_histogram
+from quarry.operators.quantiles import quantiles, quantiles_by, running_counts
 from quarry.operators.ranking import top_k_per_group, with_position
+from quarry.session import checkpoint
 
 SEGMENTS = ("raw", "cleaned")
 AMOUNT = "order_amount"
@@ -101,52 +103,50 @@ def mean_order_value(orders: DataFrame, users=DEFAULT_EXCLUDED_USERS, shops=DEFA
     )
 
 
-def _segment_histogram(orders: DataFrame, users, shops) -> DataFrame:
-    """Rows per (shop, kept-flag, amount): one partial-aggregated pass over the orders.
+def _medians(hist: DataFrame) -> Column:
+    """A scalar struct of the medians ``raw`` and ``clean`` of a segment histogram."""
+    found = quantiles(running_counts(hist, ["segment"], AMOUNT), ["segment"], AMOUNT, (0.5,))
 
-    Every two-segment statistic can be computed from this histogram, which is
-    as small as the number of distinct (shop, amount) pairs.
-    """
-    keep = kept_after_exclusions(users, shops)
-    return orders.groupBy(F.col("shop_id"), keep.alias("_kept"), F.col(AMOUNT)).agg(
-        F.count(F.lit(1)).alias("_rows")
-    )
+    def of(segment: str) -> Column:
+        return F.max(F.when(F.col("segment") == segment, F.col("q0")))
+
+    return found.agg(F.struct(of("raw").alias("raw"), of("cleaned").alias("clean"))).scalar()
 
 
 def median_order_value(orders: DataFrame, users=DEFAULT_EXCLUDED_USERS, shops=DEFAULT_EXCLUDED_SHOPS) -> DataFrame:
     """Exact median of the non-NULL amounts, raw and cleaned."""
-    hist = _segment_histogram(orders, users, shops)
-    amount, rows = F.col(AMOUNT), F.col("_rows")
-    agg = hist.agg(
-        F.percentile(amount, F.lit(0.5), rows).alias("raw"),
-        F.percentile(F.when(F.col("_kept"), amount), F.lit(0.5), rows).alias("clean"),
-    )
-    return agg.select(_two_segments({"median_amount": (F.col("raw"), F.col("clean"))}))
+    one = orders.sparkSession.range(1).select(_medians(segment_histogram(orders, AMOUNT, users, shops)).alias("_m"))
+    return one.select(_two_segments({"median_amount": (F.col("_m.raw"), F.col("_m.clean"))}))
 
 
 def aov_report(orders: DataFrame, users=DEFAULT_EXCLUDED_USERS, shops=DEFAULT_EXCLUDED_SHOPS) -> DataFrame:
     """Order count, shop count, naive AOV, mean and median, raw and cleaned.
 
-    One scan feeds a histogram of (shop, kept, amount); the final aggregation
-    over that histogram yields both segments, the medians exactly.
+    The orders are read once, into counts per (shop, kept, amount); all figures
+    come from those.
     """
-    hist = _segment_histogram(orders, users, shops)
-    amount, rows, kept = F.col(AMOUNT), F.col("_rows"), F.col("_kept")
-    present = amount.isNotNull()
+    keep = kept_after_exclusions(users, shops)
+    hist = checkpoint(value_histogram(orders, [F.col("shop_id"), keep.alias("_kept")], AMOUNT))
+    by_shop = hist.groupBy("shop_id", "_kept").agg(
+        F.sum("_rows").alias("_rows"),
+        F.sum(F.col(AMOUNT) * F.col("_rows")).alias("_sum"),
+        F.sum(F.when(F.col(AMOUNT).isNotNull(), F.col("_rows"))).alias("_amounts"),
+    )
 
     def seg(prefix: str, cond: Column | None) -> list[Column]:
-        def only(c: Column) -> Column:
-            return c if cond is None else F.when(cond, c)
+        def only(name: str) -> Column:
+            return F.col(name) if cond is None else F.when(cond, F.col(name))
 
         return [
-            F.coalesce(F.sum(only(rows)), F.lit(0)).alias(f"{prefix}_n"),
-            F.count_distinct(only(F.col("shop_id"))).alias(f"{prefix}_shops"),
-            F.sum(only(amount * rows)).alias(f"{prefix}_sum"),
-            F.sum(only(F.when(present, rows))).alias(f"{prefix}_amounts"),
-            F.percentile(only(amount), F.lit(0.5), rows).alias(f"{prefix}_median"),
+            F.coalesce(F.sum(only("_rows")), F.lit(0)).alias(f"{prefix}_n"),
+            F.count_distinct(only("shop_id")).alias(f"{prefix}_shops"),
+            F.sum(only("_sum")).alias(f"{prefix}_sum"),
+            F.sum(only("_amounts")).alias(f"{prefix}_amounts"),
         ]
 
-    agg = hist.agg(*seg("raw", None), *seg("clean", kept))
+    medians = _medians(by_segment(hist, AMOUNT))
+    agg = by_shop.agg(*seg("raw", None), *seg("clean", F.col("_kept"))).withColumn("_m", medians)
+    agg = agg.select("*", F.col("_m.raw").alias("raw_median"), F.col("_m.clean").alias("clean_median"))
 
     def pair(suffix: str) -> tuple[Column, Column]:
         return F.col(f"raw_{suffix}"), F.col(f"clean_{suffix}")
@@ -172,27 +172,24 @@ def daily_aov_by_shop(orders: DataFrame) -> DataFrame:
     """Per shop and order day: row count, amount total, mean and exact median amount.
 
     Rows without a shop or a timestamp are left out; the day is the calendar
-    date of ``created_at``, so late rows count on the day they carry.  The
-    median comes from a histogram of (shop, day, amount), so a busy shop adds
+    date of ``created_at``, so late rows count on the day they carry.  All
+    figures come from one histogram of (shop, day, amount), so a busy shop adds
     one row per distinct amount and day rather than per order.
     """
-    day = F.to_date(F.col("created_at")).alias("order_date")
+    keys = ["shop_id", "order_date"]
     present = orders.where(F.col("shop_id").isNotNull() & F.col("created_at").isNotNull())
-    hist = present.groupBy(F.col("shop_id"), day, F.col(AMOUNT)).agg(F.count(F.lit(1)).alias("_rows"))
+    dated = present.select("shop_id", F.to_date("created_at").alias("order_date"), AMOUNT)
     amount, rows = F.col(AMOUNT), F.col("_rows")
-    out = hist.groupBy("shop_id", "order_date").agg(
-        F.sum(rows).alias("n_orders"),
-        F.sum(amount * rows).alias("total_amount"),
-        F.sum(F.when(amount.isNotNull(), rows)).alias("_amounts"),
-        F.percentile(amount, F.lit(0.5), rows).alias("median_amount"),
+    counted = running_counts(dated.groupBy(*keys, AMOUNT).agg(F.count(F.lit(1)).alias("_rows")), keys, AMOUNT)
+    totals = counted.groupBy(*keys).agg(
+        F.sum(rows).alias("n_orders"), F.sum(amount * rows).alias("total_amount"), F.max("_n").alias("_amounts")
     )
-    return out.select(
-        "shop_id",
-        "order_date",
+    return totals.join(quantiles(counted, keys, AMOUNT, (0.5,)), keys).select(
+        *keys,
         F.col("n_orders").cast("long").alias("n_orders"),
         F.coalesce(F.col("total_amount"), F.lit(0)).cast("long").alias("total_amount"),
         F.try_divide(F.col("total_amount").cast("double"), F.col("_amounts")).alias("mean_amount"),
-        "median_amount",
+        F.col("q0").alias("median_amount"),
     )
 
 
@@ -279,10 +276,9 @@ def top_orders(orders: DataFrame, shops: Sequence[int] = (78, 42), k: int = 20)
 
 def outlier_shops(orders: DataFrame) -> DataFrame:
     """Shops whose mean amount lies outside Tukey's fences over all shop means."""
-    means = aov_by_shop(orders).select("shop_id", "mean_amount")
-    q = means.agg(F.percentile("mean_amount", F.array(F.lit(0.25), F.lit(0.75))).alias("q"))
-    lo, hi = fences(F.col("q")[0], F.col("q")[1])
-    bounds = q.select(F.struct(lo.alias("lo"), hi.alias("hi")).alias("b")).scalar()
+    means = checkpoint(aov_by_shop(orders).select("shop_id", "mean_amount"))
+    lo, hi = fences(F.col("q0"), F.col("q1"))
+    bounds = quantiles_by(means, [], "mean_amount", (0.25, 0.75)).select(F.struct(lo.alias("lo"), hi.alias("hi")).alias("b")).scalar()
     mean = F.col("mean_amount")
     return (
         means.withColumn("_b", bounds)
@@ -294,18 +290,15 @@ def outlier_shops(orders: DataFrame) -> DataFrame:
 def heavy_buyers(orders: DataFrame) -> DataFrame:
     """Buyers whose total spend in a shop is above that shop's upper Tukey fence.
 
-    The per-shop quartiles of the buyers' totals are exact and come from one
-    global numbering of (shop, total), so a shop with a third of all buyers
-    is spread over many tasks rather than held by one.
+    The buyers' totals are computed once; their exact quartiles spread a shop
+    with a third of all buyers over many tasks.
     """
-    from quarry.operators.quantiles import grouped_exact_quantiles
-
-    totals = (
+    totals = checkpoint(
         orders.where(F.col("shop_id").isNotNull() & F.col("user_id").isNotNull())
         .groupBy("shop_id", "user_id")
         .agg(F.coalesce(F.sum(AMOUNT), F.lit(0)).alias("total_spend"))
     )
-    quartiles = grouped_exact_quantiles(totals, "shop_id", "total_spend", (0.25, 0.75))
+    quartiles = quantiles_by(totals, ["shop_id"], "total_spend", (0.25, 0.75))
     _, hi = fences(F.col("q0"), F.col("q1"))
     limits = quartiles.select("shop_id", hi.alias("upper_fence"))
     return (

@@ -1,11 +1,9 @@
 """Table profiling: column counts, summary statistics, duplicates, box plots.
 
 Quantiles here are exact and linearly interpolated at position ``p * (n - 1)``
-of the sorted values, the convention of pandas ``describe`` and of Spark's
-``percentile``.  Spark's ``percentile`` keeps one counter per distinct value,
-so the box-plot operators first reduce rows to a histogram of
-(key, value, count), which the map-side partial aggregation shrinks before
-any shuffle.
+of the sorted values, the convention of pandas ``describe``.  Rows are first
+reduced to a histogram of (key, value, count), which the map-side partial
+aggregation shrinks before any shuffle; see :mod:`quarry.operators.quantiles`.
 """
 
 from __future__ import annotations
@@ -22,11 +20,8 @@ from quarry.functions.stats import (
     QUARTILES,
     fences,
     kept_after_exclusions,
-    weighted_quantiles,
 )
-
-# Sketch size for the moments pass of the selection method (its quartiles are discarded).
-APPROX_FOR_SELECTION = 100
+from quarry.operators.quantiles import quantiles, quantiles_by, running_counts
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
@@ -52,76 +47,39 @@ def column_profile(df: DataFrame) -> DataFrame:
     return agg.select(F.inline(F.array(*rows)))
 
 
-def describe(
-    df: DataFrame, columns: Sequence[str] | None = None, accuracy: int | None = None, method: str = "auto"
-) -> DataFrame:
+def describe(df: DataFrame, columns: Sequence[str] | None = None, accuracy: int | None = None) -> DataFrame:
     """Count, mean, sample deviation, min, quartiles and max per numeric column.
 
-    One aggregation computes every statistic of every column; ``inline`` then
-    makes one row per column.  Quartiles are exact by default.  Spark's exact
-    ``percentile`` keeps a counter per distinct value, which an id column
-    makes as large as the table.  ``method="select"`` finds the same exact
-    quartiles by bracketing and selection (:mod:`quarry.operators.quantiles`)
-    in bounded memory per task, at the cost of a few more passes.  The default
-    ``"auto"`` counts the values first and uses ``percentile`` only when no
-    column has more than the selection's band limit, so its buffer is bounded
-    too.  ``accuracy`` instead switches to ``percentile_approx`` with relative
-    rank error ``1 / accuracy``.
+    One aggregation computes the moments of every column; ``inline`` then makes
+    one row per column.  Quartiles are exact by default, from one sorted
+    histogram of (column, value).  ``accuracy`` instead takes
+    ``percentile_approx`` with relative rank error ``1 / accuracy``, which needs
+    no sort and no second pass.
     """
     columns = list(columns) if columns is not None else numeric_columns(df)
-    if accuracy is None and method == "auto" and columns:
-        from quarry.operators.quantiles import DEFAULT_BAND_LIMIT
-
-        row = df.agg(*[F.count(c).alias(f"n{i}") for i, c in enumerate(columns)]).first()
-        method = "select" if max(row) > DEFAULT_BAND_LIMIT else "percentile"
-    if accuracy is None and method == "select":
-        return _describe_by_selection(df, columns)
-
-    def quartiles(x):
-        if accuracy is None:
-            return F.percentile(x, F.array(*[F.lit(p) for p in QUARTILES]))
-        return F.percentile_approx(x, list(QUARTILES), accuracy).cast("array<double>")
-
-    aggs = []
+    aggs, rows = [], []
     for i, c in enumerate(columns):
         x = F.col(c)
         aggs += [
             F.count(x).alias(f"n{i}"),
-            F.avg(x).alias(f"mean{i}"),
+            F.avg(x).cast("double").alias(f"mean{i}"),
             F.stddev_samp(x).alias(f"std{i}"),
             F.min(x).cast("double").alias(f"min{i}"),
-            quartiles(x).alias(f"q{i}"),
             F.max(x).cast("double").alias(f"max{i}"),
         ]
-    agg = df.agg(*aggs)
-    rows = [
-        F.struct(
-            F.lit(c).alias("column_name"),
-            F.col(f"n{i}").alias("n"),
-            F.col(f"mean{i}").cast("double").alias("mean"),
-            F.col(f"std{i}").cast("double").alias("std"),
-            F.col(f"min{i}").alias("min"),
-            F.col(f"q{i}")[0].alias("q25"),
-            F.col(f"q{i}")[1].alias("q50"),
-            F.col(f"q{i}")[2].alias("q75"),
-            F.col(f"max{i}").alias("max"),
+        fields = [F.lit(c).alias("column_name"), *(F.col(f"{f}{i}").alias(f) for f in ("n", "mean", "std", "min", "max"))]
+        if accuracy is not None:
+            aggs.append(F.percentile_approx(x, list(QUARTILES), accuracy).cast("array<double>").alias(f"q{i}"))
+            fields += [F.col(f"q{i}")[j].alias(f"q{j}") for j in range(3)]
+        rows.append(F.struct(*fields))
+    stats = df.agg(*aggs).select(F.inline(F.array(*rows)))
+    if accuracy is None:
+        values = F.array(*(F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in columns))
+        stats = stats.join(
+            quantiles_by(df.select(F.inline(values)), ["column_name"], "value", QUARTILES), "column_name", "left"
         )
-        for i, c in enumerate(columns)
-    ]
-    return agg.select(F.inline(F.array(*rows)))
-
-
-def _describe_by_selection(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    from quarry.operators.quantiles import exact_quantiles
-
-    moments = describe(df, columns, accuracy=APPROX_FOR_SELECTION).drop("q25", "q50", "q75")
-    counts = {r.column_name: r.n for r in moments.select("column_name", "n").collect()}
-    quartiles = exact_quantiles(df, columns, QUARTILES, counts=counts)
-    table = df.sparkSession.createDataFrame(
-        [(c, *quartiles[c]) for c in columns], "column_name string, q25 double, q50 double, q75 double"
-    )
-    joined = moments.join(table, "column_name")
-    return joined.select("column_name", "n", "mean", "std", "min", "q25", "q50", "q75", "max")
+    quartiles = [F.col(f"q{j}").alias(name) for j, name in enumerate(("q25", "q50", "q75"))]
+    return stats.select("column_name", "n", "mean", "std", "min", *quartiles, "max")
 
 
 def replicate(df: DataFrame, copies: Column, chunk: int = 4096) -> DataFrame:
@@ -162,21 +120,17 @@ def value_histogram(df: DataFrame, keys: Sequence[Column], value: str) -> DataFr
 def box_stats_from_histogram(hist: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Quartiles, Tukey fences, whiskers and outlier count per key of a histogram.
 
-    The quartiles are a window aggregate over each key's histogram rows, so
-    one evaluation of the histogram yields both the quartiles and, in the
-    grouping that follows on the same partitioning, the whiskers and the
-    outlier count.
+    The sorted histogram gives the quartiles; joined with them, it also gives
+    the whiskers and the outlier count.
     """
     x, rows = F.col(value), F.col("_rows")
-    per_key = Window.partitionBy(*keys)
-    q = weighted_quantiles(x, rows).over(per_key)
-    lo, hi = fences(F.col("q1"), F.col("q3"))
-    marked = (
-        hist.select(*keys, value, "_rows", q.alias("_q"))
-        .select(*keys, value, "_rows", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
-        .withColumn("lower_fence", lo)
-        .withColumn("upper_fence", hi)
+    counted = running_counts(hist, keys, value)
+    lo, hi = fences(F.col("q0"), F.col("q2"))
+    limits = quantiles(counted, keys, value, QUARTILES).select(
+        *keys, F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3"),
+        lo.alias("lower_fence"), hi.alias("upper_fence"),
     )
+    marked = counted.join(limits, list(keys))
     outside = (x < F.col("lower_fence")) | (x > F.col("upper_fence"))
     stats = marked.groupBy(*keys, "q1", "median", "q3", "lower_fence", "upper_fence").agg(
         F.min(F.when(x >= F.col("lower_fence"), x)).alias("_lw"),
@@ -206,6 +160,17 @@ def _segment_rows(kept: Column) -> Column:
     return F.explode(F.when(kept, F.array(F.lit("raw"), F.lit("cleaned"))).otherwise(F.array(F.lit("raw"))))
 
 
+def by_segment(hist: DataFrame, value: str) -> DataFrame:
+    """Row count per (segment, value) of a histogram that marks the rows of ``cleaned`` with ``_kept``."""
+    both = hist.select(_segment_rows(F.col("_kept")).alias("segment"), value, "_rows")
+    return both.groupBy("segment", value).agg(F.sum("_rows").alias("_rows"))
+
+
+def segment_histogram(df: DataFrame, value: str, users: Iterable, shops: Iterable) -> DataFrame:
+    """Row count per value of the segments ``raw`` and ``cleaned`` (rows left after the exclusions)."""
+    return by_segment(value_histogram(df, [kept_after_exclusions(users, shops).alias("_kept")], value), value)
+
+
 def box_stats_segments(
     df: DataFrame,
     value: str = "order_amount",
@@ -213,23 +178,13 @@ def box_stats_segments(
     shops: Iterable = DEFAULT_EXCLUDED_SHOPS,
 ) -> DataFrame:
     """Box-plot numbers of ``value`` for the raw rows and the rows left after the exclusions."""
-    keep = kept_after_exclusions(users, shops)
-    hist = value_histogram(df, [keep.alias("_kept")], value)
-    seg = hist.select(_segment_rows(F.col("_kept")).alias("segment"), value, "_rows")
-    seg = seg.groupBy("segment", value).agg(F.sum("_rows").alias("_rows"))
-    stats = box_stats_from_histogram(seg, ["segment"], value)
+    stats = box_stats_from_histogram(segment_histogram(df, value, users, shops), ["segment"], value)
     spark = df.sparkSession
     names = spark.createDataFrame([(s,) for s in ("raw", "cleaned")], "segment string")
     out = names.join(stats, "segment", "left")
     return out.withColumn("n_outliers", F.coalesce(F.col("n_outliers"), F.lit(0).cast("long")))
 
 
-def _quartile_fences(values: DataFrame, value: str) -> Column:
-    q = values.agg(F.percentile(value, F.array(F.lit(0.25), F.lit(0.75))).alias("q"))
-    lo, hi = fences(F.col("q")[0], F.col("q")[1])
-    return q.select(F.struct(lo.alias("lo"), hi.alias("hi"))).scalar()
-
-
 def box_outliers_segments(
     df: DataFrame,
     value: str = "order_amount",
@@ -243,15 +198,23 @@ def box_outliers_segments(
     falls outside of.
     """
     keep = kept_after_exclusions(users, shops)
-    hist = value_histogram(df, [keep.alias("_kept")], value)
-    x, rows = F.col(value), F.col("_rows")
-    q = hist.agg(
-        weighted_quantiles(x, rows, (0.25, 0.75)).alias("r"),
-        weighted_quantiles(F.when(F.col("_kept"), x), rows, (0.25, 0.75)).alias("c"),
+    x = F.col(value)
+    counted = running_counts(segment_histogram(df, value, users, shops), ["segment"], value)
+    lo, hi = fences(F.col("q0"), F.col("q1"))
+
+    def of(segment: str, bound: Column) -> Column:
+        return F.max(F.when(F.col("segment") == segment, bound))
+
+    bounds = (
+        quantiles(counted, ["segment"], value, (0.25, 0.75))
+        .agg(
+            F.struct(
+                of("raw", lo).alias("rlo"), of("raw", hi).alias("rhi"),
+                of("cleaned", lo).alias("clo"), of("cleaned", hi).alias("chi"),
+            )
+        )
+        .scalar()
     )
-    rlo, rhi = fences(F.col("r")[0], F.col("r")[1])
-    clo, chi = fences(F.col("c")[0], F.col("c")[1])
-    bounds = q.select(F.struct(rlo.alias("rlo"), rhi.alias("rhi"), clo.alias("clo"), chi.alias("chi"))).scalar()
     b = F.col("_b")
     raw_out = (x < b.getField("rlo")) | (x > b.getField("rhi"))
     clean_out = keep & ((x < b.getField("clo")) | (x > b.getField("chi")))
@@ -265,10 +228,8 @@ def box_outliers_segments(
 def box_outliers_by(df: DataFrame, key: str, value: str) -> DataFrame:
     """Rows whose ``value`` lies outside the fences of their own ``key`` group."""
     present = df.where(F.col(key).isNotNull())
-    hist = value_histogram(present, [F.col(key)], value)
-    q = hist.groupBy(key).agg(weighted_quantiles(F.col(value), F.col("_rows"), (0.25, 0.75)).alias("_q"))
-    lo, hi = fences(F.col("_q")[0], F.col("_q")[1])
-    limits = q.select(key, lo.alias("lower_fence"), hi.alias("upper_fence"))
+    lo, hi = fences(F.col("q0"), F.col("q1"))
+    limits = quantiles_by(present, [key], value, (0.25, 0.75)).select(key, lo.alias("lower_fence"), hi.alias("upper_fence"))
     x = F.col(value)
     return (
         present.join(limits, key)

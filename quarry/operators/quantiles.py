@@ -1,206 +1,62 @@
-"""Exact quantiles without holding every distinct value in one task.
+"""Exact quantiles of any number of values, per key, without a large task.
 
-Spark's exact ``percentile`` keeps a counter per distinct value and merges
-them in one task, which an id column makes as large as the table.  Here an
-exact, linearly interpolated quantile at position ``p * (n - 1)`` is found by
-selecting the order statistics it needs, for several columns at once:
-
-1. every wanted rank ``k`` of a column starts in the band of all its values;
-2. while a band holds more than ``band_limit`` values, ``percentile_approx``
-   (relative rank error ``1 / accuracy``) brackets the rank inside the band
-   and one counting pass gives the values below and inside the new bracket;
-   a round shrinks a band by about ``accuracy / 4``;
-3. one pass emits each value once per distinct band holding it, counts it
-   per distinct value, and a running sum per band locates every rank.
-
-Every pass is one distributed aggregation over all columns; a task holds at
-most a sketch of bounded size or one band of at most ``band_limit`` values.
-Only the brackets and counts (a few numbers per rank) reach the driver.
-
-:func:`grouped_exact_quantiles` answers the same question per group without
-any driver state: one global range-sorted numbering of (group, value) and a
-join by position.
+Spark's exact ``percentile`` merges a counter per distinct value in one task.
+Here rows are first counted per (key, value).  That histogram is sorted by a
+range-partitioned shuffle, so the values of one key may span many tasks, and
+running counts tell which ranks each value holds.  The quantile ``p`` of n
+values lies at rank ``p * (n - 1)``, interpolated linearly between neighbours.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_ACCURACY = 10_000
-DEFAULT_BAND_LIMIT = 1_000_000
-
+from quarry.session import checkpoint
 
-def quantile_ranks(n: int, probs: Sequence[float]) -> list[int]:
-    """The 0-based ranks whose values interpolate the quantiles ``probs`` of ``n`` values."""
-    out: set[int] = set()
-    for p in probs:
-        pos = p * (n - 1)
-        out.update({math.floor(pos), math.ceil(pos)})
-    return sorted(out)
 
+def running_counts(hist: DataFrame, keys: Sequence[str], value: str, rows: str = "_rows") -> DataFrame:
+    """``hist`` with the ranks that each value holds within its key.
 
-def order_statistics(
-    df: DataFrame,
-    ranks: Mapping[str, Sequence[int]],
-    counts: Mapping[str, int],
-    accuracy: int = DEFAULT_ACCURACY,
-    band_limit: int = DEFAULT_BAND_LIMIT,
-) -> dict[tuple[str, int], float]:
-    """The values at the wanted 0-based ranks of each column's ``counts[c]`` non-NULL values."""
-    keys = [(c, k) for c, ks in ranks.items() for k in ks]
-    val = {c: F.col(c).cast("double") for c in ranks}
-    lo = {key: -math.inf for key in keys}
-    hi = {key: math.inf for key in keys}
-    below = {key: 0 for key in keys}
-    size = {key: counts[key[0]] for key in keys}
-    settled = {key: size[key] <= band_limit for key in keys}
-    margin = 2.0 / accuracy
-
-    def target(key):
-        return (key[1] - below[key]) / max(size[key] - 1, 1)
-
-    while not all(settled.values()):
-        wide = [key for key in keys if not settled[key]]
-        brackets = df.agg(
-            *[
-                F.percentile_approx(
-                    F.when(val[c].between(lo[(c, k)], hi[(c, k)]), val[c]),
-                    [max(target((c, k)) - margin, 0.0), min(target((c, k)) + margin, 1.0)],
-                    accuracy,
-                ).alias(f"b{i}")
-                for i, (c, k) in enumerate(wide)
-            ]
-        ).first()
-        new = {}
-        for i, key in enumerate(wide):
-            b_lo, b_hi = brackets[f"b{i}"]
-            t = target(key)
-            new[key] = (
-                lo[key] if t - margin <= 0 else max(lo[key], b_lo),
-                hi[key] if t + margin >= 1 else min(hi[key], b_hi),
-            )
-        tallies = df.agg(
-            *[
-                agg
-                for i, (c, k) in enumerate(wide)
-                for agg in (
-                    F.count_if(val[c] < F.lit(new[(c, k)][0])).alias(f"below{i}"),
-                    F.count_if(val[c].between(new[(c, k)][0], new[(c, k)][1])).alias(f"inside{i}"),
-                )
-            ]
-        ).first()
-        for i, key in enumerate(wide):
-            n_below, inside = tallies[f"below{i}"], tallies[f"inside{i}"]
-            if not 0 <= key[1] - n_below < inside:
-                raise ArithmeticError(f"the bracket for rank {key[1]} of {key[0]} missed its value")
-            # No shrink means the band is one run of tied values, which the selection handles.
-            settled[key] = inside <= band_limit or inside >= size[key]
-            lo[key], hi[key] = new[key]
-            below[key], size[key] = n_below, inside
-    # Distinct bands: ranks that share a band are located in one running sum.
-    bands = sorted({(c, lo[(c, k)], hi[(c, k)]) for c, k in keys}, key=str)
-    band_id = {band: i for i, band in enumerate(bands)}
-    emitted = F.explode(
-        F.array_compact(
-            F.array(
-                *[
-                    F.when(val[c].between(b_lo, b_hi), F.struct(F.lit(i).alias("band"), val[c].alias("v")))
-                    for (c, b_lo, b_hi), i in band_id.items()
-                ]
-            )
-        )
-    )
-    hist = df.select(emitted.alias("e")).groupBy("e.band", "e.v").agg(F.count(F.lit(1)).alias("c"))
-    running = Window.partitionBy("band").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    hist = hist.withColumn("upto", F.sum("c").over(running))
-    wanted = df.sparkSession.createDataFrame(
-        [(band_id[(c, lo[(c, k)], hi[(c, k)])], i, k - below[(c, k)]) for i, (c, k) in enumerate(keys)],
-        "band int, key int, inner long",
-    )
-    picked = hist.join(F.broadcast(wanted), "band").where(
-        (F.col("upto") - F.col("c") <= F.col("inner")) & (F.col("inner") < F.col("upto"))
+    ``hist`` has one row per (keys, value) and its count ``rows``; keys are not
+    NULL.  Value i holds the ranks ``_from`` up to but without ``_upto`` of the
+    ``_n`` values of its key.  A NULL value stays and holds no rank.  The result
+    rests on a checkpoint, so using it twice doesn't read the source twice.
+    """
+    weight = F.when(F.col(value).isNotNull(), F.col(rows)).otherwise(0)
+    placed = checkpoint(hist.orderBy(*keys, value).withColumn("_part", F.spark_partition_id()))
+    # One row per key and partition: a key that fills many partitions has that many.
+    parts = placed.groupBy(*keys, "_part").agg(F.sum(weight).alias("_sum"))
+    of_key = Window.partitionBy(*keys)
+    earlier = of_key.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.select(
+        *keys, "_part", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_before"), F.sum("_sum").over(of_key).alias("_n")
     )
-    found = {r.key: r.v for r in picked.select("key", "v").collect()}
-    return {key: found[i] for i, key in enumerate(keys)}
+    inside = Window.partitionBy(*keys, "_part").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = placed.withColumn("_inside", F.sum(weight).over(inside)).join(offsets, [*keys, "_part"])
+    upto = F.col("_before") + F.col("_inside")
+    return counted.select(*hist.columns, "_n", (upto - weight).alias("_from"), upto.alias("_upto"))
 
 
-def exact_quantiles(
-    df: DataFrame,
-    columns: Sequence[str],
-    probs: Sequence[float],
-    accuracy: int = DEFAULT_ACCURACY,
-    band_limit: int = DEFAULT_BAND_LIMIT,
-    counts: Mapping[str, int] | None = None,
-) -> dict[str, list[float | None]]:
-    """Exact quantiles at ``p * (n - 1)`` per column, interpolated linearly; NULLs for no values.
+def quantiles(counted: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float]) -> DataFrame:
+    """Columns ``q0``, ``q1``, ... per key of :func:`running_counts`; NULL for a key without values."""
+    ranks = [F.lit(float(p)) * (F.col("_n") - 1) for p in probs]
 
-    ``counts`` (non-NULL values per column) saves a pass when already known.
-    """
-    if counts is None:
-        row = df.agg(*[F.count(c).alias(c) for c in columns]).first()
-        counts = {c: row[c] for c in columns}
-    present = [c for c in columns if counts[c] > 0]
-    ranks = {c: quantile_ranks(counts[c], probs) for c in present}
-    stats = order_statistics(df, ranks, counts, accuracy, band_limit) if present else {}
-    out: dict[str, list[float | None]] = {}
-    for c in columns:
-        if counts[c] == 0:
-            out[c] = [None for _ in probs]
-            continue
-        values = []
-        for p in probs:
-            pos = p * (counts[c] - 1)
-            a, b = math.floor(pos), math.ceil(pos)
-            values.append(stats[(c, a)] + (pos - a) * (stats[(c, b)] - stats[(c, a)]))
-        out[c] = values
-    return out
+    def at(rank):
+        return F.max(F.when((F.col("_from") <= rank) & (rank < F.col("_upto")), F.col(value).cast("double")))
 
+    ends = [end for i, r in enumerate(ranks) for end in (at(F.floor(r)).alias(f"_a{i}"), at(F.ceil(r)).alias(f"_b{i}"))]
+    found = counted.groupBy(*keys).agg(F.max("_n").alias("_n"), *ends)
+    between = [
+        (F.col(f"_a{i}") + (r - F.floor(r)) * (F.col(f"_b{i}") - F.col(f"_a{i}"))).alias(f"q{i}") for i, r in enumerate(ranks)
+    ]
+    return found.select(*keys, *between)
 
-def grouped_exact_quantiles(
-    df: DataFrame, key: str, value: str, probs: Sequence[float], prefix: str = "q"
-) -> DataFrame:
-    """Exact, interpolated quantiles of ``value`` per non-NULL ``key``: columns ``q0``, ``q1``, ...
 
-    The (key, value) pairs are numbered 1..N in one global order by a
-    range-partitioned sort (:func:`quarry.operators.ranking.with_position`),
-    so a group with a third of all rows spans many tasks instead of one.  A
-    group's k-th value sits at its first position plus k; the values at the
-    needed positions are joined back by position, which is unique.  Groups
-    whose values are all NULL get NULL quantiles.
-    """
-    from quarry.operators.ranking import with_position
-
-    k, v = F.col(key), F.col(value).cast("double")
-    groups = df.where(k.isNotNull()).select(key).distinct()
-    present = df.where(k.isNotNull() & v.isNotNull()).select(k.alias("_k"), v.alias("_v"))
-    ranked = with_position(present, [F.col("_k").asc(), F.col("_v").asc()], "_pos")
-    spans = ranked.groupBy("_k").agg(F.min("_pos").alias("_start"), F.count(F.lit(1)).alias("_n"))
-    wanted = spans.select(
-        "_k",
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(i).alias("i"),
-                        (F.col("_start") + F.floor(F.lit(p) * (F.col("_n") - 1))).alias("a"),
-                        (F.col("_start") + F.ceil(F.lit(p) * (F.col("_n") - 1))).alias("b"),
-                        (F.lit(p) * (F.col("_n") - 1) - F.floor(F.lit(p) * (F.col("_n") - 1))).alias("frac"),
-                    )
-                    for i, p in enumerate(probs)
-                ]
-            )
-        ).alias("w"),
-    ).select("_k", "w.*")
-    at = ranked.select(F.col("_pos").alias("a"), F.col("_v").alias("va"))
-    bt = ranked.select(F.col("_pos").alias("b"), F.col("_v").alias("vb"))
-    picked = wanted.join(at, "a").join(bt, "b").select(
-        "_k", "i", (F.col("va") + F.col("frac") * (F.col("vb") - F.col("va"))).alias("q")
-    )
-    per_key = picked.groupBy("_k").agg(
-        *[F.max(F.when(F.col("i") == i, F.col("q"))).alias(f"{prefix}{i}") for i in range(len(probs))]
-    )
-    return groups.join(per_key.withColumnRenamed("_k", key), key, "left")
+def quantiles_by(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float]) -> DataFrame:
+    """Exact quantiles of ``value`` per key of plain rows; rows with a NULL key are left out."""
+    present = df.dropna(subset=list(keys)) if keys else df
+    hist = present.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_rows"))
+    return quantiles(running_counts(hist, keys, value), keys, value, probs)

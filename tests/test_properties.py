@@ -6,11 +6,13 @@ import pandas as pd
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from quarry.operators import dependencies as dep
 from quarry.operators import graph
 from quarry.operators import orders as ops
 from quarry.operators import profiling as prof
+from quarry.operators.quantiles import quantiles_by
 
 SCHEMA = "shop_id long, user_id long, order_amount long"
 
@@ -107,53 +109,12 @@ def test_wave_one_is_what_wave_zero_frees(spark, tables, waves):
     assert freed == {i for i, w in waves.items() if w == 1}
 
 
-@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(st.lists(st.integers(min_value=-20, max_value=20), min_size=1, max_size=60), st.integers(min_value=2, max_value=9))
-def test_selected_quantiles_equal_exact_percentiles(spark, values, band_limit):
-    from pyspark.sql import functions as F
-
-    from quarry.operators.quantiles import exact_quantiles
-
-    df = spark.createDataFrame([(v,) for v in values], "x long")
-    probs = [0.0, 0.25, 0.5, 0.75, 0.9, 1.0]
-    want = df.agg(F.percentile("x", probs)).first()[0]
-    got = exact_quantiles(df, ["x"], probs, accuracy=8, band_limit=band_limit)["x"]
-    assert got == pytest.approx(want)
-
-
-def test_selection_over_several_columns_with_narrowing(spark, data_root):
-    from pyspark.sql import functions as F
-
-    from quarry.operators.quantiles import exact_quantiles
-
-    df = spark.read.parquet(os.path.join(data_root, "sf0.01", "shop_orders.parquet"))
-    cols = ["order_id", "user_id", "order_amount", "total_items"]
-    probs = [0.25, 0.5, 0.75]
-    got = exact_quantiles(df, cols, probs, accuracy=50, band_limit=500)
-    for c in cols:
-        assert got[c] == pytest.approx(df.agg(F.percentile(c, probs)).first()[0])
-
-
-def test_describe_by_selection_matches_exact(spark, data_root):
-    df = spark.read.parquet(os.path.join(data_root, "sf0.001", "shop_orders.parquet"))
-    exact = sorted(tuple(r) for r in prof.describe(df).collect())
-    selected = sorted(tuple(r) for r in prof.describe(df, method="select").collect())
-    assert len(exact) == len(selected)
-    for a, b in zip(exact, selected):
-        assert a[0] == b[0] and a[1] == b[1]
-        assert list(a[2:]) == pytest.approx(list(b[2:]), nan_ok=True)
-
-
 @settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(st.tuples(st.one_of(st.none(), st.integers(1, 4)), st.one_of(st.none(), st.integers(-9, 9))), max_size=50))
-def test_grouped_quantiles_equal_percentile(spark, data):
-    from pyspark.sql import functions as F
-
-    from quarry.operators.quantiles import grouped_exact_quantiles
-
+def test_quantiles_by_key_equal_percentile(spark, data):
     df = spark.createDataFrame(data, "g long, x long")
-    probs = [0.0, 0.25, 0.5, 0.75, 1.0]
-    got = {r.g: [r[f"q{i}"] for i in range(len(probs))] for r in grouped_exact_quantiles(df, "g", "x", probs).collect()}
+    probs = [0.0, 0.25, 0.5, 0.75, 0.9, 1.0]
+    got = {r.g: [r[f"q{i}"] for i in range(len(probs))] for r in quantiles_by(df, ["g"], "x", probs).collect()}
     want = {
         r.g: (list(r.q) if r.q is not None else [None] * len(probs))
         for r in df.where("g IS NOT NULL").groupBy("g").agg(F.percentile("x", probs).alias("q")).collect()
@@ -163,6 +124,21 @@ def test_grouped_quantiles_equal_percentile(spark, data):
         assert got[g] == pytest.approx(want[g]) if want[g][0] is not None else got[g] == want[g]
 
 
+def test_quantiles_of_a_hot_key_with_many_distinct_values(spark):
+    n = 1_200_001
+    hot = spark.range(n).select(F.lit(1).alias("g"), (F.col("id") * 7 % n).alias("x"))
+    df = hot.unionByName(spark.createDataFrame([(2, 5), (2, 8)], "g int, x long"))
+    got = {r.g: (r.q0, r.q1) for r in quantiles_by(df, ["g"], "x", (0.25, 0.5)).collect()}
+    assert got == {1: (300_000.0, 600_000.0), 2: (5.75, 6.5)}
+
+
+def test_describe_equals_percentile_per_column(spark, data_root):
+    df = spark.read.parquet(os.path.join(data_root, "sf0.001", "shop_orders.parquet"))
+    for r in prof.describe(df).collect():
+        want = df.agg(F.percentile(r.column_name, [0.25, 0.5, 0.75])).first()[0]
+        assert [r.q25, r.q50, r.q75] == pytest.approx(want)
+
+
 def test_graph_results_ignore_input_partitioning(spark, data_root):
     root = os.path.join(data_root, "sf0.001")
     cat = spark.read.parquet(os.path.join(root, "script_catalog.parquet"))
