@@ -54,18 +54,18 @@ def history_rows(run_results: DataFrame) -> DataFrame:
 
 
 def append_history(run_results: DataFrame, history_path: str) -> DataFrame:
-    """Append one history row per run not appended before; return the rows appended.
+    """Append one row per run to the execution history, unless it is there; return the rows appended.
 
-    The new rows are found by an anti-join on run_id against the table, pinned
-    with a checkpoint (so the append never reads the path it writes), then
-    appended.  Replaying a batch therefore appends nothing.  Two writers
-    appending the same runs at the same moment could both see them as new;
-    one writer at a time is assumed.
+    The history is the table that readiness is judged by.  Its older rows may
+    lack ``run_id``; they stay as they are.  New rows are found by an anti-join
+    on ``run_id`` and pinned by a checkpoint, so that the append never reads
+    what it writes.  Replaying a batch appends nothing.  Two writers that append
+    the same runs at once could both see them as new: one at a time is assumed.
     """
     rows = history_rows(run_results)
-    existing = read_if_exists(run_results.sparkSession, history_path)
-    if existing is not None:
-        rows = rows.join(existing.select("run_id"), "run_id", "left_anti")
+    recorded = read_if_exists(run_results.sparkSession, history_path, schema="run_id long")
+    if recorded is not None:
+        rows = rows.join(recorded.where("run_id IS NOT NULL"), "run_id", "left_anti")
     new_rows = checkpoint(rows)
     new_rows.write.mode("append").parquet(history_path)
     return new_rows

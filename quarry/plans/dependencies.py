@@ -51,15 +51,16 @@ def _tables(spark: SparkSession, root: str, names: TableNames | None = None) ->
     return Tables(spark, root, names)
 
 
-def pending_scripts(spark: SparkSession, root: str) -> DataFrame:
+def pending_scripts(spark: SparkSession, root: str, names: TableNames | None = None) -> DataFrame:
     """Catalog rows not marked exactly SUCCESS."""
-    return dep.pending_scripts(_tables(spark, root).script_catalog)
+    return dep.pending_scripts(_tables(spark, root, names).script_catalog)
 
 
 PENDING_SCRIPTS_SQL = "SELECT * FROM script_catalog WHERE execution_status IS DISTINCT FROM 'SUCCESS'"
 
 
-def table_scan(spark: SparkSession, root: str, name: str = "script_catalog") -> DataFrame:
+def table_scan(
+    spark: SparkSession, root: str, name: str = "script_catalog") -> DataFrame:
     """Every row and column of the table with the configured name."""
     from quarry.sources.tables import read_table
 
@@ -69,25 +70,25 @@ def table_scan(spark: SparkSession, root: str, name: str = "script_catalog") ->
 TABLE_SCAN_SQL = "SELECT * FROM script_catalog"
 
 
-def parse_name_list(spark: SparkSession, root: str) -> DataFrame:
+def parse_name_list(spark: SparkSession, root: str, names: TableNames | None = None) -> DataFrame:
     """Each catalog row's file dependencies as a clean list of names."""
-    return dep.name_lists(_tables(spark, root).script_catalog)
+    return dep.name_lists(_tables(spark, root, names).script_catalog)
 
 
 PARSE_NAME_LIST_SQL = f"SELECT script_id, {name_list_sql('dependencies')} AS file_names FROM script_catalog"
 
 
-def parse_id_list(spark: SparkSession, root: str) -> DataFrame:
+def parse_id_list(spark: SparkSession, root: str, names: TableNames | None = None) -> DataFrame:
     """Each catalog row's upstream script ids as a list of integers."""
-    return dep.id_lists(_tables(spark, root).script_catalog)
+    return dep.id_lists(_tables(spark, root, names).script_catalog)
 
 
 PARSE_ID_LIST_SQL = f"SELECT script_id, {id_list_sql('sql_dependencies')} AS sql_ids FROM script_catalog"
 
 
-def file_deps_met(spark: SparkSession, root: str) -> DataFrame:
+def file_deps_met(spark: SparkSession, root: str, names: TableNames | None = None) -> DataFrame:
     """Whether each pending script's files are all in the landing listing."""
-    t = _tables(spark, root)
+    t = _tables(spark, root, names)
     return dep.file_deps_met(t.script_catalog, t.landing_files)
 
 
@@ -98,9 +99,9 @@ FROM pending p LEFT JOIN miss m USING (script_id) GROUP BY p.script_id
 """
 
 
-def sql_deps_met(spark: SparkSession, root: str) -> DataFrame:
+def sql_deps_met(spark: SparkSession, root: str, names: TableNames | None = None) -> DataFrame:
     """Whether each pending script's upstream scripts have all succeeded."""
-    t = _tables(spark, root)
+    t = _tables(spark, root, names)
     return dep.sql_deps_met(t.script_catalog, t.execution_history)
 
 
@@ -144,9 +145,9 @@ FROM ready r JOIN pending p USING (script_id) LEFT JOIN down d USING (script_id)
 """
 
 
-def downstream_scripts(spark: SparkSession, root: str) -> DataFrame:
+def downstream_scripts(spark: SparkSession, root: str, names: TableNames | None = None) -> DataFrame:
     """Per pending script, the pending scripts that list it directly."""
-    return dep.downstream_scripts(_tables(spark, root).script_catalog)
+    return dep.downstream_scripts(_tables(spark, root, names).script_catalog)
 
 
 DOWNSTREAM_SCRIPTS_SQL = f"""
@@ -156,9 +157,11 @@ FROM pending p LEFT JOIN down d USING (script_id)
 """
 
 
-def ready_scripts(spark: SparkSession, root: str, lists_path: str | None = None) -> DataFrame:
+def ready_scripts(
+    spark: SparkSession, root: str, lists_path: str | None = None, names: TableNames | None = None
+) -> DataFrame:
     """Scripts ready to run now; also publishes the pending and ready id lists as JSON."""
-    t = _tables(spark, root)
+    t = _tables(spark, root, names)
     lists = dep.script_id_lists(t.script_catalog, t.execution_history, t.landing_files)
     write_id_lists(lists, lists_path or work_path(spark, "script-id-lists"))
     return dep.ready_scripts(t.script_catalog, t.execution_history, t.landing_files)
@@ -177,9 +180,11 @@ def write_id_lists(lists: DataFrame, path: str) -> None:
     ).json(path)
 
 
-def script_id_lists(spark: SparkSession, root: str, lists_path: str | None = None) -> DataFrame:
+def script_id_lists(
+    spark: SparkSession, root: str, lists_path: str | None = None, names: TableNames | None = None
+) -> DataFrame:
     """The pending ids and the ready ids as two named lists, also written as JSON."""
-    t = _tables(spark, root)
+    t = _tables(spark, root, names)
     lists = dep.script_id_lists(t.script_catalog, t.execution_history, t.landing_files)
     path = lists_path or work_path(spark, "script-id-lists")
     write_id_lists(lists, path)
@@ -200,9 +205,9 @@ FROM ready WHERE file_deps_met AND sql_deps_met
 """
 
 
-def completion_check(spark: SparkSession, root: str) -> DataFrame:
+def completion_check(spark: SparkSession, root: str, names: TableNames | None = None) -> DataFrame:
     """Whether no pending script is ready, with pending, ready and blocked counts."""
-    t = _tables(spark, root)
+    t = _tables(spark, root, names)
     return dep.completion_check(t.script_catalog, t.execution_history, t.landing_files)
 
 
@@ -215,9 +220,9 @@ FROM ready
 """
 
 
-def blocked_scripts(spark: SparkSession, root: str) -> DataFrame:
+def blocked_scripts(spark: SparkSession, root: str, names: TableNames | None = None) -> DataFrame:
     """Pending scripts not ready, with what blocks them."""
-    t = _tables(spark, root)
+    t = _tables(spark, root, names)
     return dep.blocked_scripts(t.script_catalog, t.execution_history, t.landing_files)
 
 
@@ -232,9 +237,9 @@ FROM mf FULL OUTER JOIN us ON mf.script_id = us.script_id
 """
 
 
-def missing_files(spark: SparkSession, root: str) -> DataFrame:
+def missing_files(spark: SparkSession, root: str, names: TableNames | None = None) -> DataFrame:
     """Files pending scripts need but the landing folder lacks."""
-    t = _tables(spark, root)
+    t = _tables(spark, root, names)
     return dep.missing_files(t.script_catalog, t.landing_files)
 
 
@@ -244,9 +249,9 @@ SELECT file_name, count(DISTINCT script_id)::BIGINT AS n_scripts FROM miss GROUP
 """
 
 
-def unknown_dependencies(spark: SparkSession, root: str) -> DataFrame:
+def unknown_dependencies(spark: SparkSession, root: str, names: TableNames | None = None) -> DataFrame:
     """Listed upstream ids that name no catalog script."""
-    return dep.unknown_dependencies(_tables(spark, root).script_catalog)
+    return dep.unknown_dependencies(_tables(spark, root, names).script_catalog)
 
 
 UNKNOWN_DEPENDENCIES_SQL = f"""
@@ -257,9 +262,9 @@ WHERE dep_id NOT IN (SELECT script_id FROM script_catalog)
 """
 
 
-def catalog_history_disagreement(spark: SparkSession, root: str) -> DataFrame:
+def catalog_history_disagreement(spark: SparkSession, root: str, names: TableNames | None = None) -> DataFrame:
     """Scripts whose catalog status and history disagree about success."""
-    t = _tables(spark, root)
+    t = _tables(spark, root, names)
     return dep.catalog_history_disagreement(t.script_catalog, t.execution_history)
 
 
@@ -273,9 +278,9 @@ WHERE catalog_success <> history_success
 """
 
 
-def landing_file_staleness(spark: SparkSession, root: str) -> DataFrame:
+def landing_file_staleness(spark: SparkSession, root: str, names: TableNames | None = None) -> DataFrame:
     """Files pending scripts need that have not changed since every reader last succeeded."""
-    t = _tables(spark, root)
+    t = _tables(spark, root, names)
     return dep.landing_file_staleness(t.script_catalog, t.execution_history, t.landing_files)
 
 
@@ -295,11 +300,11 @@ WHERE p.n_pending_readers > 0 AND p.readers = p.timed AND f.modified_at < p.olde
 """
 
 
-def newly_ready(spark: SparkSession, root: str) -> DataFrame:
+def newly_ready(spark: SparkSession, root: str, names: TableNames | None = None) -> DataFrame:
     """Scripts freed by the batch of run results (classified per run)."""
     from quarry.operators.runs import classify_runs
 
-    t = _tables(spark, root)
+    t = _tables(spark, root, names)
     completions = classify_runs(t.run_results).select("script_id", "status")
     return dep.newly_ready(t.script_catalog, t.execution_history, t.landing_files, completions)
 
@@ -324,26 +329,28 @@ WHERE p.script_id NOT IN (SELECT script_id FROM miss)
 """
 
 
-def dependency_waves(spark: SparkSession, root: str) -> DataFrame:
+def dependency_waves(spark: SparkSession, root: str, names: TableNames | None = None) -> DataFrame:
     """Each pending script's wave; NULL when it can never become ready."""
-    t = _tables(spark, root)
+    t = _tables(spark, root, names)
     return graph.dependency_waves(t.script_catalog, t.execution_history, t.landing_files)
 
 
-def critical_path(spark: SparkSession, root: str) -> DataFrame:
+def critical_path(spark: SparkSession, root: str, names: TableNames | None = None) -> DataFrame:
     """For each pending script with a wave, the chain of deepest unmet parents down to a ready script."""
-    t = _tables(spark, root)
+    t = _tables(spark, root, names)
     return graph.critical_paths(t.script_catalog, t.execution_history, t.landing_files)
 
 
-def dependency_cycles(spark: SparkSession, root: str) -> DataFrame:
+def dependency_cycles(spark: SparkSession, root: str, names: TableNames | None = None) -> DataFrame:
     """Scripts on dependency cycles, grouped into cycles."""
-    return graph.dependency_cycles(_tables(spark, root).script_catalog)
+    return graph.dependency_cycles(_tables(spark, root, names).script_catalog)
 
 
-def downstream_closure(spark: SparkSession, root: str, roots: tuple[int, ...] = (1,)) -> DataFrame:
+def downstream_closure(
+    spark: SparkSession, root: str, roots: tuple[int, ...] = (1,), names: TableNames | None = None
+) -> DataFrame:
     """Everything that depends on the root scripts, with the shortest chain length."""
-    return graph.downstream_closure(_tables(spark, root).script_catalog, roots)
+    return graph.downstream_closure(_tables(spark, root, names).script_catalog, roots)
 
 
 DOWNSTREAM_CLOSURE_SQL = f"""

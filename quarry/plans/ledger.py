@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators import ledger as ops
-from quarry.sources.tables import Tables
+from quarry.sources.tables import TableNames, Tables
 
 
-def json_list(spark: SparkSession, root: str) -> DataFrame:
+def json_list(spark: SparkSession, root: str, names: TableNames | None = None) -> DataFrame:
     """One row per name recorded in each ledger write, with its position."""
-    return ops.ledger_entries(Tables(spark, root).processed_files)
+    return ops.ledger_entries(Tables(spark, root, names).processed_files)
 
 
 LEDGER_ENTRIES_SQL = """
@@ -23,9 +23,9 @@ FROM d WHERE len(names) > 0
 JSON_LIST_SQL = LEDGER_ENTRIES_SQL
 
 
-def new_files(spark: SparkSession, root: str) -> DataFrame:
+def new_files(spark: SparkSession, root: str, names: TableNames | None = None) -> DataFrame:
     """Landing entries the ledger has never recorded; changes nothing."""
-    t = Tables(spark, root)
+    t = Tables(spark, root, names)
     return ops.new_files(t.landing_files, t.processed_files)
 
 

@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from quarry.functions.stats import DEFAULT_EXCLUDED_SHOPS, DEFAULT_EXCLUDED_USERS
 from quarry.operators import orders as ops
 from quarry.operators import profiling as prof
-from quarry.sources.tables import TableNames, read_table
+from quarry.sources.tables import TableNames, Tables
 
 
 def _orders(spark: SparkSession, root: str, names: TableNames | None = None) -> DataFrame:
-    return read_table(spark, (names or TableNames()).shop_orders, root)
+    return Tables(spark, root, names).shop_orders
 
 
 # Shared SQL fragment: the rows left after dropping user 607 and shop 78, NULL keys kept.
@@ -30,10 +30,14 @@ WHERE NOT coalesce(user_id IN (607), false) AND NOT coalesce(shop_id IN (78), fa
 
 
 def aov_report(
-    spark: SparkSession, root: str, users: Sequence[int] = DEFAULT_EXCLUDED_USERS, shops: Sequence[int] = DEFAULT_EXCLUDED_SHOPS
+    spark: SparkSession,
+    root: str,
+    users: Sequence[int] = DEFAULT_EXCLUDED_USERS,
+    shops: Sequence[int] = DEFAULT_EXCLUDED_SHOPS,
+    names: TableNames | None = None,
 ) -> DataFrame:
     """Order count, shop count, naive AOV, mean and median, raw and cleaned."""
-    return ops.aov_report(_orders(spark, root), users, shops)
+    return ops.aov_report(_orders(spark, root, names), users, shops)
 
 
 AOV_REPORT_SQL = f"""
@@ -53,9 +57,9 @@ GROUP BY s.segment
 """
 
 
-def naive_aov(spark: SparkSession, root: str) -> DataFrame:
+def naive_aov(spark: SparkSession, root: str, names: TableNames | None = None) -> DataFrame:
     """Sum of all amounts over the number of rows."""
-    return ops.naive_aov(_orders(spark, root))
+    return ops.naive_aov(_orders(spark, root, names))
 
 
 NAIVE_AOV_SQL = """
@@ -66,10 +70,14 @@ FROM shop_orders
 
 
 def mean_order_value(
-    spark: SparkSession, root: str, users: Sequence[int] = DEFAULT_EXCLUDED_USERS, shops: Sequence[int] = DEFAULT_EXCLUDED_SHOPS
+    spark: SparkSession,
+    root: str,
+    users: Sequence[int] = DEFAULT_EXCLUDED_USERS,
+    shops: Sequence[int] = DEFAULT_EXCLUDED_SHOPS,
+    names: TableNames | None = None,
 ) -> DataFrame:
     """Mean of the non-NULL amounts, raw and cleaned."""
-    return ops.mean_order_value(_orders(spark, root), users, shops)
+    return ops.mean_order_value(_orders(spark, root, names), users, shops)
 
 
 MEAN_ORDER_VALUE_SQL = f"""
@@ -81,10 +89,14 @@ SELECT 'cleaned', avg(order_amount)::DOUBLE, count(order_amount)::BIGINT FROM ({
 
 
 def median_order_value(
-    spark: SparkSession, root: str, users: Sequence[int] = DEFAULT_EXCLUDED_USERS, shops: Sequence[int] = DEFAULT_EXCLUDED_SHOPS
+    spark: SparkSession,
+    root: str,
+    users: Sequence[int] = DEFAULT_EXCLUDED_USERS,
+    shops: Sequence[int] = DEFAULT_EXCLUDED_SHOPS,
+    names: TableNames | None = None,
 ) -> DataFrame:
     """Exact median of the non-NULL amounts, raw and cleaned."""
-    return ops.median_order_value(_orders(spark, root), users, shops)
+    return ops.median_order_value(_orders(spark, root, names), users, shops)
 
 
 MEDIAN_ORDER_VALUE_SQL = f"""
@@ -94,35 +106,41 @@ SELECT 'cleaned', median(order_amount)::DOUBLE FROM ({CLEANED_ORDERS_SQL}) c
 """
 
 
-def project_columns(spark: SparkSession, root: str) -> DataFrame:
+def project_columns(spark: SparkSession, root: str, names: TableNames | None = None) -> DataFrame:
     """shop_id, user_id, order_amount and order_amount again as amount."""
-    return ops.project_columns(_orders(spark, root))
+    return ops.project_columns(_orders(spark, root, names))
 
 
 PROJECT_COLUMNS_SQL = "SELECT shop_id, user_id, order_amount, order_amount AS amount FROM shop_orders"
 
 
-def filter_equals(spark: SparkSession, root: str, predicate: str = "shop_id == 78") -> DataFrame:
+def filter_equals(
+    spark: SparkSession, root: str, predicate: str = "shop_id == 78", names: TableNames | None = None
+) -> DataFrame:
     """Rows of one shop (or any ``column == value`` predicate)."""
-    return ops.filter_equals(_orders(spark, root), predicate)
+    return ops.filter_equals(_orders(spark, root, names), predicate)
 
 
 FILTER_EQUALS_SQL = "SELECT * FROM shop_orders WHERE shop_id = 78"
 
 
 def exclude_keys(
-    spark: SparkSession, root: str, users: Sequence[int] = DEFAULT_EXCLUDED_USERS, shops: Sequence[int] = DEFAULT_EXCLUDED_SHOPS
+    spark: SparkSession,
+    root: str,
+    users: Sequence[int] = DEFAULT_EXCLUDED_USERS,
+    shops: Sequence[int] = DEFAULT_EXCLUDED_SHOPS,
+    names: TableNames | None = None,
 ) -> DataFrame:
     """Rows left after dropping the excluded users everywhere and all of the excluded shops."""
-    return ops.exclude_keys(_orders(spark, root), users, shops)
+    return ops.exclude_keys(_orders(spark, root, names), users, shops)
 
 
 EXCLUDE_KEYS_SQL = CLEANED_ORDERS_SQL
 
 
-def duplicate_rows(spark: SparkSession, root: str) -> DataFrame:
+def duplicate_rows(spark: SparkSession, root: str, names: TableNames | None = None) -> DataFrame:
     """n - 1 rows for every whole row occurring n times."""
-    return prof.duplicate_rows(_orders(spark, root))
+    return prof.duplicate_rows(_orders(spark, root, names))
 
 
 DUPLICATE_ROWS_SQL = """
@@ -134,9 +152,9 @@ WHERE k > 1
 """
 
 
-def column_profile(spark: SparkSession, root: str) -> DataFrame:
+def column_profile(spark: SparkSession, root: str, names: TableNames | None = None) -> DataFrame:
     """Type and non-NULL count of every column, with the row count."""
-    return prof.column_profile(_orders(spark, root))
+    return prof.column_profile(_orders(spark, root, names))
 
 
 COLUMN_PROFILE_SQL = """
@@ -169,37 +187,45 @@ def _describe_sql(source: str, columns: list[str]) -> str:
     return "\nUNION ALL\n".join(parts)
 
 
-def describe_table(spark: SparkSession, root: str) -> DataFrame:
+def describe_table(spark: SparkSession, root: str, names: TableNames | None = None) -> DataFrame:
     """Summary statistics of every numeric order column, ids included."""
-    return prof.describe(_orders(spark, root))
+    return prof.describe(_orders(spark, root, names))
 
 
 DESCRIBE_TABLE_SQL = _describe_sql("SELECT * FROM shop_orders", _NUMERIC_ORDER_COLUMNS)
 
 
-def describe_column(spark: SparkSession, root: str, column: str = "order_amount") -> DataFrame:
+def describe_column(
+    spark: SparkSession, root: str, column: str = "order_amount", names: TableNames | None = None
+) -> DataFrame:
     """Summary statistics of one column, by default the amount."""
-    return prof.describe(_orders(spark, root), [column])
+    return prof.describe(_orders(spark, root, names), [column])
 
 
 DESCRIBE_COLUMN_SQL = _describe_sql("SELECT * FROM shop_orders", ["order_amount"])
 
 
 def describe_cleaned(
-    spark: SparkSession, root: str, users: Sequence[int] = DEFAULT_EXCLUDED_USERS, shops: Sequence[int] = DEFAULT_EXCLUDED_SHOPS
+    spark: SparkSession,
+    root: str,
+    users: Sequence[int] = DEFAULT_EXCLUDED_USERS,
+    shops: Sequence[int] = DEFAULT_EXCLUDED_SHOPS,
+    names: TableNames | None = None,
 ) -> DataFrame:
     """Summary statistics of every numeric column after the exclusions."""
-    return prof.describe(ops.exclude_keys(_orders(spark, root), users, shops), _NUMERIC_ORDER_COLUMNS)
+    return prof.describe(ops.exclude_keys(_orders(spark, root, names), users, shops), _NUMERIC_ORDER_COLUMNS)
 
 
 DESCRIBE_CLEANED_SQL = _describe_sql(CLEANED_ORDERS_SQL, _NUMERIC_ORDER_COLUMNS)
 
 
-def distinct_count(spark: SparkSession, root: str, column: str = "shop_id") -> DataFrame:
+def distinct_count(
+    spark: SparkSession, root: str, column: str = "shop_id", names: TableNames | None = None
+) -> DataFrame:
     """Exact number of distinct non-NULL values of one column."""
     from pyspark.sql import functions as F
 
-    return _orders(spark, root).agg(F.count_distinct(column).alias("n_distinct")).select(
+    return _orders(spark, root, names).agg(F.count_distinct(column).alias("n_distinct")).select(
         F.lit(column).alias("column_name"), "n_distinct"
     )
 
@@ -207,9 +233,9 @@ def distinct_count(spark: SparkSession, root: str, column: str = "shop_id") -> D
 DISTINCT_COUNT_SQL = "SELECT 'shop_id' AS column_name, count(DISTINCT shop_id)::BIGINT AS n_distinct FROM shop_orders"
 
 
-def aov_by_shop(spark: SparkSession, root: str) -> DataFrame:
+def aov_by_shop(spark: SparkSession, root: str, names: TableNames | None = None) -> DataFrame:
     """Mean amount and row count per shop."""
-    return ops.aov_by_shop(_orders(spark, root))
+    return ops.aov_by_shop(_orders(spark, root, names))
 
 
 AOV_BY_SHOP_SQL = """
@@ -218,9 +244,9 @@ FROM shop_orders WHERE shop_id IS NOT NULL GROUP BY shop_id
 """
 
 
-def daily_aov_by_shop(spark: SparkSession, root: str) -> DataFrame:
+def daily_aov_by_shop(spark: SparkSession, root: str, names: TableNames | None = None) -> DataFrame:
     """Daily order count, total, mean and median amount per shop."""
-    return ops.daily_aov_by_shop(_orders(spark, root))
+    return ops.daily_aov_by_shop(_orders(spark, root, names))
 
 
 DAILY_AOV_BY_SHOP_SQL = """
@@ -232,9 +258,9 @@ GROUP BY shop_id, CAST(created_at AS DATE)
 """
 
 
-def payment_method_mix(spark: SparkSession, root: str) -> DataFrame:
+def payment_method_mix(spark: SparkSession, root: str, names: TableNames | None = None) -> DataFrame:
     """Orders and amount per payment method with case, spaces and accents folded."""
-    return ops.payment_method_mix(_orders(spark, root))
+    return ops.payment_method_mix(_orders(spark, root, names))
 
 
 PAYMENT_METHOD_MIX_SQL = """
@@ -248,9 +274,9 @@ GROUP BY lower(strip_accents(trim(payment_method)))
 """
 
 
-def sort_rows(spark: SparkSession, root: str, descending: bool = True) -> DataFrame:
+def sort_rows(spark: SparkSession, root: str, descending: bool = True, names: TableNames | None = None) -> DataFrame:
     """Shops ranked by mean amount, highest first."""
-    return ops.shops_by_mean(_orders(spark, root), descending)
+    return ops.shops_by_mean(_orders(spark, root, names), descending)
 
 
 SORT_ROWS_SQL = """
@@ -260,9 +286,9 @@ FROM (SELECT shop_id, avg(order_amount)::DOUBLE AS mean_amount FROM shop_orders
 """
 
 
-def spend_by_user(spark: SparkSession, root: str, shop_id: int = 42) -> DataFrame:
+def spend_by_user(spark: SparkSession, root: str, shop_id: int = 42, names: TableNames | None = None) -> DataFrame:
     """Total spend per buyer within one shop."""
-    return ops.spend_by_user(_orders(spark, root), shop_id)
+    return ops.spend_by_user(_orders(spark, root, names), shop_id)
 
 
 SPEND_BY_USER_SQL = """
@@ -271,9 +297,11 @@ FROM shop_orders WHERE shop_id = 42 AND user_id IS NOT NULL GROUP BY user_id
 """
 
 
-def head_rows(spark: SparkSession, root: str, n: int = 5, key: str = "order_id") -> DataFrame:
+def head_rows(
+    spark: SparkSession, root: str, n: int = 5, key: str = "order_id", names: TableNames | None = None
+) -> DataFrame:
     """The first five rows by order id."""
-    return ops.head_rows(_orders(spark, root), n, key)
+    return ops.head_rows(_orders(spark, root, names), n, key)
 
 
 HEAD_ROWS_SQL = """
@@ -285,9 +313,11 @@ ORDER BY position LIMIT 5
 """
 
 
-def top_orders(spark: SparkSession, root: str, shops: Sequence[int] = (78, 42), k: int = 20) -> DataFrame:
+def top_orders(
+    spark: SparkSession, root: str, shops: Sequence[int] = (78, 42), k: int = 20, names: TableNames | None = None
+) -> DataFrame:
     """The ``k`` largest orders of each given shop (by default the 20 largest of shops 78 and 42)."""
-    return ops.top_orders(_orders(spark, root), shops, k)
+    return ops.top_orders(_orders(spark, root, names), shops, k)
 
 
 TOP_ORDERS_SQL = """
@@ -300,9 +330,9 @@ WHERE rank <= 20
 """
 
 
-def outlier_shops(spark: SparkSession, root: str) -> DataFrame:
+def outlier_shops(spark: SparkSession, root: str, names: TableNames | None = None) -> DataFrame:
     """Shops whose mean amount is an outlier among all shop means."""
-    return ops.outlier_shops(_orders(spark, root))
+    return ops.outlier_shops(_orders(spark, root, names))
 
 
 OUTLIER_SHOPS_SQL = """
@@ -315,9 +345,9 @@ WHERE mean_amount < q1 - 1.5 * (q3 - q1) OR mean_amount > q3 + 1.5 * (q3 - q1)
 """
 
 
-def heavy_buyers(spark: SparkSession, root: str) -> DataFrame:
+def heavy_buyers(spark: SparkSession, root: str, names: TableNames | None = None) -> DataFrame:
     """Buyers whose spend in a shop is above the shop's upper fence."""
-    return ops.heavy_buyers(_orders(spark, root))
+    return ops.heavy_buyers(_orders(spark, root, names))
 
 
 HEAVY_BUYERS_SQL = """
@@ -331,10 +361,14 @@ FROM t JOIN f USING (shop_id) WHERE t.total_spend > f.upper_fence
 
 
 def box_stats(
-    spark: SparkSession, root: str, users: Sequence[int] = DEFAULT_EXCLUDED_USERS, shops: Sequence[int] = DEFAULT_EXCLUDED_SHOPS
+    spark: SparkSession,
+    root: str,
+    users: Sequence[int] = DEFAULT_EXCLUDED_USERS,
+    shops: Sequence[int] = DEFAULT_EXCLUDED_SHOPS,
+    names: TableNames | None = None,
 ) -> DataFrame:
     """Box-plot numbers of the amounts, raw and cleaned."""
-    return prof.box_stats_segments(_orders(spark, root), "order_amount", users, shops)
+    return prof.box_stats_segments(_orders(spark, root, names), "order_amount", users, shops)
 
 
 def _box_stats_sql(source: str, key: str) -> str:
@@ -359,19 +393,23 @@ BOX_STATS_SQL = _box_stats_sql(
 )
 
 
-def box_stats_by_shop(spark: SparkSession, root: str) -> DataFrame:
+def box_stats_by_shop(spark: SparkSession, root: str, names: TableNames | None = None) -> DataFrame:
     """Box-plot numbers of the amounts for each shop."""
-    return prof.box_stats_by(_orders(spark, root), "shop_id", "order_amount")
+    return prof.box_stats_by(_orders(spark, root, names), "shop_id", "order_amount")
 
 
 BOX_STATS_BY_SHOP_SQL = _box_stats_sql("SELECT * FROM shop_orders WHERE shop_id IS NOT NULL", "shop_id")
 
 
 def box_outliers(
-    spark: SparkSession, root: str, users: Sequence[int] = DEFAULT_EXCLUDED_USERS, shops: Sequence[int] = DEFAULT_EXCLUDED_SHOPS
+    spark: SparkSession,
+    root: str,
+    users: Sequence[int] = DEFAULT_EXCLUDED_USERS,
+    shops: Sequence[int] = DEFAULT_EXCLUDED_SHOPS,
+    names: TableNames | None = None,
 ) -> DataFrame:
     """Rows beyond the box-plot fences, raw and cleaned."""
-    return prof.box_outliers_segments(_orders(spark, root), "order_amount", users, shops)
+    return prof.box_outliers_segments(_orders(spark, root, names), "order_amount", users, shops)
 
 
 BOX_OUTLIERS_SQL = f"""
@@ -385,9 +423,9 @@ WHERE order_amount < q1 - 1.5 * (q3 - q1) OR order_amount > q3 + 1.5 * (q3 - q1)
 """
 
 
-def box_outliers_by_shop(spark: SparkSession, root: str) -> DataFrame:
+def box_outliers_by_shop(spark: SparkSession, root: str, names: TableNames | None = None) -> DataFrame:
     """Rows beyond their own shop's box-plot fences."""
-    return prof.box_outliers_by(_orders(spark, root), "shop_id", "order_amount")
+    return prof.box_outliers_by(_orders(spark, root, names), "shop_id", "order_amount")
 
 
 BOX_OUTLIERS_BY_SHOP_SQL = """
@@ -400,17 +438,21 @@ WHERE order_amount < q1 - 1.5 * (q3 - q1) OR order_amount > q3 + 1.5 * (q3 - q1)
 
 
 def approx_median_order_value(
-    spark: SparkSession, root: str, users: Sequence[int] = DEFAULT_EXCLUDED_USERS, shops: Sequence[int] = DEFAULT_EXCLUDED_SHOPS
+    spark: SparkSession,
+    root: str,
+    users: Sequence[int] = DEFAULT_EXCLUDED_USERS,
+    shops: Sequence[int] = DEFAULT_EXCLUDED_SHOPS,
+    names: TableNames | None = None,
 ) -> DataFrame:
     """Approximate median amount, raw and cleaned, for very large tables."""
-    return ops.approx_median_order_value(_orders(spark, root), users, shops)
+    return ops.approx_median_order_value(_orders(spark, root, names), users, shops)
 
 
-def approx_quartiles_by_shop(spark: SparkSession, root: str) -> DataFrame:
+def approx_quartiles_by_shop(spark: SparkSession, root: str, names: TableNames | None = None) -> DataFrame:
     """Approximate quartiles of the amounts per shop."""
-    return ops.approx_quartiles_by_shop(_orders(spark, root))
+    return ops.approx_quartiles_by_shop(_orders(spark, root, names))
 
 
-def approx_distinct_users(spark: SparkSession, root: str) -> DataFrame:
+def approx_distinct_users(spark: SparkSession, root: str, names: TableNames | None = None) -> DataFrame:
     """Approximate distinct buyers per shop and overall."""
-    return ops.approx_distinct_users(_orders(spark, root))
+    return ops.approx_distinct_users(_orders(spark, root, names))

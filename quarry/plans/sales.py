@@ -9,9 +9,11 @@ from quarry.session import work_path
 from quarry.sources.tables import TableNames, Tables
 
 
-def orders_by_shipper(spark: SparkSession, root: str, name: str = "Speedy Express") -> DataFrame:
+def orders_by_shipper(
+    spark: SparkSession, root: str, name: str = "Speedy Express", names: TableNames | None = None
+) -> DataFrame:
     """Orders shipped by the shipper named exactly ``name``."""
-    t = Tables(spark, root)
+    t = Tables(spark, root, names)
     return ops.orders_by_shipper(t.trade_orders, t.shippers, name)
 
 
@@ -22,9 +24,9 @@ WHERE s.shipper_name = 'Speedy Express'
 """
 
 
-def shipper_order_counts(spark: SparkSession, root: str) -> DataFrame:
+def shipper_order_counts(spark: SparkSession, root: str, names: TableNames | None = None) -> DataFrame:
     """Orders per shipper name."""
-    t = Tables(spark, root)
+    t = Tables(spark, root, names)
     return ops.shipper_order_counts(t.trade_orders, t.shippers)
 
 
@@ -35,9 +37,9 @@ GROUP BY s.shipper_name
 """
 
 
-def orders_by_employee(spark: SparkSession, root: str) -> DataFrame:
+def orders_by_employee(spark: SparkSession, root: str, names: TableNames | None = None) -> DataFrame:
     """Orders per employee last name, most first."""
-    t = Tables(spark, root)
+    t = Tables(spark, root, names)
     return ops.orders_by_employee(t.trade_orders, t.employees)
 
 
@@ -50,9 +52,11 @@ FROM (SELECT e.last_name, count(*)::BIGINT AS num_orders
 """
 
 
-def products_by_country(spark: SparkSession, root: str, country: str = "Germany") -> DataFrame:
+def products_by_country(
+    spark: SparkSession, root: str, country: str = "Germany", names: TableNames | None = None
+) -> DataFrame:
     """Total quantity per product name for one country's customers, most first."""
-    t = Tables(spark, root)
+    t = Tables(spark, root, names)
     return ops.products_by_country(t.trade_orders, t.order_details, t.customers, t.products, country)
 
 
@@ -73,9 +77,9 @@ FROM ({_GERMAN_PRODUCTS_SQL}) g
 """
 
 
-def top_group(spark: SparkSession, root: str, country: str = "Germany") -> DataFrame:
+def top_group(spark: SparkSession, root: str, country: str = "Germany", names: TableNames | None = None) -> DataFrame:
     """The employee name with most orders and the product most ordered in a country."""
-    t = Tables(spark, root)
+    t = Tables(spark, root, names)
     return ops.top_group(t.trade_orders, t.employees, t.order_details, t.customers, t.products, country)
 
 
@@ -128,9 +132,9 @@ UNION ALL SELECT 'top_product_germany', * FROM ({_TOP_PRODUCT_SQL}) b
 """
 
 
-def top_product_per_country(spark: SparkSession, root: str) -> DataFrame:
+def top_product_per_country(spark: SparkSession, root: str, names: TableNames | None = None) -> DataFrame:
     """The most-ordered product name of every customer country."""
-    t = Tables(spark, root)
+    t = Tables(spark, root, names)
     return ops.top_product_per_country(t.trade_orders, t.order_details, t.customers, t.products)
 
 

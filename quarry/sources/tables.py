@@ -1,9 +1,10 @@
 """Reading the project's tables by name.
 
-A table name resolves first against the session catalog (a table or view
-registered under that name) and otherwise against ``<root>/<name>.parquet``.
-Table names are configuration: :class:`TableNames` holds the defaults, and a
-job takes one so that a deployment can point it at its own tables.
+A table name is a path if it holds a slash.  Otherwise it resolves against
+``<root>/<name>.parquet`` if a folder is given and has it, else against the
+session catalog.  Table names are configuration: :class:`TableNames` holds the
+defaults, and a job takes one so that a deployment can point it at its own
+tables, or the next run at the tables that the last one wrote.
 """
 
 from __future__ import annotations
@@ -86,27 +87,45 @@ class TableNames:
     processed_files: str = "processed_files"
 
 
-def read_table(spark: SparkSession, name: str, root: str | None = None) -> DataFrame:
-    """Return the table called ``name``.
+#: Schemas that jobs read their tables with, by key of :class:`TableNames`.
+SCHEMAS = {
+    "shop_orders": SHOP_ORDERS_SCHEMA,
+    "execution_history": EXECUTION_HISTORY_SCHEMA,
+    "run_results": RUN_RESULTS_SCHEMA,
+    "script_catalog": SCRIPT_CATALOG_SCHEMA,
+    "processed_files": PROCESSED_FILES_SCHEMA,
+}
 
-    Looks in the session catalog first, then for ``<root>/<name>.parquet``.
-    A name that resolves to nothing raises instead of returning an empty frame.
-    """
-    if spark.catalog.tableExists(name):
-        return spark.table(name)
-    if root is None:
-        raise ValueError(f"no table named {name!r} in the catalog and no folder given")
-    path = f"{root.rstrip('/')}/{name}.parquet"
-    try:
-        return spark.read.parquet(path)
-    except Exception as exc:
-        raise ValueError(f"no table named {name!r}: {path} cannot be read") from exc
+
+def table_path(name: str, root: str | None = None) -> str:
+    """Where the table ``name`` lies: the name itself if it is a path, else a file of the folder ``root``."""
+    return name if "/" in name or root is None else f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_if_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame | None:
+def read_table(
+    spark: SparkSession, name: str, root: str | None = None, schema: T.StructType | None = None
+) -> DataFrame:
+    """Return the table called ``name``, with ``schema`` if it is read from files.
+
+    A name that resolves to nothing raises instead of returning an empty frame.
+    """
+    found = None
+    if root is not None or "/" in name:
+        found = read_if_exists(spark, table_path(name, root), schema=schema)
+    if found is None and "/" not in name and spark.catalog.tableExists(name):
+        found = spark.table(name)
+    if found is None:
+        raise ValueError(f"no table named {name!r} in the folder {root!r} or the catalog")
+    return found
+
+
+def read_if_exists(
+    spark: SparkSession, path: str, fmt: str = "parquet", schema: T.StructType | str | None = None
+) -> DataFrame | None:
     """The table stored at ``path``, or None when nothing has been written there yet."""
+    reader = spark.read.format(fmt)
     try:
-        return spark.read.format(fmt).load(path)
+        return (reader if schema is None else reader.schema(schema)).load(path)
     except AnalysisException as exc:
         if exc.getCondition() == "PATH_NOT_FOUND":
             return None
@@ -122,7 +141,7 @@ class Tables:
         self.names = names or TableNames()
 
     def get(self, key: str) -> DataFrame:
-        return read_table(self.spark, getattr(self.names, key), self.root)
+        return read_table(self.spark, getattr(self.names, key), self.root, SCHEMAS.get(key))
 
     def __getattr__(self, key: str) -> DataFrame:
         if key.startswith("_") or key in ("spark", "root", "names"):

@@ -59,6 +59,51 @@ def test_history_append_replay_adds_nothing(spark, results):
     assert (row.status, row.error_message) == ("FAILED", "boom")
 
 
+def test_history_of_older_rows_is_the_one_that_grows(spark, results):
+    path = work_path(spark, "test-history")
+    old = [(11, "SUCCESS", None, 3, ""), (11, "SUCCESS", None, 3, "")]
+    columns = "script_id long, status string, execution_time timestamp_ntz, execution_duration long, error_message string"
+    spark.createDataFrame(old, columns).write.parquet(path)
+    assert ops.append_history(results, path).count() == 7
+    assert ops.append_history(results, path).count() == 0
+    history = spark.read.schema("run_id long, " + columns).parquet(path)
+    assert [tuple(r)[1:] for r in history.where("run_id IS NULL").collect()] == old
+    assert sorted(r.script_id for r in ops.completed_scripts(history).collect()) == [10, 11]
+
+
+def test_next_cycle_sees_what_the_last_one_recorded(spark, results, tmp_path):
+    from quarry.plans.cycle import scheduling_cycle
+    from quarry.sources.tables import EXECUTION_HISTORY_SCHEMA, SCRIPT_CATALOG_SCHEMA, TableNames
+
+    root = str(tmp_path)
+    catalog = [
+        (10, "a", "p", None, None, "PENDING", None, None),
+        (20, "b", "p", "x.csv", "10", None, None, None),  # waits for 10, which a run of the batch completes
+        (21, "c", "p", None, "13", "PENDING", None, None),  # waits for 13, whose run failed
+        (22, "d", "p", "y.csv", None, "PENDING", None, None),  # lacks a file
+        (13, "e", "p", None, None, "PENDING", None, None),
+    ]
+    spark.createDataFrame(catalog, SCRIPT_CATALOG_SCHEMA).write.parquet(f"{root}/script_catalog.parquet")
+    spark.createDataFrame([], EXECUTION_HISTORY_SCHEMA).write.parquet(f"{root}/execution_history.parquet")
+    spark.createDataFrame([("x.csv",)], "file_name string").write.parquet(f"{root}/landing_files.parquet")
+    results.write.parquet(f"{root}/run_results.parquet")
+    snapshot = f"{root}/next"
+    first = {tuple(r) for r in scheduling_cycle(spark, root, snapshot_path=snapshot).collect()}
+    assert first == {(20, "b", "p", None), (13, "e", "p", "FAILED")}
+    again = scheduling_cycle(spark, root, TableNames(script_catalog=snapshot))
+    assert {tuple(r) for r in again.collect()} == first
+
+
+def test_run_stream_appends_each_run_once(spark, results, tmp_path):
+    from quarry.streaming import jobs
+
+    folder, ckpt, history = (str(tmp_path / x) for x in ("in", "ckpt", "history"))
+    for batch in (results.where("run_id < 4"), results):
+        batch.write.mode("append").parquet(folder)
+        jobs.run_until_caught_up(jobs.record_run_results(spark, folder, ckpt, history))
+    assert sorted(r.run_id for r in spark.read.parquet(history).collect()) == [1, 2, 3, 4, 5, 6, 7]
+
+
 def test_status_update_uses_latest_run(spark, results):
     catalog = spark.createDataFrame(
         [(10, "a", "p", None, None, "PENDING", None, None), (99, "b", "p", None, None, "FAILED", None, 4)],

@@ -14,7 +14,15 @@ def test_unknown_table_name_is_an_error(spark, data_root):
         read_table(spark, "no_such_table", root)
 
 
-def test_catalog_view_wins_over_folder(spark, data_root):
+def test_given_folder_wins_over_a_view_of_the_same_name(spark, data_root):
+    root = os.path.join(data_root, "sf0.001")
+    spark.createDataFrame([(1,)], "x long").createOrReplaceTempView("shippers")
+    assert "shipper_name" in Tables(spark, root).shippers.columns
+    assert Tables(spark).shippers.columns == ["x"]
+    spark.catalog.dropTempView("shippers")
+
+
+def test_view_is_used_where_the_folder_lacks_the_table(spark, data_root):
     root = os.path.join(data_root, "sf0.001")
     spark.createDataFrame([(1,)], "x long").createOrReplaceTempView("renamed_catalog")
     t = Tables(spark, root, TableNames(script_catalog="renamed_catalog"))
