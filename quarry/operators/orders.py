@@ -353,3 +353,64 @@ def approx_distinct_users(orders: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
         F.coalesce(F.hll_sketch_estimate("_sketch"), F.lit(0)).alias("approx_users"),
     )
     return per_shop.unionByName(total)
+
+
+def aov_influence(orders: DataFrame) -> DataFrame:
+    """Per shop and per buyer: order count, total, items per order, amount per item, and the AOV without them.
+
+    ``aov_without`` is the naive average over all other rows, so a value far
+    below the overall average marks who inflates it; items per order and
+    amount per item tell bulk from price.
+    """
+    amount, items = F.col(AMOUNT), F.col("total_items")
+    both = amount.isNotNull() & items.isNotNull()
+
+    def totals(key: str, kind: str) -> DataFrame:
+        return orders.groupBy(F.col(key).alias("id")).agg(
+            F.lit(kind).alias("kind"),
+            F.count(F.lit(1)).alias("n_orders"),
+            F.coalesce(F.sum(amount), F.lit(0)).alias("total_amount"),
+            F.avg(items).alias("items_per_order"),
+            F.try_divide(F.sum(F.when(both, amount)), F.sum(F.when(both, items))).alias("amount_per_item"),
+        )
+
+    shops = checkpoint(totals("shop_id", "shop"))
+    overall = shops.agg(F.struct(F.sum("n_orders").alias("n"), F.sum("total_amount").alias("amount"))).scalar()
+    rows = shops.unionByName(totals("user_id", "user")).where("id IS NOT NULL").withColumn("_all", overall)
+    others = F.try_divide((F.col("_all.amount") - F.col("total_amount")).cast("double"), F.col("_all.n") - F.col("n_orders"))
+    return rows.select(
+        "kind", "id", "n_orders", "total_amount", "items_per_order", "amount_per_item", others.alias("aov_without")
+    )
+
+
+def rolling_aov(
+    orders: DataFrame, days: int = 30, users=DEFAULT_EXCLUDED_USERS, shops=DEFAULT_EXCLUDED_SHOPS
+) -> DataFrame:
+    """Per day with orders, over that day and the ``days - 1`` before it: count, naive AOV, cleaned mean, exact median.
+
+    Orders are first counted per (day, kept, amount); only those counts are
+    repeated for the windows they fall into.
+    """
+    day = F.to_date("created_at").alias("_day")
+    keep = kept_after_exclusions(users, shops).alias("_kept")
+    hist = checkpoint(value_histogram(orders.where("created_at IS NOT NULL"), [day, keep], AMOUNT))
+    windows = F.explode(F.sequence("_day", F.date_add("_day", days - 1), F.expr("INTERVAL 1 DAY")))
+    present = hist.select(F.col("_day").alias("order_day")).distinct()
+    rows, amount = F.col("_rows"), F.col(AMOUNT)
+    kept = F.when(F.col("_kept"), rows).otherwise(0)
+    spread = hist.select(windows.alias("order_day"), AMOUNT, rows, kept.alias("_clean")).join(present, "order_day", "left_semi")
+    values = spread.groupBy("order_day", AMOUNT).agg(F.sum("_rows").alias("_rows"), F.sum("_clean").alias("_clean"))
+    counted = running_counts(values, ["order_day"], AMOUNT)
+    sums = counted.groupBy("order_day").agg(
+        F.sum("_rows").alias("n_orders"),
+        F.sum(amount * rows).alias("_sum"),
+        F.sum(amount * F.col("_clean")).cast("double").alias("_clean_sum"),
+        F.sum(F.when(amount.isNotNull(), F.col("_clean"))).alias("_clean_n"),
+    )
+    return sums.join(quantiles(counted, ["order_day"], AMOUNT, (0.5,)), "order_day").select(
+        "order_day",
+        "n_orders",
+        naive_average(F.col("_sum"), F.col("n_orders")).alias("naive_aov"),
+        F.try_divide("_clean_sum", "_clean_n").alias("cleaned_aov"),
+        F.col("q0").alias("median_aov"),
+    )

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators.ranking import with_position
+from quarry.session import checkpoint
 
 
 def orders_per(orders: DataFrame, key: str) -> DataFrame:
@@ -161,3 +162,51 @@ def top_product_per_country(
         F.col("_best.n").alias("product_name"),
         (-F.col("_best.k")).cast("long").alias("total_quantity"),
     )
+
+
+def products_bought_together(order_details: DataFrame, products: DataFrame) -> DataFrame:
+    """Pairs of product names that orders hold together, with how much more often than chance.
+
+    Orders with the same set of names are counted first, so a common basket is
+    paired once, not once per order.
+    """
+    named = order_details.join(products.select("product_id", "product_name"), "product_id")
+    baskets = named.groupBy("order_id").agg(F.sort_array(F.collect_set("product_name")).alias("names"))
+    counts = checkpoint(baskets.groupBy("names").agg(F.count(F.lit(1)).alias("n")))
+    single = counts.select(F.explode("names").alias("name"), "n").groupBy("name").agg(F.sum("n").alias("total"))
+    firsts = counts.select("names", "n", F.posexplode("names").alias("at", "product_a"))
+    later = F.slice("names", F.col("at") + 2, F.size("names"))
+    pairs = firsts.select("product_a", F.explode(later).alias("product_b"), "n")
+    together = pairs.groupBy("product_a", "product_b").agg(F.sum("n").alias("n_orders"))
+    a, b = (single.select(F.col("name").alias(f"product_{x}"), F.col("total").alias(f"_{x}")) for x in "ab")
+    lift = F.col("n_orders").cast("double") * counts.agg(F.sum("n")).scalar() / (F.col("_a").cast("double") * F.col("_b"))
+    return together.join(a, "product_a").join(b, "product_b").select("product_a", "product_b", "n_orders", lift.alias("lift"))
+
+
+def sales_lines(
+    order_details: DataFrame, orders: DataFrame, customers: DataFrame, employees: DataFrame, shippers: DataFrame,
+    products: DataFrame,
+) -> DataFrame:
+    """Every order line with its order, customer, employee, shipper and product, as far as they exist.
+
+    ``unmatched`` names the partners a line lacks; no line is dropped or repeated.
+    """
+
+    def partner(table: DataFrame, key: str, *columns: str) -> DataFrame:
+        return table.select(key, *columns, F.lit(True).alias("_" + key))
+
+    headed = (
+        orders.select("order_id", "order_date", "customer_id", "employee_id", "shipper_id", F.lit(True).alias("_order_id"))
+        .join(partner(customers, "customer_id", "country"), "customer_id", "left")
+        .join(partner(employees, "employee_id", "last_name"), "employee_id", "left")
+        .join(partner(shippers, "shipper_id", "shipper_name"), "shipper_id", "left")
+    )
+    lines = order_details.join(headed, "order_id", "left").join(
+        partner(products, "product_id", "product_name", "unit_price"), "product_id", "left"
+    )
+    kinds = ("customer", "employee", "order", "product", "shipper")
+    missing = F.array_compact(F.array(*(F.when(F.col(f"_{kind}_id").isNull(), F.lit(kind)) for kind in kinds)))
+    return lines.select(
+        "order_detail_id", "order_id", "order_date", "country", "last_name", "shipper_name", "product_name", "quantity",
+        (F.col("quantity") * F.col("unit_price")).alias("line_amount"), missing.alias("unmatched"),
+    )

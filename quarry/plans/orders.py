@@ -456,3 +456,43 @@ def approx_quartiles_by_shop(spark: SparkSession, root: str, names: TableNames |
 def approx_distinct_users(spark: SparkSession, root: str, names: TableNames | None = None) -> DataFrame:
     """Approximate distinct buyers per shop and overall."""
     return ops.approx_distinct_users(_orders(spark, root, names))
+
+
+def aov_influence(spark: SparkSession, root: str, names: TableNames | None = None) -> DataFrame:
+    """For every shop and buyer, the AOV without them, and whether price or volume sets them apart."""
+    return ops.aov_influence(_orders(spark, root, names))
+
+
+AOV_INFLUENCE_SQL = """
+WITH k AS (SELECT 'shop' AS kind, shop_id AS id, * FROM shop_orders
+           UNION ALL SELECT 'user', user_id, * FROM shop_orders),
+a AS (SELECT count(*) AS n, coalesce(sum(order_amount), 0) AS amount FROM shop_orders),
+g AS (SELECT kind, id, count(*)::BIGINT AS n_orders, coalesce(sum(order_amount), 0)::BIGINT AS total_amount,
+             avg(total_items)::DOUBLE AS items_per_order,
+             sum(order_amount) FILTER (total_items IS NOT NULL)::DOUBLE
+               / nullif(sum(total_items) FILTER (order_amount IS NOT NULL), 0) AS amount_per_item
+      FROM k WHERE id IS NOT NULL GROUP BY kind, id)
+SELECT g.*, (a.amount - total_amount)::DOUBLE / nullif(a.n - n_orders, 0) AS aov_without FROM g, a
+"""
+
+
+def rolling_aov(
+    spark: SparkSession,
+    root: str,
+    days: int = 30,
+    users: Sequence[int] = DEFAULT_EXCLUDED_USERS,
+    shops: Sequence[int] = DEFAULT_EXCLUDED_SHOPS,
+    names: TableNames | None = None,
+) -> DataFrame:
+    """The average order value over the trailing days: naive, cleaned and as a median."""
+    return ops.rolling_aov(_orders(spark, root, names), days, users, shops)
+
+
+ROLLING_AOV_SQL = """
+WITH o AS (SELECT *, created_at::DATE AS d,
+                  NOT coalesce(user_id = 607, false) AND NOT coalesce(shop_id = 78, false) AS kept
+           FROM shop_orders WHERE created_at IS NOT NULL)
+SELECT t.d AS order_day, count(*)::BIGINT AS n_orders, coalesce(sum(order_amount), 0)::DOUBLE / count(*) AS naive_aov,
+       avg(order_amount) FILTER (kept)::DOUBLE AS cleaned_aov, median(order_amount)::DOUBLE AS median_aov
+FROM (SELECT DISTINCT d FROM o) t JOIN o ON o.d BETWEEN t.d - 29 AND t.d GROUP BY t.d
+"""

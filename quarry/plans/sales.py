@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators import sales as ops
-from quarry.session import work_path
+from quarry.session import materialize, work_path
 from quarry.sources.tables import TableNames, Tables
 
 
@@ -152,3 +152,39 @@ SELECT country, product_name, total_quantity FROM (
   FROM g WHERE total_quantity IS NOT NULL) r
 WHERE k = 1
 """
+
+
+def products_bought_together(spark: SparkSession, root: str, names: TableNames | None = None) -> DataFrame:
+    """Products that customers order together, and how much more often than chance."""
+    t = Tables(spark, root, names)
+    return ops.products_bought_together(t.order_details, t.products)
+
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH h AS (SELECT DISTINCT order_id, product_name FROM order_details JOIN products USING (product_id)),
+s AS (SELECT product_name, count(*) AS n FROM h GROUP BY product_name),
+p AS (SELECT a.product_name AS product_a, b.product_name AS product_b, count(*)::BIGINT AS n_orders
+      FROM h a JOIN h b ON a.order_id = b.order_id AND a.product_name < b.product_name GROUP BY ALL)
+SELECT p.*, n_orders::DOUBLE * (SELECT count(DISTINCT order_id) FROM h) / (a.n * b.n) AS lift
+FROM p JOIN s a ON a.product_name = product_a JOIN s b ON b.product_name = product_b
+"""
+
+
+def sales_lines(
+    spark: SparkSession, root: str, output_path: str | None = None, names: TableNames | None = None
+) -> DataFrame:
+    """Write the joined sales table, one row per order line, to ``output_path`` (a new folder by default)."""
+    t = Tables(spark, root, names)
+    lines = ops.sales_lines(t.order_details, t.trade_orders, t.customers, t.employees, t.shippers, t.products)
+    return materialize(lines, output_path or work_path(spark, "sales-lines"))
+
+
+SALES_LINES_SQL = """
+SELECT d.order_detail_id, d.order_id, o.order_date, c.country, e.last_name, s.shipper_name, p.product_name, d.quantity,
+       (d.quantity * p.unit_price)::DOUBLE AS line_amount,
+       list_filter([CASE WHEN c.customer_id IS NULL THEN 'customer' END, CASE WHEN e.employee_id IS NULL THEN 'employee' END,
+                    CASE WHEN o.order_id IS NULL THEN 'order' END, CASE WHEN p.product_id IS NULL THEN 'product' END,
+                    CASE WHEN s.shipper_id IS NULL THEN 'shipper' END], lambda x: x IS NOT NULL) AS unmatched
+FROM order_details d LEFT JOIN trade_orders o USING (order_id) LEFT JOIN customers c USING (customer_id)
+LEFT JOIN employees e USING (employee_id) LEFT JOIN shippers s USING (shipper_id) LEFT JOIN products p USING (product_id)
+"""
