@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.tables import Scratch, own_id, read, row_id, texts
+from quarry.llm.tables import Scratch, numbered, own_id, read, records, texts
 from quarry.llm.wordlists import words
 
 WINDOW = 10
@@ -46,42 +46,31 @@ def rarest_terms(windows: DataFrame, frequencies: DataFrame) -> DataFrame:
 
 
 def build_index(documents: DataFrame, terms: DataFrame, reach: int = WINDOW) -> DataFrame:
-    """Postings of the given ``term`` rows: ``term``, ``id``, ``at`` and the words ``around``.
+    """Postings of the given ``term`` rows: ``term``, ``row``, ``at`` and the words ``around``.
 
-    ``documents`` has ``id`` and ``words``.  ``around`` holds the word itself and
+    ``documents`` has ``row`` and ``words``.  ``around`` holds the word itself and
     up to ``reach - 1`` words on both sides; ``before`` says how many come first.
     """
-    entries = documents.select("id", "words", F.posexplode("words").alias("at", "term")).join(terms, "term")
+    entries = documents.select("row", "words", F.posexplode("words").alias("at", "term")).join(terms, "term")
     before = F.least("at", F.lit(reach - 1))
     around = F.slice("words", F.col("at") - before + 1, before + reach)
-    return entries.select("term", "id", "at", before.alias("before"), around.alias("around"))
+    return entries.select("term", "row", "at", before.alias("before"), around.alias("around"))
 
 
 def find_windows(index: DataFrame, windows: DataFrame) -> DataFrame:
-    """Occurrences of ``windows`` (see :func:`rarest_terms`): ``id``, ``start``, ``size``, ``items``, ``exact``."""
+    """Occurrences of ``windows`` (see :func:`rarest_terms`): ``row``, ``start``, ``size``, ``items``, ``exact``."""
     first = F.col("before") - F.col("offset")
     size = F.size("window")
     exact = (first >= 0) & (F.slice("around", F.greatest(first, F.lit(0)) + 1, size) == F.col("window"))
     near = F.size(F.array_intersect("around", "window")) >= NEAR * F.size(F.array_distinct("window"))
     met = index.join(windows, "term").withColumn("exact", exact)
     return met.filter(F.col("exact") | near).select(
-        "id", (F.col("at") - F.col("offset")).alias("start"), size.alias("size"), "items", "exact"
+        "row", (F.col("at") - F.col("offset")).alias("start"), size.alias("size"), "items", "exact"
     )
 
 
-def contamination(documents: DataFrame, benchmark: DataFrame, length: int = WINDOW) -> DataFrame:
-    """How much of every document also stands in a benchmark item.
-
-    A word is hit if it lies in a run of ``length`` words that an item has too;
-    a shorter item counts as a whole.  Returns ``doc_id``, ``n_words``,
-    ``n_hit``, ``n_items`` (items with such runs), ``items`` (their ids as
-    sorted strings), ``contaminated`` (any word hit) and ``n_near`` (items of
-    which only most words of a run stand together).  NULL and empty texts have
-    no words and match nothing.  An item without an id hits words but isn't
-    listed.  Rows that share an id and a text are treated alike.
-    """
-    scratch = Scratch(documents.sparkSession, "contamination")
-    source = texts(documents).select("id", words("text").alias("words"))
+def _matched(source: DataFrame, benchmark: DataFrame, length: int, scratch: Scratch) -> DataFrame:
+    """Per ``row`` of ``source`` (with ``words``) that meets an item: ``n_hit``, ``items`` and ``near`` items."""
     windows = scratch.write(item_windows(benchmark, length))
     terms = scratch.write(windows.select(F.explode("window").alias("term")).distinct())
     frequencies = source.select(F.explode("words").alias("term")).join(terms, "term").groupBy("term")
@@ -90,15 +79,32 @@ def contamination(documents: DataFrame, benchmark: DataFrame, length: int = WIND
     index = scratch.write(build_index(source, rarest, length))
     matches = find_windows(index, lookups)
     hit = F.when(F.col("exact"), F.sequence("start", F.col("start") + F.col("size") - 1))
-    found = matches.groupBy("id").agg(
+    found = matches.groupBy("row").agg(
         F.size(F.array_distinct(F.flatten(F.collect_set(hit)))).cast("long").alias("n_hit"),
         F.sort_array(F.array_distinct(F.flatten(F.collect_set(F.when(F.col("exact"), F.col("items")))))).alias("items"),
         F.array_distinct(F.flatten(F.collect_set(F.when(~F.col("exact"), F.col("items"))))).alias("near"),
     )
     found = scratch.write(found)
     scratch.drop(windows, terms, lookups, rarest, index)
+    return found
+
+
+def contamination(documents: DataFrame, benchmark: DataFrame, length: int = WINDOW) -> DataFrame:
+    """How much of every document also stands in a benchmark item.
+
+    A word is hit if it lies in a run of ``length`` words that an item has too;
+    a shorter item counts as a whole.  Returns ``doc_id``, ``n_words``,
+    ``n_hit``, ``n_items`` (items with such runs), ``items`` (their ids as
+    sorted strings), ``contaminated`` (any word hit) and ``n_near`` (items of
+    which only most words of a run stand together).  NULL and empty texts have
+    no words and match nothing.  An item without an id hits words but isn't
+    listed.
+    """
+    scratch = Scratch(documents.sparkSession, "contamination")
+    source = numbered(texts(documents).select("id", words("text").alias("words")), scratch)
+    found = _matched(source, benchmark, length, scratch)
     none = F.array().cast("array<string>")
-    rows = source.select("id", F.size("words").cast("long").alias("n_words")).join(found, "id", "left")
+    rows = source.select("row", "id", F.size("words").cast("long").alias("n_words")).join(found, "row", "left")
     return rows.select(
         own_id().alias("doc_id"),
         "n_words",
@@ -112,8 +118,11 @@ def contamination(documents: DataFrame, benchmark: DataFrame, length: int = WIND
 
 def without_contaminated(documents: DataFrame, benchmark: DataFrame, length: int = WINDOW) -> DataFrame:
     """``documents`` without those that share a run of ``length`` words with a benchmark item."""
-    hit = contamination(documents, benchmark, length).filter("contaminated")
-    return documents.join(hit.select(row_id().alias("_hit")).distinct(), row_id() == F.col("_hit"), "left_anti")
+    scratch = Scratch(documents.sparkSession, "contamination")
+    rows = records(documents, scratch)
+    source = rows.select("row", words("record.text").alias("words"))
+    hit = _matched(source, benchmark, length, scratch).filter("n_hit > 0")
+    return rows.join(hit, "row", "left_anti").select("record.*")
 
 
 def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:

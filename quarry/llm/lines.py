@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.packed import Units, chunks, leftmost_minima, line_units
 from quarry.llm.repeats import Repeats, covered, repeated_spans, with_spans
-from quarry.llm.tables import Scratch, read, row_id, texts
+from quarry.llm.tables import Scratch, read, records
 
 MIN_LINES = 2
 
@@ -48,12 +48,12 @@ def _without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                 kept[i] = b"\n".join(left).decode()
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch.column("row").slice(chunk.first, len(chunk)),
+                    batch.column("record").slice(chunk.first, len(chunk)),
                     pa.array(kept, pa.string()),
                     pa.array(np.diff(units.bounds)),
                     pa.array(removed),
                 ],
-                ["row", "text", "n_lines", "n_removed"],
+                ["record", "text", "n_lines", "n_removed"],
             )
 
 
@@ -69,16 +69,17 @@ def remove_repeated_lines(documents: DataFrame, min_lines: int = MIN_LINES) -> D
     NULL id counts as the largest.
     """
     spec = Repeats(min_lines, 1, line_units, fingerprints, "earlier")
-    spans = repeated_spans(texts(documents), spec, Scratch(documents.sparkSession, "lines"))
-    rows = documents.select(F.struct(*documents.columns).alias("row"), row_id().alias("id"), "text")
-    kind = rows.schema["row"].dataType.simpleString()
+    scratch = Scratch(documents.sparkSession, "lines")
+    rows = records(documents, scratch).withColumn("text", F.col("record.text"))
+    spans = repeated_spans(rows.select("row", "id", "text"), spec, scratch)
+    kind = rows.schema["record"].dataType.simpleString()
     kept = (
         with_spans(rows, spans)
-        .select("row", "text", "spans")
-        .mapInArrow(_without_repeats, f"row {kind}, text string, n_lines long, n_removed long")
+        .select("record", "text", "spans")
+        .mapInArrow(_without_repeats, f"record {kind}, text string, n_lines long, n_removed long")
     )
     new = ("text", "n_lines", "n_removed")
-    own = [c if c == "text" else F.col("row").getField(c).alias(c) for c in documents.columns if c not in new[1:]]
+    own = [c if c == "text" else F.col("record").getField(c).alias(c) for c in documents.columns if c not in new[1:]]
     return kept.select(*own, *new[1:])
 
 

@@ -36,8 +36,8 @@ from pyspark.sql.window import Window
 from quarry.llm.packed import Chunk, RunHash, Units, chunks, window_starts
 from quarry.llm.tables import Scratch, texts
 
-_ANCHORS = "id long, start int, n int, key long, first long"
-_WINDOWS = "id long, start int, hash long"
+_ANCHORS = "row long, id long, start int, n int, key long, first long"
+_WINDOWS = "row long, id long, start int, hash long"
 #: An array of these comes with each text: units from ``start`` up to ``stop``.
 SPANS = "array<struct<start:int,stop:int>>"
 
@@ -72,7 +72,7 @@ def _local(units: Units, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _anchor_rows(spec: Repeats):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column("id").to_numpy(zero_copy_only=False)
+            rows, ids = (batch.column(x).to_numpy(zero_copy_only=False) for x in ("row", "id"))
             for chunk in chunks(batch.column("text")):
                 units = spec.units(chunk)
                 starts = window_starts(units.bounds, spec.length)
@@ -91,13 +91,14 @@ def _anchor_rows(spec: Repeats):
                 text, start = _local(units, first)
                 yield pa.RecordBatch.from_arrays(
                     [
+                        pa.array(rows[chunk.first + text]),
                         pa.array(ids[chunk.first + text]),
                         pa.array(start.astype(np.int32)),
                         pa.array(np.diff(np.append(new, len(starts))).astype(np.int32)),
                         pa.array(key.view(np.int64)),
                         pa.array(window.view(np.int64)),
                     ],
-                    ["id", "start", "n", "key", "first"],
+                    ["row", "id", "start", "n", "key", "first"],
                 )
 
     return run
@@ -106,26 +107,27 @@ def _anchor_rows(spec: Repeats):
 def _window_rows(spec: Repeats):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column("id").to_numpy(zero_copy_only=False)
+            rows, ids = (batch.column(x).to_numpy(zero_copy_only=False) for x in ("row", "id"))
             ranges = batch.column("ranges")
             sizes = np.diff(ranges.offsets.to_numpy())
             flat = ranges.flatten()
             begin, count = (flat.field(i).to_numpy(zero_copy_only=False).astype(np.int64) for i in (0, 1))
-            row = np.repeat(np.arange(len(batch)), sizes)
+            text_of = np.repeat(np.arange(len(batch)), sizes)
             for chunk in chunks(batch.column("text")):
                 units = spec.units(chunk)
-                lo, hi = np.searchsorted(row, [chunk.first, chunk.first + len(chunk)])
-                base = units.bounds[row[lo:hi] - chunk.first] + begin[lo:hi]
+                lo, hi = np.searchsorted(text_of, [chunk.first, chunk.first + len(chunk)])
+                base = units.bounds[text_of[lo:hi] - chunk.first] + begin[lo:hi]
                 n = count[lo:hi]
                 at = np.repeat(base - (np.cumsum(n) - n), n) + np.arange(n.sum())
                 text, start = _local(units, at)
                 yield pa.RecordBatch.from_arrays(
                     [
+                        pa.array(rows[chunk.first + text]),
                         pa.array(ids[chunk.first + text]),
                         pa.array(start.astype(np.int32)),
                         pa.array(RunHash(units.values)(at, at + spec.length).view(np.int64)),
                     ],
-                    ["id", "start", "hash"],
+                    ["row", "id", "start", "hash"],
                 )
 
     return run
@@ -154,9 +156,10 @@ def repeated_spans(
     scratch: Scratch,
     repeated_keys: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
-    """Columns ``id`` and ``spans`` (see :data:`SPANS`) of the texts that have repeats.
+    """Columns ``row`` and ``spans`` (see :data:`SPANS`) of the texts that have repeats.
 
-    ``documents`` has ``id`` and ``text`` (see :func:`quarry.llm.tables.texts`).
+    ``documents`` has ``id`` and ``text`` (see :func:`quarry.llm.tables.texts`) and
+    ``row`` (see :func:`quarry.llm.tables.numbered`).  Ids only order the texts.
     ``repeated_keys`` may replace the search for anchor keys at several places;
     it gets the anchor table and returns ``key`` and ``first_place``.
     """
@@ -170,7 +173,7 @@ def repeated_spans(
     scratch.drop(anchors, keys)
 
     firsts = scratch.write(_repeated(shared, "first", where))
-    following = Window.partitionBy("id").orderBy("start")
+    following = Window.partitionBy("row").orderBy("start")
     adjacent = F.coalesce(F.lead("start").over(following) == F.col("start") + F.col("n"), F.lit(False))
     settled = (
         shared.join(firsts, "first", "left")
@@ -178,44 +181,44 @@ def repeated_spans(
         .withColumn("next", F.when(adjacent, F.lead("first").over(following)))
         .withColumn("joined", F.col("hit") & adjacent & F.coalesce(F.lead("hit").over(following), F.lit(False)))
         .withColumn("unsure", F.col("open") & ~F.col("joined") & ((F.col("n") > 1) | ~F.col("hit")))
-        .select("id", "start", "n", "key", "first", "next", "hit", "joined", "unsure")
+        .select("row", "id", "start", "n", "key", "first", "next", "hit", "joined", "unsure")
     )
     settled = scratch.write(settled)
     scratch.drop(shared, firsts)
 
     unsure = scratch.write(settled.filter("unsure").select("key").distinct())
     # The first windows of an anchor and the next one fix all between, so one of many copies can stand for them.
-    alike = F.when(F.col("next").isNull(), F.struct("id", "start"))
+    alike = F.when(F.col("next").isNull(), F.struct("row", "start"))
     answers = (
         settled.filter("not unsure")
         .join(unsure, "key", "left_semi")
         .groupBy("first", "next", "n", alike.alias("alike"))
-        .agg(F.min(F.struct("id", "start")).alias("copy"))
-        .select("copy.id", "copy.start", "n")
+        .agg(F.min(F.struct("id", "start", "row")).alias("copy"))
+        .select("copy.row", "copy.start", "n")
     )
-    ranges = settled.filter("unsure").select("id", "start", "n").unionByName(answers)
-    ranges = ranges.groupBy("id").agg(F.collect_list(F.struct("start", "n")).alias("ranges"))
+    ranges = settled.filter("unsure").select("row", "start", "n").unionByName(answers)
+    ranges = ranges.groupBy("row").agg(F.collect_list(F.struct("start", "n")).alias("ranges"))
     windows = scratch.write(
-        documents.join(ranges, "id").select("id", "text", "ranges").mapInArrow(_window_rows(spec), _WINDOWS)
+        documents.join(ranges, "row").select("row", "id", "text", "ranges").mapInArrow(_window_rows(spec), _WINDOWS)
     )
     hashes = scratch.write(_repeated(windows, "hash", where))
     edges = windows.join(hashes, "hash").filter(_is_repeat(where))
 
     end = F.col("start") + length
     spans = settled.filter("hit").select(
-        "id", "start", F.when(F.col("joined"), end + F.col("n")).otherwise(end).alias("stop")
+        "row", "start", F.when(F.col("joined"), end + F.col("n")).otherwise(end).alias("stop")
     )
-    spans = spans.unionByName(edges.select("id", "start", end.alias("stop")))
+    spans = spans.unionByName(edges.select("row", "start", end.alias("stop")))
     result = scratch.write(
-        spans.groupBy("id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+        spans.groupBy("row").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
     )
     scratch.drop(settled, unsure, windows, hashes)
     return result
 
 
 def with_spans(documents: DataFrame, spans: DataFrame) -> DataFrame:
-    """Every row of ``documents`` (with ``id``) and its ``spans``, NULL where it has no repeats."""
-    return documents.join(spans, "id", "left")
+    """Every row of ``documents`` (with ``row``) and its ``spans``, NULL where it has no repeats."""
+    return documents.join(spans, "row", "left")
 
 
 def covered(spans: pa.Array, chunk: Chunk, bounds: np.ndarray) -> np.ndarray:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.packed import Chunk, Units, chunks, leftmost_minima, mix, word_units
 from quarry.llm.repeats import Repeats, covered, repeated_spans, with_spans
-from quarry.llm.tables import Scratch, own_id, read, texts
+from quarry.llm.tables import Scratch, numbered, own_id, read, texts
 
 ROUNDS = 2
 #: An anchor is the smallest name among so many symbols in a row.
@@ -126,12 +126,13 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50) -> DataFram
     ``n_removed`` and ``kept``, the words left over joined by single spaces.
     Words are separated by ASCII white space and compared byte for byte.  A
     NULL or empty text has no words; a text shorter than the window loses none.
-    A NULL id counts as the largest.  Rows that share an id and a text are
-    treated alike.  Other columns are ignored.
+    A NULL id counts as the largest.  Rows that share an id are not
+    earlier than each other.  Other columns are ignored.
     """
     spec = Repeats(window, max(1, window * 2 // 5), word_units, symbol_anchors, "earlier text")
-    source = texts(documents)
-    spans = repeated_spans(source, spec, Scratch(documents.sparkSession, "passages"))
+    scratch = Scratch(documents.sparkSession, "passages")
+    source = numbered(texts(documents), scratch)
+    spans = repeated_spans(source, spec, scratch)
     kept = with_spans(source, spans).mapInArrow(_kept_words, "id long, n_words long, n_removed long, kept string")
     return kept.select(own_id().alias("doc_id"), "n_words", "n_removed", "kept")
 

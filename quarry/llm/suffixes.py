@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.packed import RunHash, Units, byte_units, chunks, leftmost_minima
 from quarry.llm.repeats import Repeats, covered, repeated_spans, with_spans
-from quarry.llm.tables import Scratch, own_id, read, texts
+from quarry.llm.tables import Scratch, numbered, own_id, read, texts
 
 GRAM = 8
 BATCHES = 4
@@ -124,11 +124,11 @@ def remove_repeated_strings(documents: DataFrame, window: int = 400, batches: in
 
     def repeated_keys(suffixes: DataFrame) -> DataFrame:
         for i in range(batches):
-            indexes.add(suffixes.filter(F.pmod(F.xxhash64("id"), F.lit(batches)) == i).select("key"))
+            indexes.add(suffixes.filter(F.pmod(F.xxhash64("row"), F.lit(batches)) == i).select("key"))
         return indexes.repeated().withColumn("first_place", F.lit(0).cast("long"))
 
     spec = Repeats(window, window - window // 4 + 1, byte_units, sampled_suffixes, "elsewhere")
-    source = texts(documents)
+    source = numbered(texts(documents), scratch)
     spans = repeated_spans(source, spec, scratch, repeated_keys)
     indexes.close()
     kept = with_spans(source, spans).mapInArrow(

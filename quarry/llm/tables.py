@@ -33,6 +33,21 @@ def texts(documents: DataFrame, id_column: str = "doc_id", text_column: str = "t
     )
 
 
+def numbered(table: DataFrame, scratch: Scratch) -> DataFrame:
+    """``table``, written with a number ``row`` for each row that no other row has.
+
+    Ids may be missing or shared by different texts, so rows are joined by this
+    number.  It is written, since a second read of the input could number anew.
+    """
+    return scratch.write(table.withColumn("row", F.monotonically_increasing_id()))
+
+
+def records(documents: DataFrame, scratch: Scratch) -> DataFrame:
+    """The whole rows of ``documents`` as structs ``record``, with ``id`` and ``row`` (see :func:`numbered`)."""
+    record = F.struct(*documents.columns).alias("record")
+    return numbered(documents.select(record, row_id().alias("id")), scratch)
+
+
 def own_id(column: str = "id") -> Column:
     """Undo :func:`row_id`: the id as the table had it."""
     return F.when(F.col(column) != NO_ID, F.col(column))

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.packed import _BYTE_VALUES, Chunk, RunHash, chunks, word_units
-from quarry.llm.tables import own_id, read, row_id, texts
+from quarry.llm.tables import own_id, read, texts
 
 #: Names of groups; a name is swapped for the next one of its row.
 IDENTITY_TERMS = (
@@ -205,9 +205,14 @@ def score(documents: DataFrame, classifier: Classifier) -> DataFrame:
 
 def without_toxic(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """``documents`` without those that a classifier trained on ``labels`` finds toxic."""
-    rejected = score(documents, train(documents, labels)).filter("predicted = 1")
-    rejected = rejected.select(row_id().alias("_rejected")).distinct()
-    return documents.join(rejected, row_id() == F.col("_rejected"), "left_anti")
+    classifier = train(documents, labels)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk in chunks(batch.column("text")):
+                yield batch.slice(chunk.first, len(chunk)).filter(pa.array(classifier.scores(chunk) < 0.5))
+
+    return documents.mapInArrow(run, documents.schema)
 
 
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:

@@ -121,6 +121,15 @@ def test_toxicity_learns_insults_not_groups(spark):
     assert toxicity.score(docs, toxicity.train(docs, labels.limit(0))).filter("predicted = 1").count() == 0
 
 
+def test_toxic_text_without_an_id(spark):
+    docs, labels = labelled(spark)
+    more = docs.filter("doc_id is null").unionByName(
+        spark.createDataFrame([(None, "you nitwit"), (None, "a green tree")], docs.schema)
+    )
+    kept = toxicity.without_toxic(docs.filter("doc_id is not null").unionByName(more), labels)
+    assert {r.text for r in kept.filter("doc_id is null").collect()} == {None, "a green tree"}
+
+
 def test_language_model(spark):
     """Two invented languages; the class model should tell which words go together."""
     rnd = random.Random(9)

@@ -22,7 +22,10 @@ def made_up_texts(separator, seed):
             words += rnd.choice(passages) if shared else [rnd.choice("abcdefghijklmnop") for _ in range(rnd.randint(1, 30))]
             words += ["x"] * rnd.choice([0, 0, 0, rnd.randint(1, 30)])
         rows.append((doc, separator.join(words)))
-    return rows + [(900, None), (901, ""), (None, rows[5][1]), (902, rows[7][1]), (902, rows[7][1])]
+    rows += [(900, None), (901, ""), (None, rows[5][1]), (902, rows[7][1]), (902, rows[7][1])]
+    # Different texts without an id, and with the same one.
+    rows += [(None, separator.join(["new", *rows[i][1].split(separator)[i:]])) for i in range(8, 14)]
+    return rows + [(903, rows[i][1]) for i in range(15, 19)] + [(None, "short"), (903, "short")]
 
 
 def frame(spark, rows):

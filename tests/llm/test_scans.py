@@ -56,3 +56,14 @@ def test_overlap(spark):
     assert contamination.contamination(docs, benchmark.limit(0)).filter("contaminated").count() == 0
     left = contamination.without_contaminated(docs, benchmark)
     assert sorted(r.doc_id for r in left.collect()) == [1, 2, 3, 4, 5]
+
+
+def test_overlap_of_texts_without_an_id(spark):
+    rows = [(None, "a short item"), (None, "clean"), (None, None), (7, "short item"), (7, "also clean")]
+    docs = spark.createDataFrame([(*r, 0) for r in rows], "doc_id long, text string, row int")
+    benchmark = spark.createDataFrame([(1, "short item")], "item_id long, text string")
+    found = contamination.contamination(docs, benchmark).collect()
+    assert sorted((r.n_words, r.n_hit) for r in found) == [(0, 0), (1, 0), (2, 0), (2, 2), (3, 2)]
+    left = contamination.without_contaminated(docs, benchmark)
+    assert left.columns == docs.columns
+    assert {(r.doc_id, r.text) for r in left.collect()} == {(None, "clean"), (None, None), (7, "also clean")}
