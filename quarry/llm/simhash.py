@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from quarry.llm.components import components
 from quarry.llm.packed import Chunk, chunks, word_units
 from quarry.llm.substrings import join_units
-from quarry.llm.tables import Scratch, own_id, read, row_id, texts
+from quarry.llm.tables import Scratch, own_id, read, records, texts
 
 BITS = 64
 SHINGLE = 3
@@ -72,17 +72,17 @@ def chunk_fingerprints(chunk: Chunk, shingle: int) -> np.ndarray:
     return result
 
 
-def fingerprints(documents: DataFrame, shingle: int = SHINGLE) -> DataFrame:
-    """Columns ``id`` (see :func:`quarry.llm.tables.row_id`) and ``fingerprint`` (a long with the 64 bits)."""
+def fingerprints(source: DataFrame, shingle: int = SHINGLE) -> DataFrame:
+    """Columns ``row``, ``id`` and ``fingerprint`` (a long with the 64 bits) of a table with ``row``, ``id`` and ``text``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in chunks(batch.column("text")):
                 values = pa.array(chunk_fingerprints(chunk, shingle).view(np.int64))
-                ids = batch.column("id").slice(chunk.first, len(chunk))
-                yield pa.RecordBatch.from_arrays([ids, values], ["id", "fingerprint"])
+                rows, ids = (batch.column(x).slice(chunk.first, len(chunk)) for x in ("row", "id"))
+                yield pa.RecordBatch.from_arrays([rows, ids, values], ["row", "id", "fingerprint"])
 
-    return texts(documents).mapInArrow(run, "id long, fingerprint long")
+    return source.select("row", "id", "text").mapInArrow(run, "row long, id long, fingerprint long")
 
 
 def _signed(x: int) -> int:
@@ -106,6 +106,20 @@ def _close_links(nodes: DataFrame, masks: list[int]) -> DataFrame:
     return groups.select(F.explode("members").alias("a"), F.array_min("members").alias("b")).filter("a > b")
 
 
+def _groups(marks: DataFrame, scratch: Scratch) -> DataFrame:
+    """Per ``fingerprint`` of ``marks`` its ``node`` and that of its ``component``.
+
+    A node is the ``id`` and ``row`` of the first text with a fingerprint, so
+    different texts without an id stay apart; the smallest stands for a component.
+    """
+    first = F.struct(F.min("id").alias("id"), F.min_by("row", "id").alias("row"))
+    nodes = scratch.write(marks.groupBy("fingerprint").agg(first.alias("node")))
+    groups = components(_close_links(nodes, covering_masks(2)), scratch)
+    return nodes.join(groups, "node", "left").select(
+        "fingerprint", "node", F.coalesce("component", "node").alias("component")
+    )
+
+
 def near_duplicates(documents: DataFrame, shingle: int = SHINGLE) -> DataFrame:
     """Columns ``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id`` for every row.
 
@@ -117,25 +131,23 @@ def near_duplicates(documents: DataFrame, shingle: int = SHINGLE) -> DataFrame:
     A NULL id counts as the largest and is NULL in the result.
     """
     scratch = Scratch(documents.sparkSession, "simhash")
-    marks = scratch.write(fingerprints(documents, shingle))
-    nodes = scratch.write(marks.groupBy("fingerprint").agg(F.min("id").alias("node")))
-    groups = components(_close_links(nodes, covering_masks(2)), scratch)
-    roots = nodes.join(groups, "node", "left").select(
-        "fingerprint", F.coalesce("component", "node").alias("component")
-    )
-    return marks.join(roots, "fingerprint").select(
+    source = texts(documents).withColumn("row", F.monotonically_increasing_id())
+    marks = scratch.write(fingerprints(source, shingle))
+    return marks.join(_groups(marks, scratch), "fingerprint").select(
         own_id().alias("doc_id"),
         F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
-        own_id("component").alias("component_id"),
+        own_id("component.id").alias("component_id"),
     )
 
 
 def one_of_each(documents: DataFrame, shingle: int = SHINGLE) -> DataFrame:
     """``documents`` with one document of every group of near duplicates, that with the smallest id."""
-    groups = near_duplicates(documents, shingle)
-    copies = groups.filter(~F.col("doc_id").eqNullSafe(F.col("component_id")))
-    copies = copies.select(row_id().alias("_copy")).distinct()
-    return documents.join(copies, row_id() == F.col("_copy"), "left_anti")
+    scratch = Scratch(documents.sparkSession, "simhash")
+    rows = records(documents, scratch)
+    source = rows.select("row", "id", F.coalesce("record.text", F.lit("")).alias("text"))
+    marks = scratch.write(fingerprints(source, shingle))
+    kept = _groups(marks, scratch).filter("component = node").select("node.row")
+    return rows.join(kept, "row", "left_semi").select("record.*")
 
 
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:

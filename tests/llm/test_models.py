@@ -55,6 +55,19 @@ def test_near_duplicate_groups(spark):
     assert simhash.near_duplicates(df.limit(0)).collect() == []
 
 
+def test_one_row_of_each_group(spark):
+    rnd = random.Random(9)
+    a, b, c, d = (" ".join(str(rnd.randint(0, 999)) for _ in range(200)) for _ in range(4))
+    rows = [(1, a), (1, a), (1, a), (2, a), (None, b), (None, b), (None, c), (3, c), (4, b + " "), (5, d), (5, "other")]
+    rows += [(None, "one more"), (None, "and another one")]
+    df = spark.createDataFrame([(*r, 0) for r in rows], "doc_id long, text string, row int")
+    got = [(r.doc_id, r.text) for r in simhash.one_of_each(df).collect()]
+    want = [(1, a), (3, c), (4, b + " "), (5, d), (5, "other"), (None, "one more"), (None, "and another one")]
+    assert sorted(got, key=str) == sorted(want, key=str)
+    groups = {(r.doc_id, r.component_id) for r in simhash.near_duplicates(df).collect()}
+    assert groups == {(1, 1), (2, 1), (None, 4), (None, 3), (3, 3), (4, 4), (5, 5), (None, None)}
+
+
 def test_nearest_vectors(spark):
     rnd = random.Random(6)
     rows = [(i, [rnd.choice([-1.5, 0.0, 0.25, rnd.gauss(0, 1)]) for _ in range(6)]) for i in range(300)]
