@@ -19,7 +19,7 @@ from quarry.llm.packed import Units, chunks, leftmost_minima, line_units
 from quarry.llm.repeats import Repeats, covered, repeated_spans, with_spans
 from quarry.llm.tables import Scratch, read, records
 
-MIN_LINES = 2
+MIN_LINES = 1
 
 
 def fingerprints(units: Units, starts: np.ndarray, length: int) -> np.ndarray:
@@ -84,5 +84,5 @@ def remove_repeated_lines(documents: DataFrame, min_lines: int = MIN_LINES) -> D
 
 
 def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Every document without the runs of two or more lines that stand in an earlier place too."""
+    """Every document without the lines that stand in an earlier place too."""
     return remove_repeated_lines(read(spark, root, "documents"))

@@ -77,7 +77,7 @@ def test_strings(spark, size):
     assert collections.Counter((*r[:4], bytes(r[4])) for r in got) == collections.Counter(want)
 
 
-@pytest.mark.parametrize("size", [2, 4])
+@pytest.mark.parametrize("size", [1, 2, 4])
 def test_lines(spark, size):
     rows = made_up_texts("\n", 3)
     rows.append((950, "\n\n a \r\n\nb\n"))
@@ -99,6 +99,12 @@ def test_lines(spark, size):
     assert collections.Counter(map(tuple, got)) == collections.Counter(want)
 
 
+def test_single_repeated_lines_go_by_default(spark):
+    rows = [(1, "a\nsubscribe now\nb"), (2, "c\nsubscribe now\nd"), (3, "subscribe now\ne\nsubscribe now")]
+    got = lines.remove_repeated_lines(frame(spark, rows)).collect()
+    assert {r.doc_id: r.text for r in got} == {1: "a\nsubscribe now\nb", 2: "c\nd", 3: "e"}
+
+
 def test_empty_tables(spark):
     empty = frame(spark, [(1, "a")]).limit(0)
     assert substrings.remove_repeated_passages(empty).collect() == []
