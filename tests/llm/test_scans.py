@@ -2,6 +2,8 @@
 
 import re
 
+from pyspark.sql import functions as F
+
 from quarry.llm import contamination, licenses
 
 
@@ -36,6 +38,23 @@ def test_licenses(spark):
     assert licenses.license_scan(df.limit(0)).collect() == []
 
 
+def test_license_notices_with_a_changed_word(spark):
+    notices = dict(licenses.NOTICES)
+    rows, want = [], []
+    for label in ("gpl-3", "cc-by", "cc-by-sa", "bsd"):
+        parts = notices[label].split()
+        for i in range(len(parts)):
+            rows.append((None, "see " + " ".join([*parts[:i], "changed", *parts[i + 1 :]])))
+            want.append(label)
+    rows.append((None, "this work is licensed under the terms of the old project license"))
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    got = licenses.license_scan(df.withColumn("doc_id", F.monotonically_increasing_id())).orderBy("doc_id").collect()
+    assert all(label in r.labels.split(",") for r, label in zip(got, want))
+    assert got[-1].labels == ""
+    # Without ids, texts keep their own labels.
+    assert sorted(r.labels for r in licenses.license_scan(df).collect()) == sorted(r.labels for r in got)
+
+
 def test_overlap(spark):
     items = [(1, "two three four five six seven eight nine ten eleven one"), (2, "SHORT item"), (None, "drei é vier"),
              (3, None), (4, "nowhere short"), (2, "SHORT item")]
