@@ -5,143 +5,203 @@ writing its result as a table in the shared folder, so lineage stays one
 round deep, a lost executor costs at most one round, and the planner knows
 the real size of every input (small frontiers are broadcast).  A checkpoint
 would cut the lineage too, but carries the plan's size estimate instead of
-the real size.  Loops stop on an empty frontier; a round limit raises
-instead of silently truncating the answer.
+the real size.  A round follows only the nodes that the last one changed, and a
+loop ends when none changed, so no limit on rounds is needed.
 
-- :func:`dependency_waves` gives each pending script its wave (Kahn's
-  topological levels over the unmet requirements).
-- :func:`critical_paths` follows each script's deepest unmet parent down to
-  a ready script, by pointer jumping (about log2 of the depth in rounds).
+:func:`release_in_waves` is the loop behind most of them: it releases a node when
+its last parent is released, and can gather values from parents on the way.
+
+- :func:`dependency_waves` gives each pending script its wave.
+- :func:`critical_paths` names each script's deepest unmet parent.
+- :func:`obstacles` counts the stuck scripts that each obstacle alone holds back.
+- :func:`rerun_plan` orders the scripts that changed files affect.
 - :func:`downstream_closure` walks dependants breadth-first from root scripts.
-- :func:`dependency_cycles` finds strongly connected components by trimming
-  nodes that cannot be on a cycle and then colouring the rest with forward
+- :func:`dependency_cycles` finds strongly connected components: it removes what
+  waves can release from either end, then colours the rest with forward
   minimum labels and a backward pass.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators.dependencies import (
+    file_edges,
     missing_file_edges,
     pending_scripts,
     script_edges,
     unmet_script_edges,
 )
+from quarry.operators.ledger import changed_files
 from quarry.session import materialize, work_path
 
-MAX_ROUNDS = 100_000
+
+def release_in_waves(
+    nodes: DataFrame,
+    edges: DataFrame,
+    path: str,
+    gather: dict[str, tuple[Column, Callable[[Column, Column], Column]]] | None = None,
+) -> DataFrame:
+    """Every ``node`` with its ``wave``: 0 without parents, else one more than its last parent's.
+
+    ``edges`` holds distinct (``child``, ``parent``) pairs.  A node on or behind a
+    cycle, or behind a parent that is not in ``nodes``, is never released and has a
+    NULL wave.  Each node keeps a counter of the parents it waits for.  A round
+    lowers the counters of the children of the nodes just released, and writes
+    only those still waiting, so rounds shrink.
+
+    ``gather`` maps further columns of ``nodes`` to an aggregate over a child's newly
+    released parents (their columns and ``parent``) and to a function that merges
+    the node's own value with that aggregate, NULL if no parent was released.
+    """
+    gather = gather or {}
+    spark = nodes.sparkSession
+    parents = edges.groupBy(F.col("child").alias("node")).agg(F.count("*").alias("open"))
+    state = nodes.join(parents, "node", "left").select("node", F.coalesce("open", F.lit(0)).alias("open"), *gather)
+    state = materialize(state, f"{path}/wave=0")
+    for wave in count(1):
+        released = state.where("open = 0")
+        if released.isEmpty():
+            break
+        reached = (
+            edges.join(released.withColumnRenamed("node", "parent").drop("open"), "parent")
+            .groupBy(F.col("child").alias("node"))
+            .agg(F.count("*").alias("_closed"), *(new.alias(f"_{name}") for name, (new, _) in gather.items()))
+        )
+        waiting = state.where("open > 0").join(reached, "node", "left")
+        merged = [merge(F.col(name), F.col(f"_{name}")).alias(name) for name, (_, merge) in gather.items()]
+        still_open = (F.col("open") - F.coalesce("_closed", F.lit(0))).alias("open")
+        state = materialize(waiting.select("node", still_open, *merged), f"{path}/wave={wave}")
+    released = F.col("open") == 0
+    rounds = spark.read.parquet(path).where(released | (F.col("wave") == wave - 1))
+    return rounds.select("node", F.when(released, F.col("wave").cast("long")).alias("wave"), *gather)
 
 
-class RoundLimitExceeded(RuntimeError):
-    """A loop needed more rounds than allowed."""
+def _waiting_scripts(catalog: DataFrame, history: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """The pending scripts as ``node``, and their unmet script requirements as (``child``, ``parent``)."""
+    pending = pending_scripts(catalog)
+    unmet = unmet_script_edges(pending, history)
+    edges = unmet.select(F.col("script_id").alias("child"), F.col("dep_id").alias("parent"))
+    return pending.select(F.col("script_id").alias("node")), materialize(edges, path)
 
 
-def _empty(df: DataFrame) -> bool:
-    return df.isEmpty()
+def _with_files(pending: DataFrame, catalog: DataFrame, landing: DataFrame) -> DataFrame:
+    """The ``pending`` nodes whose files are all listed."""
+    missing = missing_file_edges(pending_scripts(catalog), landing).select(F.col("script_id").alias("node"))
+    return pending.join(missing, "node", "left_anti")
 
 
-def dependency_waves(
-    catalog: DataFrame, history: DataFrame, landing: DataFrame, max_rounds: int = MAX_ROUNDS
-) -> DataFrame:
+def dependency_waves(catalog: DataFrame, history: DataFrame, landing: DataFrame) -> DataFrame:
     """(script_id, wave) for every pending script; NULL wave if it can never become ready.
 
     Wave 0 is the ready scripts.  A script whose files are listed and whose
     unmet parents are all pending scripts with a wave gets 1 + the largest of
-    those waves.  Round k looks only at the children of wave k - 1 and keeps
-    those whose unmet parents all have a wave by now; each wave is written as
-    its own partition of a levels table.  Scripts blocked by a missing file,
-    an unknown or non-pending parent, or a cycle never complete and keep a
-    NULL wave.
+    those waves.  Scripts blocked by a missing file, an unknown or non-pending
+    parent, or a cycle have none.
     """
-    spark = catalog.sparkSession
-    base = work_path(spark, "waves")
-    pending = pending_scripts(catalog)
-    ids = pending.select("script_id")
-    blocked_by_files = missing_file_edges(pending, landing).select("script_id")
-    nodes = materialize(ids.join(blocked_by_files, "script_id", "left_anti"), f"{base}/nodes")
-    edges = materialize(
-        unmet_script_edges(pending, history)
-        .join(nodes, "script_id", "left_semi")
-        .select(F.col("script_id").alias("child"), F.col("dep_id").alias("parent")),
-        f"{base}/edges",
+    base = work_path(catalog.sparkSession, "waves")
+    pending, edges = _waiting_scripts(catalog, history, f"{base}/edges")
+    waves = release_in_waves(_with_files(pending, catalog, landing), edges, f"{base}/rounds")
+    return pending.join(waves, "node", "left").select(F.col("node").alias("script_id"), "wave")
+
+
+def critical_paths(catalog: DataFrame, history: DataFrame, landing: DataFrame) -> DataFrame:
+    """(script_id, wave, next_id, first_id) for every pending script with a wave.
+
+    ``next_id`` is the unmet parent with the largest wave (the smallest id
+    among equals), NULL for a ready script.  Following it from script to script
+    gives the chain of ``wave`` steps that fixes the script's wave; it ends at the
+    ready script ``first_id``, the one to start with.
+    """
+    base = work_path(catalog.sparkSession, "critical")
+    pending, edges = _waiting_scripts(catalog, history, f"{base}/edges")
+    nodes = _with_files(pending, catalog, landing).select(
+        "node", F.struct(F.lit(None).cast("long").alias("next_id"), F.col("node").alias("first_id")).alias("chain")
     )
-    levels = f"{base}/levels"
-    first = nodes.join(edges.select(F.col("child").alias("script_id")), "script_id", "left_anti")
-    frontier = materialize(first, f"{levels}/wave=0")
-    wave = 0
-    while not _empty(frontier):
-        if wave >= max_rounds:
-            raise RoundLimitExceeded(f"dependency waves exceeded {max_rounds} rounds")
-        # A child is in the next wave exactly when every unmet parent has a wave
-        # and the largest of them is the wave just written.
-        assigned = spark.read.parquet(levels).select(F.col("script_id").alias("parent"), F.col("wave").alias("_w"))
-        complete = (
-            edges.join(assigned, "parent", "left")
-            .groupBy("child")
-            .agg(
-                F.count(F.lit(1)).alias("_parents"),
-                F.count("_w").alias("_done"),
-                F.max("_w").alias("_last"),
-            )
-            .where((F.col("_parents") == F.col("_done")) & (F.col("_last") == F.lit(wave)))
-            .select(F.col("child").alias("script_id"))
-        )
-        wave += 1
-        frontier = materialize(complete, f"{levels}/wave={wave}")
-    waves = spark.read.parquet(levels).select("script_id", F.col("wave").cast("long").alias("wave"))
-    return ids.join(waves, "script_id", "left").select("script_id", "wave")
+    # The parents released last have the largest wave.
+    deepest = F.min(F.struct(F.col("parent").alias("next_id"), F.col("chain.first_id").alias("first_id")))
+    chains = {"chain": (deepest, lambda own, new: F.coalesce(new, own))}
+    waves = release_in_waves(nodes, edges, f"{base}/rounds", chains).where("wave IS NOT NULL")
+    return waves.select(F.col("node").alias("script_id"), "wave", "chain.next_id", "chain.first_id")
 
 
-def critical_paths(
-    catalog: DataFrame, history: DataFrame, landing: DataFrame, max_rounds: int = MAX_ROUNDS
-) -> DataFrame:
-    """(script_id, wave, path) for every pending script with a wave.
+def obstacles(catalog: DataFrame, history: DataFrame, landing: DataFrame) -> DataFrame:
+    """(kind, obstacle, n_direct, n_freed): what holds pending scripts back, and how many it alone holds.
 
-    ``path`` runs from the script to a ready script, each step going to the
-    unmet parent with the largest wave (the smallest id among equals): the
-    chain that fixes the script's wave, so ``size(path) = wave + 1``.
+    Obstacles are the missing files and the unmet scripts that are not pending.
+    ``n_direct`` pending scripts list the obstacle; ``n_freed`` scripts, however far
+    downstream, could run eventually if it alone were supplied.
 
-    The chains are built by pointer jumping: each row holds the segment from
-    its script up to (not including) its jump target, and every round appends
-    the target's segment and jumps twice as far, so about log2(depth) rounds
-    suffice.  Segments never exceed the dependency depth.
+    A script is freed by one obstacle if no other one lies upstream.  Instead of the
+    set of obstacles upstream, scripts hand on only its smallest and largest member:
+    NULL for none, equal for exactly one.  Scripts on or behind a cycle are never
+    released, so no obstacle frees them.
     """
-    pending = pending_scripts(catalog)
-    waves = materialize(
-        dependency_waves(catalog, history, landing, max_rounds).where(F.col("wave").isNotNull()),
-        work_path(catalog.sparkSession, "critical-waves"),
+    base = work_path(catalog.sparkSession, "obstacles")
+    pending, unmet = _waiting_scripts(catalog, history, f"{base}/unmet")
+    files = missing_file_edges(pending_scripts(catalog), landing)
+    parents = pending.withColumnRenamed("node", "parent")
+    others = unmet.join(parents, "parent", "left_anti")
+    direct = files.select(
+        F.col("script_id").alias("node"), F.struct(F.lit("file").alias("kind"), F.col("file_name").alias("name")).alias("obstacle")
+    ).unionByName(
+        others.select(
+            F.col("child").alias("node"),
+            F.struct(F.lit("script").alias("kind"), F.col("parent").cast("string").alias("name")).alias("obstacle"),
+        )
     )
-    parent_wave = waves.select(F.col("script_id").alias("dep_id"), F.col("wave").alias("_pw"))
-    unmet = unmet_script_edges(pending, history).join(parent_wave, "dep_id")
-    chosen = unmet.groupBy("script_id").agg(
-        F.max(F.struct(F.col("_pw"), (-F.col("dep_id")).alias("_neg"))).alias("_best")
+    direct = materialize(direct, f"{base}/direct")
+    own = direct.groupBy("node").agg(F.min("obstacle").alias("lowest"), F.max("obstacle").alias("highest"))
+    waves = release_in_waves(
+        pending.join(own, "node", "left"),
+        unmet.join(parents, "parent", "left_semi"),
+        f"{base}/rounds",
+        {"lowest": (F.min("lowest"), F.least), "highest": (F.max("highest"), F.greatest)},
     )
-    state = waves.join(chosen, "script_id", "left").select(
-        "script_id",
-        "wave",
-        F.array(F.col("script_id")).alias("path"),
-        (-F.col("_best._neg")).alias("jump"),
+    freed = waves.where("wave IS NOT NULL AND lowest = highest").groupBy(F.col("lowest").alias("obstacle")).agg(
+        F.count("*").alias("n_freed")
+    )
+    listed = direct.groupBy("obstacle").agg(F.count("*").alias("n_direct"))
+    return listed.join(freed, "obstacle", "left").select(
+        "obstacle.kind", F.col("obstacle.name").alias("obstacle"), "n_direct", F.coalesce("n_freed", F.lit(0)).cast("long").alias("n_freed")
+    )
+
+
+def rerun_plan(catalog: DataFrame, landing: DataFrame, ledger: DataFrame) -> DataFrame:
+    """(script_id, changed_files, rerun_wave) for every script that changed files affect.
+
+    Affected are the scripts that list a file changed since it was last
+    recorded (``changed_files``, in code-point order) and all scripts downstream of
+    them, whatever their status.  Scripts of ``rerun_wave`` 0 list no affected
+    script; the others follow one wave after the last one they list.  It is NULL on
+    or behind a cycle of affected scripts, which has no such order.
+    """
+    base = work_path(catalog.sparkSession, "rerun")
+    readers = materialize(
+        file_edges(catalog).join(changed_files(landing, ledger), "file_name", "left_semi"), f"{base}/readers"
+    )
+    edges = materialize(
+        script_edges(catalog).select(F.col("script_id").alias("src"), F.col("dep_id").alias("dst")), f"{base}/edges"
+    )
+    start = readers.select(F.lit(0).cast("long").alias("root_id"), F.col("script_id").alias("node")).distinct()
+    affected = _reached(start, edges, f"{base}/affected").select("node")
+    among = edges.join(affected.withColumnRenamed("node", "src"), "src", "left_semi").join(
+        affected.withColumnRenamed("node", "dst"), "dst", "left_semi"
+    )
+    among = materialize(among.select(F.col("src").alias("child"), F.col("dst").alias("parent")), f"{base}/among")
+    waves = release_in_waves(affected, among, f"{base}/rounds")
+    files = readers.groupBy(F.col("script_id").alias("node")).agg(
+        F.array_sort(F.collect_list("file_name")).alias("changed_files")
+    )
+    return waves.join(files, "node", "left").select(
+        F.col("node").alias("script_id"),
+        F.coalesce("changed_files", F.array().cast("array<string>")).alias("changed_files"),
+        F.col("wave").alias("rerun_wave"),
     )
-    base = work_path(catalog.sparkSession, "critical")
-    state = materialize(state, f"{base}/0")
-    for i in range(1, max_rounds + 1):
-        if _empty(state.where(F.col("jump").isNotNull())):
-            return state.select("script_id", "wave", "path")
-        target = state.select(F.col("script_id").alias("jump"), F.col("path").alias("_tail"), F.col("jump").alias("_next"))
-        state = materialize(
-            state.join(target, "jump", "left").select(
-                "script_id",
-                "wave",
-                F.when(F.col("jump").isNull(), F.col("path")).otherwise(F.concat("path", "_tail")).alias("path"),
-                F.when(F.col("jump").isNull(), F.lit(None).cast("long")).otherwise(F.col("_next")).alias("jump"),
-            ),
-            f"{base}/{i}",
-        )
-    raise RoundLimitExceeded(f"critical paths exceeded {max_rounds} rounds")
 
 
 def catalog_edges(catalog: DataFrame) -> DataFrame:
@@ -155,97 +215,83 @@ def catalog_edges(catalog: DataFrame) -> DataFrame:
     )
 
 
-def downstream_closure(catalog: DataFrame, roots: Iterable[int] = (1,), max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """(root_id, script_id, distance) for every catalog script that reaches a root.
+def _reached(start: DataFrame, edges: DataFrame, path: str) -> DataFrame:
+    """(root_id, node, distance) of all that ``start`` (root_id, node) reaches against the edges, itself included.
 
-    Breadth-first search over reversed edges, all roots at once: round d joins
-    the pairs first reached at distance d - 1 with the edges into them and
-    keeps the (root, script) pairs not reached before.  Each distance is
-    written as its own partition of a reached table.
+    Round d joins the pairs first reached at distance d - 1 with the edges into
+    them and keeps those not reached before.  Each distance is its own partition.
     """
+    frontier = materialize(start, f"{path}/distance=0")
+    for distance in count(1):
+        reached = start.sparkSession.read.parquet(path)
+        if frontier.isEmpty():
+            return reached
+        step = edges.join(frontier.withColumnRenamed("node", "dst"), "dst").select("root_id", F.col("src").alias("node"))
+        new = step.distinct().join(reached.select("root_id", "node"), ["root_id", "node"], "left_anti")
+        frontier = materialize(new, f"{path}/distance={distance}")
+
+
+def downstream_closure(catalog: DataFrame, roots: Iterable[int] = (1,)) -> DataFrame:
+    """(root_id, script_id, distance) for every catalog script that reaches a root, all roots at once."""
     spark = catalog.sparkSession
     base = work_path(spark, "closure")
     # Edges to every listed id: a root need not be a catalog script itself.
     listed = script_edges(catalog).select(F.col("script_id").alias("src"), F.col("dep_id").alias("dst")).distinct()
     edges = materialize(listed, f"{base}/edges")
     root_ids = spark.createDataFrame([(int(r),) for r in roots], "root_id long").distinct()
-    reached_path = f"{base}/reached"
-    frontier = materialize(
-        root_ids.select("root_id", F.col("root_id").alias("node")),
-        f"{reached_path}/distance=0",
+    reached = _reached(root_ids.select("root_id", F.col("root_id").alias("node")), edges, f"{base}/reached")
+    return reached.where("distance > 0").select(
+        "root_id", F.col("node").alias("script_id"), F.col("distance").cast("long").alias("distance")
     )
-    distance = 0
-    while not _empty(frontier):
-        if distance >= max_rounds:
-            raise RoundLimitExceeded(f"downstream closure exceeded {max_rounds} rounds")
-        reached = spark.read.parquet(reached_path).select("root_id", "node")
-        step = (
-            frontier.join(edges.withColumnRenamed("dst", "node"), "node")
-            .select("root_id", F.col("src").alias("node"))
-            .distinct()
-        )
-        distance += 1
-        frontier = materialize(step.join(reached, ["root_id", "node"], "left_anti"), f"{reached_path}/distance={distance}")
-    out = spark.read.parquet(reached_path).where(F.col("distance") > 0)
-    return out.select("root_id", F.col("node").alias("script_id"), F.col("distance").cast("long").alias("distance"))
 
 
-def _trim(edges: DataFrame, base: str, max_rounds: int) -> DataFrame:
-    """Drop edges touching a node with no incoming or no outgoing edge, until none changes.
+def _between_cycles(edges: DataFrame, path: str) -> DataFrame:
+    """The (src, dst) edges that lie on a cycle or on a way from one cycle to another.
 
-    Such a node cannot lie on a cycle; what is left holds every cycle.
+    Waves from one end release every node that is not on or behind a cycle;
+    waves from the other end do the same with what is left.
     """
-    count = edges.count()
-    for i in range(max_rounds):
-        ends = edges.select(
-            F.explode(F.array(F.struct(F.col("src").alias("node"), F.lit(1).alias("o"), F.lit(0).alias("i")),
-                              F.struct(F.col("dst").alias("node"), F.lit(0).alias("o"), F.lit(1).alias("i")))).alias("e")
-        ).select("e.*")
-        both = ends.groupBy("node").agg(F.max("o").alias("o"), F.max("i").alias("i")).where("o = 1 AND i = 1")
-        kept = edges.join(both.select(F.col("node").alias("src")), "src", "left_semi").join(
-            both.select(F.col("node").alias("dst")), "dst", "left_semi"
-        )
-        kept = materialize(kept.select("src", "dst"), f"{base}/{i}")
-        new_count = kept.count()
-        if new_count == count:
-            return kept
-        edges, count = kept, new_count
-    raise RoundLimitExceeded(f"cycle trimming exceeded {max_rounds} rounds")
+    for i, (child, parent) in enumerate((("src", "dst"), ("dst", "src"))):
+        nodes = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
+        directed = edges.select(F.col(child).alias("child"), F.col(parent).alias("parent"))
+        left = release_in_waves(nodes, directed, f"{path}/waves{i}").where("wave IS NULL").select("node")
+        for end in ("src", "dst"):
+            edges = edges.join(left.withColumnRenamed("node", end), end, "left_semi")
+        edges = materialize(edges.select("src", "dst"), f"{path}/left{i}")
+    return edges
 
 
-def _propagate_min(labels: DataFrame, edges: DataFrame, base: str, max_rounds: int) -> DataFrame:
-    """Fixed point of label(v) = min(label(v), label(u) for edges u -> v within the same colour.
+def _spread_smallest(labels: DataFrame, edges: DataFrame, path: str) -> DataFrame:
+    """Give every node the smallest label that reaches it along ``edges`` within its colour.
 
-    ``labels`` holds (node, colour, label); ``edges`` holds (src, dst).
+    ``labels`` holds (node, colour, label), ``edges`` (src, dst).  Only labels changed in the last round spread on.
     """
-    for i in range(max_rounds):
-        moved = (
-            edges.join(labels.select(F.col("node").alias("src"), "colour", F.col("label").alias("_in")), "src")
-            .join(labels.select(F.col("node").alias("dst"), F.col("colour").alias("_dc")), "dst")
-            .where(F.col("colour") == F.col("_dc"))
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.min("_in").alias("_in"))
-        )
-        updated = labels.join(moved, "node", "left").select(
-            "node", "colour", F.least(F.col("label"), F.coalesce(F.col("_in"), F.col("label"))).alias("label")
+    state = materialize(labels.withColumn("changed", F.col("label").isNotNull()), f"{path}/0")
+    for i in count(1):
+        changed = state.where("changed")
+        if changed.isEmpty():
+            return state.drop("changed")
+        offered = (
+            edges.join(changed.select(F.col("node").alias("src"), "colour", "label"), "src")
+            .groupBy(F.col("dst").alias("node"), "colour")
+            .agg(F.min("label").alias("offer"))
         )
-        updated = materialize(updated, f"{base}/{i}")
-        changed = updated.join(labels.withColumnRenamed("label", "_old"), ["node", "colour"]).where(
-            ~F.col("label").eqNullSafe(F.col("_old"))
+        better = F.coalesce(F.col("offer") < F.col("label"), F.col("offer").isNotNull())
+        state = materialize(
+            state.join(offered, ["node", "colour"], "left").select(
+                "node", "colour", F.least("label", "offer").alias("label"), better.alias("changed")
+            ),
+            f"{path}/{i}",
         )
-        labels = updated
-        if _empty(changed):
-            return labels
-    raise RoundLimitExceeded(f"label propagation exceeded {max_rounds} rounds")
 
 
-def dependency_cycles(catalog: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def dependency_cycles(catalog: DataFrame) -> DataFrame:
     """(script_id, group_id, group_size) for scripts on a dependency cycle.
 
     A group is a strongly connected component of two or more scripts, or one
     script that lists itself; group_id is its smallest script id.
 
-    After trimming, each pass colours the remaining nodes with the smallest id
+    Each pass colours the nodes left on or between cycles with the smallest id
     that reaches them (forward labels), then keeps, per colour, the nodes that
     reach the colour's own node inside that colour (backward labels): those
     form the component of that node.  Found components leave the graph and
@@ -253,44 +299,28 @@ def dependency_cycles(catalog: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataF
     """
     spark = catalog.sparkSession
     base = work_path(spark, "cycles")
-    edges = _trim(materialize(catalog_edges(catalog), f"{base}/edges"), f"{base}/trim0", max_rounds)
-    groups_path = f"{base}/groups"
-    found = False
-    for p in range(max_rounds):
-        if _empty(edges):
-            break
-        here = f"{base}/pass{p}"
-        nodes = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
+    edges = materialize(catalog_edges(catalog), f"{base}/edges")
+    found = spark.createDataFrame([], "script_id long, group_id long, group_size long")
+    for i in count():
+        here = f"{base}/pass{i}"
+        edges = _between_cycles(edges, f"{here}/trim")
+        if edges.isEmpty():
+            return found
+        nodes = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
         start = nodes.select("node", F.lit(0).cast("long").alias("colour"), F.col("node").alias("label"))
-        forward = _propagate_min(start, edges, f"{here}/forward", max_rounds)
+        forward = _spread_smallest(start, edges, f"{here}/forward")
         # Backward pass: from each colour's own node, follow edges in reverse within the colour.
         seeds = forward.select(
-            "node",
-            F.col("label").alias("colour"),
-            F.when(F.col("node") == F.col("label"), F.col("node")).otherwise(F.lit(None).cast("long")).alias("label"),
+            "node", F.col("label").alias("colour"), F.when(F.col("node") == F.col("label"), F.col("node")).alias("label")
         )
         reverse = edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-        backward = _propagate_min(seeds, reverse, f"{here}/backward", max_rounds)
-        members = materialize(backward.where(F.col("label") == F.col("colour")).select("node", "colour"), f"{here}/members")
-        sizes = members.groupBy("colour").agg(F.count(F.lit(1)).alias("group_size"))
-        self_loops = edges.where(F.col("src") == F.col("dst")).select(F.col("src").alias("node")).distinct()
-        groups = members.join(sizes, "colour")
-        keep = groups.where(F.col("group_size") > 1).unionByName(
-            groups.where(F.col("group_size") == 1).join(self_loops, "node", "left_semi")
-        )
-        keep.select(
-            F.col("node").alias("script_id"),
-            F.col("colour").alias("group_id"),
-            F.col("group_size").cast("long").alias("group_size"),
-        ).write.mode("append").parquet(groups_path)
-        found = True
-        done = members.select("node")
-        rest = edges.join(done.withColumnRenamed("node", "src"), "src", "left_anti").join(
-            done.withColumnRenamed("node", "dst"), "dst", "left_anti"
-        )
-        edges = _trim(materialize(rest, f"{here}/rest"), f"{here}/trim", max_rounds)
-    else:
-        raise RoundLimitExceeded(f"cycle search exceeded {max_rounds} passes")
-    if not found:
-        return spark.createDataFrame([], "script_id long, group_id long, group_size long")
-    return spark.read.parquet(groups_path)
+        backward = _spread_smallest(seeds, reverse, f"{here}/backward")
+        members = materialize(backward.where("label = colour").select("node", "colour"), f"{here}/members")
+        sizes = members.groupBy("colour").agg(F.count("*").alias("group_size"))
+        loops = edges.where("src = dst").select(F.col("src").alias("node"), F.lit(True).alias("loop"))
+        groups = members.join(sizes, "colour").join(loops, "node", "left").where("group_size > 1 OR loop")
+        groups = groups.select(F.col("node").alias("script_id"), F.col("colour").alias("group_id"), "group_size")
+        groups.write.mode("append").parquet(f"{base}/groups")
+        found = spark.read.parquet(f"{base}/groups")
+        for end in ("src", "dst"):
+            edges = edges.join(members.select(F.col("node").alias(end)), end, "left_anti")

@@ -336,11 +336,23 @@ def dependency_waves(spark: SparkSession, root: str, names: TableNames | None =
 
 
 def critical_path(spark: SparkSession, root: str, names: TableNames | None = None) -> DataFrame:
-    """For each pending script with a wave, the chain of deepest unmet parents down to a ready script."""
+    """For each pending script with a wave, its deepest unmet parent and the ready script to start with."""
     t = _tables(spark, root, names)
     return graph.critical_paths(t.script_catalog, t.execution_history, t.landing_files)
 
 
+def fix_first(spark: SparkSession, root: str, names: TableNames | None = None) -> DataFrame:
+    """What to repair first: each obstacle with the number of stuck scripts that it alone holds back."""
+    t = _tables(spark, root, names)
+    return graph.obstacles(t.script_catalog, t.execution_history, t.landing_files)
+
+
+def rerun_plan(spark: SparkSession, root: str, names: TableNames | None = None) -> DataFrame:
+    """The scripts to run again after landing files changed, in waves."""
+    t = _tables(spark, root, names)
+    return graph.rerun_plan(t.script_catalog, t.landing_files, t.processed_files)
+
+
 def dependency_cycles(spark: SparkSession, root: str, names: TableNames | None = None) -> DataFrame:
     """Scripts on dependency cycles, grouped into cycles."""
     return graph.dependency_cycles(_tables(spark, root, names).script_catalog)

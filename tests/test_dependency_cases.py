@@ -1,5 +1,7 @@
 """A hand-built catalog covering every readiness case, and brute-force checks of the graph jobs."""
 
+import datetime as dt
+import json
 import os
 from collections import defaultdict, deque
 
@@ -247,12 +249,25 @@ def test_closure_matches_bfs(real):
     assert got == expected
 
 
+def _chains(df):
+    """Each script's wave, and the chain that its next steps lead through."""
+    rows = {r.script_id: r for r in df.collect()}
+    out = {}
+    for i, r in rows.items():
+        path = [i]
+        while rows[path[-1]].next_id is not None:
+            path.append(rows[path[-1]].next_id)
+        assert path[-1] == r.first_id
+        out[i] = (r.wave, path)
+    return out
+
+
 def test_critical_paths_on_small_catalog(catalog, history, landing):
-    got = {r.script_id: (r.wave, list(r.path)) for r in graph.critical_paths(catalog, history, landing).collect()}
+    got = _chains(graph.critical_paths(catalog, history, landing))
     assert got == {2: (0, [2]), 11: (0, [11]), 3: (1, [3, 2]), 4: (2, [4, 3, 2]), 5: (3, [5, 4, 3, 2])}
 
 
-def test_critical_paths_match_pointer_walk(real):
+def test_critical_paths_match_a_walk(real):
     t, (rows, names, done) = real
     cat, hist, land = t["script_catalog"], t["execution_history"], t["landing_files"]
     waves = {r.script_id: r.wave for r in graph.dependency_waves(cat, hist, land).collect() if r.wave is not None}
@@ -268,11 +283,93 @@ def test_critical_paths_match_pointer_walk(real):
         while path[-1] in step:
             path.append(step[path[-1]])
         expected[i] = (w, path)
-    got = {r.script_id: (r.wave, list(r.path)) for r in graph.critical_paths(cat, hist, land).collect()}
+    got = _chains(graph.critical_paths(cat, hist, land))
     assert got == expected
     assert all(len(p) == w + 1 for w, p in got.values())
 
 
+def _runnable(pending, names, done):
+    """The pending scripts that can run eventually, by running whatever can run until nothing does."""
+    ran, before = set(), -1
+    while len(ran) != before:
+        before = len(ran)
+        for i, r in pending.items():
+            if set(_split(r.dependencies)) <= names and {int(x) for x in _split(r.sql_dependencies)} <= done | ran:
+                ran.add(i)
+    return ran
+
+
+def _obstacles_by_removal(rows, names, done):
+    pending = {r.script_id: r for r in rows if r.execution_status != "SUCCESS"}
+    direct = defaultdict(set)
+    for i, r in pending.items():
+        for name in set(_split(r.dependencies)) - names:
+            direct["file", name].add(i)
+        for dep_id in {int(x) for x in _split(r.sql_dependencies)} - done - set(pending):
+            direct["script", str(dep_id)].add(i)
+    base = _runnable(pending, names, done)
+    out = set()
+    for (kind, name), listed in direct.items():
+        with_it = (names | {name}, done) if kind == "file" else (names, done | {int(name)})
+        out.add((kind, name, len(listed), len(_runnable(pending, *with_it) - base)))
+    return out
+
+
+def test_obstacles_on_small_catalog(spark, catalog, history, landing):
+    got = {tuple(r) for r in graph.obstacles(catalog, history, landing).collect()}
+    # Script 7 waits behind 6; nothing frees the cycle of 8 and 9.
+    assert got == {("file", "missing.csv", 1, 2), ("script", "99", 1, 1)}
+
+
+def test_obstacles_match_removing_each(real):
+    t, (rows, names, done) = real
+    got = [tuple(r) for r in graph.obstacles(t["script_catalog"], t["execution_history"], t["landing_files"]).collect()]
+    expected = _obstacles_by_removal(rows, names, done)
+    assert len(got) == len(expected) and set(got) == expected
+    assert any(freed > direct for *_, direct, freed in got)
+
+
+def test_rerun_plan_on_small_catalog(spark, catalog):
+    day = dt.datetime(2026, 3, 1)
+    listing = [("a.csv", day.replace(day=5)), ("b.csv", day.replace(day=5)), ("c.csv", day.replace(day=5)), ("missing.csv", day)]
+    land = spark.createDataFrame(listing, "file_name string, modified_at timestamp_ntz")
+    records = [(1, day, '["a.csv", "b.csv", "missing.csv"]'), (2, day.replace(day=5), '["b.csv"]'), (3, day, None)]
+    ledger_rows = spark.createDataFrame(records, "ledger_id long, recorded_at timestamp_ntz, file_names string")
+    got = {r.script_id: (list(r.changed_files), r.rerun_wave) for r in graph.rerun_plan(catalog, land, ledger_rows).collect()}
+    assert got == {
+        2: (["a.csv"], 0), 3: (["a.csv"], 1), 4: ([], 2), 5: ([], 3), 8: ([], None), 9: ([], None), 10: ([], 1)
+    }
+
+
+def test_rerun_plan_matches_a_walk(spark, real, data_root):
+    t, (rows, _names, _done) = real
+    processed = spark.read.parquet(os.path.join(data_root, "sf0.01", "processed_files.parquet"))
+    recorded = {}
+    for r in processed.collect():
+        for name in json.loads(r.file_names or "[]"):
+            recorded[name] = max(recorded.get(name, r.recorded_at), r.recorded_at)
+    changed = {r.file_name for r in t["landing_files"].collect() if r.file_name in recorded and r.modified_at > recorded[r.file_name]}
+    own = {r.script_id: sorted(set(_split(r.dependencies)) & changed) for r in rows}
+    parents = {r.script_id: {int(x) for x in _split(r.sql_dependencies)} for r in rows}
+    affected = {i for i, files in own.items() if files}
+    while more := {i for i in parents if i not in affected and parents[i] & affected}:
+        affected |= more
+    wave = {}
+    while free := {i for i in affected - set(wave) if parents[i] & affected <= set(wave)}:
+        wave |= {i: max((wave[p] + 1 for p in parents[i] & affected), default=0) for i in free}
+    got = {r.script_id: (list(r.changed_files), r.rerun_wave) for r in graph.rerun_plan(t["script_catalog"], t["landing_files"], processed).collect()}
+    assert got == {i: (own[i], wave.get(i)) for i in affected} and affected
+
+
+def test_rounds_shrink_along_a_chain(spark, tmp_path):
+    nodes = spark.range(12).withColumnRenamed("id", "node")
+    edges = spark.range(1, 12).selectExpr("id AS child", "id - 1 AS parent")
+    waves = graph.release_in_waves(nodes, edges, str(tmp_path / "rounds"))
+    assert {(r.node, r.wave) for r in waves.collect()} == {(i, i) for i in range(12)}
+    sizes = {r.wave: r["count"] for r in spark.read.parquet(str(tmp_path / "rounds")).groupBy("wave").count().collect()}
+    assert sizes == {0: 12, **{i: 12 - i for i in range(1, 12)}}
+
+
 def test_nothing_pending(spark):
     rows = [(1, "a", "p", None, None, "SUCCESS", None, None), (2, "b", "p", None, "1", "SUCCESS", None, None)]
     cat = spark.createDataFrame(rows, SCRIPT_CATALOG_SCHEMA)
@@ -293,8 +390,6 @@ def test_closure_from_a_root_outside_the_catalog(catalog):
 
 
 def test_landing_file_staleness(spark):
-    import datetime as dt
-
     day = dt.datetime(2026, 3, 1)
     rows = [
         (1, "a", "p", "old.csv", None, "SUCCESS", None, None),

@@ -136,7 +136,7 @@ def test_shop_totals_stream_equals_batch(spark):
     jobs.run_until_caught_up(jobs.shop_totals(spark, src + "/*", ckpt, out))
     df.write.mode("append").parquet(src + "/b2")
     jobs.run_until_caught_up(jobs.shop_totals(spark, src + "/*", ckpt, out))
-    got = {r.shop_id: (r.n_orders, r.total_amount, r.mean_amount) for r in spark.read.parquet(out).collect()}
+    got = {r.shop_id: (r.n_orders, r.total_amount, r.mean_amount) for r in jobs.read_latest(spark, out).collect()}
     both = pd.concat([df.limit(3).toPandas(), df.toPandas()])
     both = both[both.shop_id.notna()]
     want = {
@@ -172,7 +172,7 @@ def test_last_success_stream_takes_late_rows(spark):
     jobs.run_until_caught_up(jobs.last_success_times(spark, src + "/*", ckpt, out))
     early.write.parquet(src + "/b2")
     jobs.run_until_caught_up(jobs.last_success_times(spark, src + "/*", ckpt, out))
-    got = {r.script_id: r.last_execution for r in spark.read.parquet(out).collect()}
+    got = {r.script_id: r.last_execution for r in jobs.read_latest(spark, out).collect()}
     assert got == {1: dt.datetime(2026, 3, 9), 2: None}
 
 
@@ -184,7 +184,7 @@ def test_shop_totals_in_one_file_batches(spark):
     query = jobs.shop_totals(spark, src, ckpt, out, max_files=1)
     jobs.run_until_caught_up(query)
     assert len(query.recentProgress) >= 3
-    got = {r.shop_id: r.n_orders for r in spark.read.parquet(out).collect()}
+    got = {r.shop_id: r.n_orders for r in jobs.read_latest(spark, out).collect()}
     assert got == {1: 2, 2: 2, 3: 1}
 
 
