@@ -41,6 +41,21 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
     return out.drop("_part", "_mono", "_offset")
 
 
+def with_running_total(df: DataFrame, order: str, value: str, name: str) -> DataFrame:
+    """Add ``name``, the sum of ``value`` over all rows up to this one by ``order``, a column without repeats.
+
+    The rows are range-partitioned and summed per partition; each partition then
+    starts from the total of those before it.
+    """
+    ranges = checkpoint(df.repartitionByRange(order).withColumn("_part", F.spark_partition_id()))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranges.groupBy("_part").agg(F.sum(value).alias("_total"))
+    starts = totals.select("_part", F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_start"))
+    within = Window.partitionBy("_part").orderBy(order)
+    running = (F.col("_start") + F.sum(value).over(within)).alias(name)
+    return ranges.join(F.broadcast(starts), "_part").select(*df.columns, running)
+
+
 def top_k_per_group(
     df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int, name: str = "rank"
 ) -> DataFrame:

@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.runs import run_fields, run_status
+from quarry.operators.ranking import with_running_total
 from quarry.session import checkpoint
 from quarry.sources.tables import read_if_exists
 
@@ -92,6 +93,62 @@ def run_summary(run_results: DataFrame) -> DataFrame:
     )
 
 
+def cluster_load(run_results: DataFrame) -> DataFrame:
+    """(hour_start, peak_running, mean_running) for every clock hour in which some run was active.
+
+    A run is active from ``finished_at`` minus its duration (included) until
+    ``finished_at`` (excluded).  Runs without a duration above 0 are left out.
+
+    Every start counts +1 and every end -1.  Their running sum is the number of
+    active runs from one such instant to the next, so no two runs are compared, and
+    a long run is two events however many hours it spans.  Hours are put together
+    from the events within them and the number of runs that reach into them.
+    """
+    hour_length = 3_600_000_000
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    end = (F.expr("CAST(CAST(_since AS INTERVAL SECOND) AS DECIMAL(20, 6))") * 1_000_000).cast("long")
+    runs = classified_runs(run_results).where("execution_duration > 0").withColumn("_since", F.col("finished_at") - epoch)
+    events = runs.select(
+        F.explode(
+            F.array(
+                F.struct((end - F.col("execution_duration") * 1_000_000).alias("at"), F.lit(1).alias("change")),
+                F.struct(end.alias("at"), F.lit(-1).alias("change")),
+            )
+        ).alias("e")
+    ).select("e.*")
+    changes = events.groupBy("at").agg(F.sum("change").alias("change"))
+    changes = with_running_total(changes, "at", "change", "running")
+    hours = (
+        changes.groupBy(F.expr(f"at - pmod(at, {hour_length})").alias("start"))
+        .agg(
+            F.min("at").alias("first"),
+            F.max("running").alias("peak"),
+            F.max_by("running", "at").alias("after"),
+            F.sum("change").alias("change"),
+            F.sum(F.col("change") * (hour_length - F.expr(f"pmod(at, {hour_length})"))).alias("gained"),
+        )
+        .withColumn("before", F.col("after") - F.col("change"))
+    )
+    # One row per clock hour with events, so few that one task can order them.
+    following = F.lead("start").over(Window.orderBy("start"))
+    hours = hours.withColumn("next", following)
+    reaching_in = F.when(F.col("first") > F.col("start"), F.col("before"))
+    with_events = hours.select(
+        "start", F.greatest("peak", reaching_in).alias("peak"), (F.col("before") * hour_length + F.col("gained")).alias("busy")
+    )
+    between = F.sequence(F.col("start") + hour_length, F.col("next") - hour_length, F.lit(hour_length))
+    without_events = hours.where((F.col("after") > 0) & (F.col("next") > F.col("start") + hour_length)).select(
+        F.explode(between).alias("start"), F.col("after").alias("peak"), (F.col("after") * hour_length).alias("busy")
+    )
+    every = with_events.unionByName(without_events).where("busy > 0")
+    since = F.make_dt_interval(hours=(F.col("start") / hour_length).cast("int"))
+    return every.select(
+        (epoch + since).alias("hour_start"),
+        F.col("peak").cast("long").alias("peak_running"),
+        (F.col("busy") / hour_length).alias("mean_running"),
+    )
+
+
 def successes(history: DataFrame) -> DataFrame:
     return history.where(F.col("status") == F.lit(SUCCESS))
 

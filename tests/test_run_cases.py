@@ -153,3 +153,25 @@ def test_only_whole_json_payloads_count(spark):
     df = spark.createDataFrame([(k,) for k in cases], "payload string")
     rows = df.select("payload", *run_fields(df.payload)).collect()
     assert {r.payload: (r.result_state, r.execution_duration) for r in rows} == cases
+
+
+def test_cluster_load_by_hand(spark):
+    """Made-up runs: touching ones, one that spans hours without events, one that ends on the hour, unusable ones."""
+    def run(i, end, seconds):
+        return (i, 1, end, None if seconds is None else '{"execution_duration": %s}' % seconds)
+
+    at = dt.datetime(1969, 12, 31, 22)
+    hour = dt.timedelta(hours=1)
+    rows = [
+        run(1, at + hour / 2, 600), run(2, at + hour / 2 + dt.timedelta(seconds=600), 600),  # one after the other
+        run(3, at + 5 * hour, 4 * 3600 + 1800), run(3, at + 5 * hour, 4 * 3600 + 1800),
+        run(4, at + 5 * hour + dt.timedelta(microseconds=1), 1),
+        run(5, at, 0), run(6, at, -5), run(7, at, None), (8, 1, at, '{"execution_duration": 9'), run(9, at, '"x"'),
+    ]
+    df = spark.createDataFrame(rows, "run_id long, script_id long, finished_at timestamp_ntz, payload string")
+    got = {r.hour_start: (r.peak_running, r.mean_running) for r in ops.cluster_load(df).collect()}
+    assert list(map(len, got.values())) == [2] * 6
+    assert {h: p for h, (p, _) in got.items()} == {at: 2, at + hour: 1, at + 2 * hour: 1, at + 3 * hour: 1, at + 4 * hour: 2, at + 5 * hour: 1}
+    assert abs(sum(m for _, m in got.values()) * 3600 - (600 + 600 + 4 * 3600 + 1800 + 1)) < 1e-6
+    assert got[at + 2 * hour] == (1, 1.0)
+    assert ops.cluster_load(df.limit(0)).collect() == []
