@@ -310,7 +310,7 @@ def newly_ready(spark: SparkSession, root: str, names: TableNames | None = None)
 
 
 # Run results classified per distinct run, as the run jobs do.
-_BATCH_SUCCESS_SQL = """
+BATCH_SUCCESS_CTE = """
 batch_ok AS (
   SELECT DISTINCT script_id FROM (SELECT DISTINCT ON (run_id) script_id, payload FROM run_results) r
   WHERE json_valid(payload)
@@ -319,7 +319,7 @@ batch_ok AS (
 """
 
 NEWLY_READY_SQL = f"""
-WITH {DEPENDENCY_CTES}, {_BATCH_SUCCESS_SQL}
+WITH {DEPENDENCY_CTES}, {BATCH_SUCCESS_CTE}
 SELECT p.script_id FROM pending p
 WHERE p.script_id NOT IN (SELECT script_id FROM miss)
   AND p.script_id IN (SELECT script_id FROM unmet)

@@ -76,6 +76,13 @@ def work_path(spark: SparkSession, label: str) -> str:
     return f"{root}/quarry-work/{label}-{uuid.uuid4().hex}"
 
 
+def hadoop_path(spark: SparkSession, path: str):
+    """``path`` as a Hadoop path, qualified with its file system, and that file system."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = found.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return files.makeQualified(found), files
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Reliable, eager checkpoint into the shared folder; cuts the lineage."""
     checkpoint_root(df.sparkSession)

@@ -60,6 +60,14 @@ SCRIPT_CATALOG_SCHEMA = T.StructType(
     ]
 )
 
+LANDING_FILES_SCHEMA = T.StructType(
+    [
+        T.StructField("file_name", T.StringType()),
+        T.StructField("size_bytes", T.LongType()),
+        T.StructField("modified_at", T.TimestampNTZType()),
+    ]
+)
+
 PROCESSED_FILES_SCHEMA = T.StructType(
     [
         T.StructField("ledger_id", T.LongType()),
