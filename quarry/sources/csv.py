@@ -1,16 +1,22 @@
 """Headed CSV order exports: typed scans and a quarantining ingest.
 
 CSV text keeps its spaces: leading and trailing white space is never
-trimmed, an empty field is NULL, and timestamps are ISO text.
+trimmed, an empty field is NULL, and timestamps are ISO text.  A line break
+inside quotes belongs to its record, so a file is read by one task from
+start to end; exports of many files are read in parallel.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import csv
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.session import materialize, work_path
 from quarry.sources.tables import SHOP_ORDERS_SCHEMA
 
 # Reader options shared by every CSV scan of order exports.
@@ -19,49 +25,85 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "PERMISSIVE",
+    "multiLine": "true",
 }
 
-# Columns that must hold integers for an order line to be usable.
-REQUIRED_INTEGER_COLUMNS = ("order_id", "shop_id", "user_id", "order_amount")
+# What stands before a quote inside a quoted field: a backslash, as Spark writes it.  Many other programs double the quote.
+ESCAPE = "\\"
+
+# Columns that an order record can't do without.
+REQUIRED_COLUMNS = ("order_id", "shop_id", "user_id", "order_amount")
 
 
 def read_order_csv(
-    spark: SparkSession, path: str, schema: T.StructType | None = SHOP_ORDERS_SCHEMA
+    spark: SparkSession, path: str, schema: T.StructType | None = SHOP_ORDERS_SCHEMA, escape: str = ESCAPE
 ) -> DataFrame:
     """Read headed order CSV files with a declared schema, or with inferred types when ``schema`` is None."""
-    reader = spark.read.options(**CSV_OPTIONS)
+    reader = spark.read.options(**CSV_OPTIONS, escape=escape)
     if schema is None:
         return reader.option("inferSchema", "true").csv(path)
     return reader.schema(schema).csv(path)
 
 
-def _text_schema(schema: T.StructType) -> str:
-    return ", ".join(f"`{f.name}` STRING" for f in schema.fields)
-
+def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+    """The files of an export, grouped by the column names of their first line.
 
-def parse_order_lines(spark: SparkSession, path: str, schema: T.StructType = SHOP_ORDERS_SCHEMA) -> DataFrame:
-    """Every data line of the CSV files with its raw text, typed fields and, if unusable, a reason.
-
-    Lines are read as text so each keeps its raw form; header lines (equal to
-    the column names joined by commas) and blank lines are not data.
+    One row per file comes to the driver, as with every listing of files.
     """
-    header = ",".join(f.name for f in schema.fields)
     lines = spark.read.text(path).select(
-        F.col("value").alias("raw_line"), F.col("_metadata.file_path").alias("source_file")
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("line"),
+        "value",
     )
-    data = lines.where((F.col("raw_line") != F.lit(header)) & (F.trim(F.col("raw_line")) != F.lit("")))
-    fields = F.from_csv(F.col("raw_line"), _text_schema(schema), {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"})
-    parsed = data.select("raw_line", "source_file", fields.alias("_f"))
-    typed = [F.col(f"_f.`{f.name}`").try_cast(f.dataType).alias(f.name) for f in schema.fields]
-    reason = F.lit(None).cast("string")
-    for name in reversed(REQUIRED_INTEGER_COLUMNS):
-        text = F.col(f"_f.`{name}`")
-        reason = (
-            F.when(text.isNull(), F.lit(f"{name} is empty"))
-            .when(text.try_cast("long").isNull() | ~text.rlike(r"^\s*[+-]?[0-9]+\s*$"), F.lit(f"{name} is not an integer"))
-            .otherwise(reason)
+    headers = lines.where("start = 0").groupBy("file").agg(F.min_by("value", "line").alias("header"))
+    found = headers.groupBy("header").agg(F.collect_list("file").alias("files")).collect()
+    return {tuple(next(csv.reader([r.header.lstrip("\ufeff")]))): r.files for r in found}
+
+
+def _literal_path(url: str) -> str:
+    """A file's URL as a path for a reader, which would take some characters for wildcards."""
+    return re.sub(r"([\[\]{}*?\\])", r"\\\1", unquote(url))
+
+
+def order_records(
+    spark: SparkSession, path: str, schema: T.StructType = SHOP_ORDERS_SCHEMA, escape: str = ESCAPE
+) -> DataFrame:
+    """Every data record of headed CSV files: typed columns, ``raw_record``, ``source_file`` and ``reason``.
+
+    Columns are matched by the names in each file's header, in any order;
+    columns that the schema lacks are ignored, and those that a file lacks are
+    NULL.  ``reason`` says why a record is unusable: a required column is empty, a
+    field can't be read as its declared type, or there are too many fields.
+    """
+    parts = []
+    headers = _files_by_header(spark, path)
+    for header, files in headers.items():
+        # Spark keeps the raw text of records that are shorter than the schema, so two columns more than any has.
+        columns = [f"_{i}" for i in range(len(header))] + ["_more", "_most"]
+        text = ", ".join(f"{name} STRING" for name in [*columns, "_raw"])
+        reader = spark.read.options(**CSV_OPTIONS, escape=escape, columnNameOfCorruptRecord="_raw").schema(text)
+        records = reader.csv(path if len(headers) == 1 else [_literal_path(file) for file in files])
+        reason = F.when(F.col("_more").isNotNull(), F.lit("too many fields"))
+        typed = []
+        for field in schema.fields:
+            value = F.col(f"_{header.index(field.name)}") if field.name in header else F.lit(None).cast("string")
+            typed.append(value.try_cast(field.dataType).alias(field.name))
+            if field.name in REQUIRED_COLUMNS:
+                reason = reason.when(value.isNull(), F.lit(f"{field.name} is empty"))
+            unreadable = value.isNotNull() & value.try_cast(field.dataType).isNull()
+            reason = reason.when(unreadable, F.lit(f"{field.name} is not of type {field.dataType.simpleString()}"))
+        raw = F.coalesce("_raw", F.to_csv(F.struct(*columns)))
+        parts.append(
+            records.select(*typed, raw.alias("raw_record"), F.col("_metadata.file_path").alias("source_file"), reason.alias("reason"))
         )
-    return parsed.select("raw_line", "source_file", *typed, reason.alias("reason"))
+    if not parts:
+        text = T.StructType([*schema.fields, *(T.StructField(x, T.StringType()) for x in ("raw_record", "source_file", "reason"))])
+        return spark.createDataFrame([], text)
+    every = parts[0]
+    for part in parts[1:]:
+        every = every.unionByName(part)
+    return every
 
 
 def ingest_order_exports(
@@ -70,29 +112,21 @@ def ingest_order_exports(
     clean_path: str,
     quarantine_path: str,
     schema: T.StructType = SHOP_ORDERS_SCHEMA,
+    escape: str = ESCAPE,
 ) -> tuple[DataFrame, DataFrame]:
     """Split CSV order exports into a clean order table and a quarantine table.
 
-    Writes usable lines (typed, one row per line, text unchanged) to
-    ``clean_path`` and unusable ones (raw text, source file, reason) to
-    ``quarantine_path``.  The text is parsed once: the parsed lines stay
-    cached (spilling to disk) for the two writes, and a lost partition is
-    parsed again from its file.  Returns the clean table and a one-row report
-    of the usable and quarantined counts.
+    Writes usable records (typed, text unchanged) to ``clean_path`` and
+    unusable ones (raw text, source file, reason) to ``quarantine_path``; see
+    :func:`order_records`.  The text is parsed once, into a table that both are
+    taken from.  Returns the clean table and a one-row report of the usable and
+    quarantined counts.
     """
-    lines = parse_order_lines(spark, path, schema).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        lines.where(F.col("reason").isNull()).select(*[f.name for f in schema.fields]).write.mode(
-            "errorifexists"
-        ).parquet(clean_path)
-        lines.where(F.col("reason").isNotNull()).select("raw_line", "source_file", "reason").write.mode(
-            "errorifexists"
-        ).parquet(quarantine_path)
-    finally:
-        lines.unpersist()
-    clean = spark.read.parquet(clean_path)
-    quarantined = spark.read.parquet(quarantine_path)
-    report = clean.agg(F.count(F.lit(1)).alias("n_usable")).select(
-        "n_usable", quarantined.agg(F.count(F.lit(1))).scalar().alias("n_quarantined")
-    )
-    return clean, report
+    records = materialize(order_records(spark, path, schema, escape), work_path(spark, "order-records"))
+    clean = records.where("reason IS NULL").select(*[f.name for f in schema.fields])
+    clean.write.mode("errorifexists").parquet(clean_path)
+    unusable = records.where("reason IS NOT NULL").select("raw_record", "source_file", "reason")
+    unusable.write.mode("errorifexists").parquet(quarantine_path)
+    usable = F.count_if(F.col("reason").isNull()).alias("n_usable")
+    report = records.agg(usable, F.count("reason").alias("n_quarantined"))
+    return spark.read.parquet(clean_path), materialize(report, work_path(spark, "order-report"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from quarry.operators import ledger
 from quarry.session import work_path
 from quarry.sources import csv as csv_source
+from quarry.sources import versions
 from quarry.sources.files import file_inventory
 from quarry.sources.tables import SHOP_ORDERS_SCHEMA
 from quarry.streaming import jobs
@@ -128,6 +129,102 @@ def test_ingest_quarantines_unusable_lines(spark):
     assert (r.n_usable, r.n_quarantined) == (4, 4)
 
 
+HEADER = "order_id,shop_id,user_id,order_amount,total_items,payment_method,created_at"
+# Made-up export files: line breaks, quotes and commas in fields, other column orders, and records with faults.
+EXPORTS = {
+    "a [1].csv": HEADER + '\n1,2,3,4,5,"Visa\ncard, ""gold"" ",2026-03-05T00:00:00.000000\n\n2,2,3,4,,,\n1,2,3,4,5,"",\n',
+    "b.csv": "created_at,payment_method,order_amount,user_id,shop_id,order_id,extra\n2026-03-06T00:00:00,cash,40,30,20,10,x\n",
+    "c.csv": '"order_id","shop_id","user_id","order_amount"\n11,2,3,4\n' + HEADER + "\n",
+    "d.csv": HEADER
+    + '\n1,2,3,,5,Visa,\n1,2,3,4,x9,Visa,\n1,2,3,5.5,5,"two\nlines",\n1,2,3,4,5,Visa,yesterday\n1\n1,2,3,4,5,Visa,,9\n1,2,3,4,5,Visa,,9,9\n'
+    + "1,2,3,4,5,Visa,,9,9,9\n",
+    "empty.csv": "",
+}
+
+
+def test_order_exports_by_record(spark, tmp_path):
+    for name, text in EXPORTS.items():
+        (tmp_path / name).write_text(text)
+    quarantine = work_path(spark, "test-quarantine")
+    clean, report = csv_source.ingest_order_exports(spark, str(tmp_path), work_path(spark, "test-clean"), quarantine, escape='"')
+    first = (1, 2, 3, 4, 5)
+    assert sorted(map(tuple, clean.collect()), key=str) == sorted(
+        [
+            (*first, 'Visa\ncard, "gold" ', dt.datetime(2026, 3, 5)), (2, 2, 3, 4, None, None, None), (*first, None, None),
+            (10, 20, 30, 40, None, "cash", dt.datetime(2026, 3, 6)), (11, 2, 3, 4, None, None, None),
+        ],
+        key=str,
+    )
+    bad = {r.raw_record: r.reason for r in spark.read.parquet(quarantine).collect()}
+    assert bad == {
+        HEADER: "too many fields",
+        "1,2,3,,5,Visa,": "order_amount is empty",
+        "1,2,3,4,x9,Visa,": "total_items is not of type bigint",
+        '1,2,3,5.5,5,"two\nlines",': "order_amount is not of type bigint",
+        "1,2,3,4,5,Visa,yesterday": "created_at is not of type timestamp_ntz",
+        "1": "shop_id is empty",
+        "1,2,3,4,5,Visa,,9": "too many fields",
+        "1,2,3,4,5,Visa,,9,9": "too many fields",
+        "1,2,3,4,5,Visa,,9,9,9": "too many fields",
+    }
+    assert tuple(report.first()) == (5, 9)
+
+
+def test_export_without_files(spark, tmp_path):
+    (tmp_path / "empty.csv").write_text("")
+    clean, report = csv_source.ingest_order_exports(spark, str(tmp_path), str(tmp_path / "clean"), str(tmp_path / "bad"))
+    assert clean.count() == 0 and tuple(report.first()) == (0, 0)
+
+
+def test_file_filled_after_it_was_seen_empty_is_reported_once(spark, tmp_path):
+    folder, ckpt, out = tmp_path / "landing", str(tmp_path / "ckpt"), str(tmp_path / "out")
+    folder.mkdir()
+
+    def reported():
+        jobs.run_until_caught_up(jobs.file_arrivals(spark, str(folder), ckpt, out))
+        return sorted(r.file_name for r in spark.read.parquet(out).collect())
+
+    (folder / "late.csv").write_text("")
+    (folder / "first.csv").write_text("x")
+    (folder / "_SUCCESS").write_text("x")
+    assert reported() == ["first.csv"]
+    (folder / "late.csv").write_text("x")
+    (folder / "first.csv").write_text("rewritten")
+    assert reported() == ["first.csv", "late.csv"]
+    (folder / "other.csv").write_text("x")
+    assert reported() == ["first.csv", "late.csv", "other.csv"]
+
+
+def test_versions_switch_together_and_old_ones_go(spark, tmp_path):
+    path = str(tmp_path / "set")
+    assert versions.current_version(spark, path) is None
+    writer = versions.VersionWriter(spark, path)
+    for i in range(1, 4):
+        writer.publish(a=spark.range(i), b=spark.range(10 * i))
+    assert (versions.read_current(spark, path, "a").count(), versions.read_current(spark, path, "b").count()) == (3, 30)
+    assert len(list((tmp_path / "set").glob("version-*"))) == 2
+    spark.range(7).write.parquet(f"{path}/version-unfinished/a")  # a run that broke off before its commit
+    assert versions.read_current(spark, path, "a").count() == 3
+    # A later run goes on from there and leaves alone what it did not write.
+    versions.VersionWriter(spark, path).publish(a=spark.range(4))
+    assert versions.read_current(spark, path, "a").count() == 4
+    assert len(list((tmp_path / "set").glob("version-*"))) == 4
+
+
+def test_folder_entries_see_everything(spark, tmp_path):
+    from quarry.sources import files
+
+    names = ["a, b.csv", ".hidden", "_SUCCESS", "é.csv", "new\nline", "100% +.csv"]
+    for name in names:
+        (tmp_path / name).write_text("")
+    (tmp_path / "sub").mkdir()
+    (tmp_path / "sub" / "inner.csv").write_text("x")
+    assert sorted(r.file_name for r in files.folder_entries(spark, str(tmp_path)).collect()) == sorted([*names, "sub"])
+    assert files.folder_entries(spark, str(tmp_path / "sub")).count() == 1
+    (tmp_path / "none").mkdir()
+    assert files.folder_entries(spark, str(tmp_path / "none")).count() == 0
+
+
 def test_shop_totals_stream_equals_batch(spark):
     src = work_path(spark, "test-orders-stream")
     ckpt, out = work_path(spark, "test-aov-ckpt"), work_path(spark, "test-aov-out")
