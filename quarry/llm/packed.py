@@ -16,6 +16,8 @@ import numpy as np
 import pyarrow as pa
 
 CHUNK_BYTES = 1 << 20
+#: Each byte of a chunk of byte units takes over a hundred bytes of arrays, so those chunks are smaller.
+SMALL_CHUNK_BYTES = 1 << 18
 _BASE = 0x9E3779B97F4A7C15
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 _BYTE_VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -85,6 +87,19 @@ class RunHash:
         return mix((self.sums[stop] - self.sums[start]) * down[start])
 
 
+def _hashed(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The hash of the bytes of each unit, computed for about a chunk's worth of text at a time."""
+    values = np.empty(len(starts), np.uint64)
+    first = 0
+    while first < len(starts):
+        last = max(first + 1, int(np.searchsorted(ends, starts[first] + CHUNK_BYTES, side="right")))
+        begin, stop = starts[first], ends[last - 1]
+        hashes = RunHash(_BYTE_VALUES[data[begin:stop]])
+        values[first:last] = hashes(starts[first:last] - begin, ends[first:last] - begin)
+        first = last
+    return values
+
+
 def byte_units(chunk: Chunk) -> Units:
     at = np.arange(len(chunk.data))
     return Units(_BYTE_VALUES[chunk.data], chunk.offsets, at, at + 1)
@@ -100,7 +115,7 @@ def word_units(chunk: Chunk, separators: np.ndarray = _SPACE) -> Units:
     both = cut[word[cut] & word[cut + 1]]  # two texts that meet in the middle of a word
     first[both] = last[both] = True
     starts, ends = np.flatnonzero(first), np.flatnonzero(last)
-    values = RunHash(_BYTE_VALUES[chunk.data])(starts, ends)
+    values = _hashed(chunk.data, starts, ends)
     return Units(values, np.searchsorted(starts, chunk.offsets), starts, ends)
 
 
@@ -114,7 +129,7 @@ def line_units(chunk: Chunk) -> Units:
     ink = np.concatenate(([0], np.cumsum(~_SPACE[chunk.data])))
     full = ink[ends] > ink[starts]
     starts, ends = starts[full], ends[full]
-    values = RunHash(_BYTE_VALUES[chunk.data])(starts, ends)
+    values = _hashed(chunk.data, starts, ends)
     return Units(values, np.searchsorted(starts, chunk.offsets), starts, ends)
 
 

@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from quarry.llm.packed import Chunk, RunHash, Units, chunks, window_starts
+from quarry.llm.packed import CHUNK_BYTES, Chunk, RunHash, Units, chunks, window_starts
 from quarry.llm.tables import Scratch, texts
 
 _ANCHORS = "row long, id long, start int, n int, key long, first long"
@@ -61,6 +61,7 @@ class Repeats:
     units: Callable[[Chunk], Units]
     anchors: Callable[[Units, np.ndarray, int], np.ndarray]
     where: str
+    chunk_bytes: int = CHUNK_BYTES
 
 
 def _local(units: Units, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -73,7 +74,7 @@ def _anchor_rows(spec: Repeats):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, ids = (batch.column(x).to_numpy(zero_copy_only=False) for x in ("row", "id"))
-            for chunk in chunks(batch.column("text")):
+            for chunk in chunks(batch.column("text"), spec.chunk_bytes):
                 units = spec.units(chunk)
                 starts = window_starts(units.bounds, spec.length)
                 if not len(starts):
@@ -113,7 +114,7 @@ def _window_rows(spec: Repeats):
             flat = ranges.flatten()
             begin, count = (flat.field(i).to_numpy(zero_copy_only=False).astype(np.int64) for i in (0, 1))
             text_of = np.repeat(np.arange(len(batch)), sizes)
-            for chunk in chunks(batch.column("text")):
+            for chunk in chunks(batch.column("text"), spec.chunk_bytes):
                 units = spec.units(chunk)
                 lo, hi = np.searchsorted(text_of, [chunk.first, chunk.first + len(chunk)])
                 base = units.bounds[text_of[lo:hi] - chunk.first] + begin[lo:hi]

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.packed import RunHash, Units, byte_units, chunks, leftmost_minima
+from quarry.llm.packed import SMALL_CHUNK_BYTES, RunHash, Units, byte_units, chunks, leftmost_minima
 from quarry.llm.repeats import Repeats, covered, repeated_spans, with_spans
 from quarry.llm.tables import Scratch, numbered, own_id, read, texts
 
@@ -88,7 +88,7 @@ def _running(flags: np.ndarray) -> np.ndarray:
 
 def _kept_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for chunk in chunks(batch.column("text")):
+        for chunk in chunks(batch.column("text"), SMALL_CHUNK_BYTES):
             gone = covered(batch.column("spans"), chunk, chunk.offsets)
             before = np.concatenate(([False], gone[:-1]))  # is the byte before gone, in the same text?
             before[chunk.offsets[chunk.offsets < len(gone)]] = False
@@ -127,7 +127,7 @@ def remove_repeated_strings(documents: DataFrame, window: int = 400, batches: in
             indexes.add(suffixes.filter(F.pmod(F.xxhash64("row"), F.lit(batches)) == i).select("key"))
         return indexes.repeated().withColumn("first_place", F.lit(0).cast("long"))
 
-    spec = Repeats(window, window - window // 4 + 1, byte_units, sampled_suffixes, "elsewhere")
+    spec = Repeats(window, window - window // 4 + 1, byte_units, sampled_suffixes, "elsewhere", SMALL_CHUNK_BYTES)
     source = numbered(texts(documents), scratch)
     spans = repeated_spans(source, spec, scratch, repeated_keys)
     indexes.close()
