@@ -162,12 +162,12 @@ def repeated_spans(
     ``documents`` has ``id`` and ``text`` (see :func:`quarry.llm.tables.texts`) and
     ``row`` (see :func:`quarry.llm.tables.numbered`).  Ids only order the texts.
     ``repeated_keys`` may replace the search for anchor keys at several places;
-    it gets the anchor table and returns ``key`` and ``first_place``.
+    it gets the anchor table and returns ``key`` and ``first_place`` as a table written to ``scratch``.
     """
     where, length = spec.where, spec.length
     anchors = scratch.write(documents.mapInArrow(_anchor_rows(spec), _ANCHORS))
     # Written tables, so that a join with a key that very many rows have can be split.
-    keys = scratch.write(repeated_keys(anchors) if repeated_keys else _repeated(anchors, "key", where))
+    keys = repeated_keys(anchors) if repeated_keys else scratch.write(_repeated(anchors, "key", where))
     shared = scratch.write(
         anchors.join(keys, "key").withColumn("open", _is_repeat(where)).drop("first_place")
     )

@@ -125,12 +125,13 @@ def remove_repeated_strings(documents: DataFrame, window: int = 400, batches: in
     def repeated_keys(suffixes: DataFrame) -> DataFrame:
         for i in range(batches):
             indexes.add(suffixes.filter(F.pmod(F.xxhash64("row"), F.lit(batches)) == i).select("key"))
-        return indexes.repeated().withColumn("first_place", F.lit(0).cast("long"))
+        found = scratch.write(indexes.repeated().withColumn("first_place", F.lit(0).cast("long")))
+        indexes.close()
+        return found
 
     spec = Repeats(window, window - window // 4 + 1, byte_units, sampled_suffixes, "elsewhere", SMALL_CHUNK_BYTES)
     source = numbered(texts(documents), scratch)
     spans = repeated_spans(source, spec, scratch, repeated_keys)
-    indexes.close()
     kept = with_spans(source, spans).mapInArrow(
         _kept_bytes, "id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )
