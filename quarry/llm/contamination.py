@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.tables import Scratch, numbered, own_id, read, records, texts
+from quarry.llm.tables import Scratch, numbered, own_id, read, records, texts, word_pieces
 from quarry.llm.wordlists import words
 
 WINDOW = 10
@@ -51,10 +51,11 @@ def build_index(documents: DataFrame, terms: DataFrame, reach: int = WINDOW) ->
     ``documents`` has ``row`` and ``words``.  ``around`` holds the word itself and
     up to ``reach - 1`` words on both sides; ``before`` says how many come first.
     """
-    entries = documents.select("row", "words", F.posexplode("words").alias("at", "term")).join(terms, "term")
+    entries = word_pieces(documents, reach).select("*", F.posexplode("part").alias("place", "term"))
+    entries = entries.withColumn("at", F.col("first") + F.col("place")).filter("at >= start and at < stop")
     before = F.least("at", F.lit(reach - 1))
-    around = F.slice("words", F.col("at") - before + 1, before + reach)
-    return entries.select("term", "row", "at", before.alias("before"), around.alias("around"))
+    around = F.slice("part", F.col("place") - before + 1, before + reach)
+    return entries.join(terms, "term").select("term", "row", "at", before.alias("before"), around.alias("around"))
 
 
 def find_windows(index: DataFrame, windows: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from quarry.llm.tables import Scratch, numbered, own_id, read, texts
+from quarry.llm.tables import Scratch, numbered, own_id, read, texts, word_pieces
 from quarry.llm.wordlists import words
 
 #: Phrases that name a license wherever their words stand in a row.
@@ -93,19 +93,22 @@ def license_scan(documents: DataFrame, phrases: Sequence = PHRASES, notices: Seq
     scratch = Scratch(documents.sparkSession, "licenses")
     source = numbered(texts(documents).select("id", words("text").alias("words")), scratch)
     hashes = F.transform(
-        F.sequence(F.lit(1), F.size("words") - GRAM + 1),
-        lambda i: F.xxhash64(*(F.element_at("words", i + j) for j in range(GRAM))),
+        F.sequence(F.lit(1), F.size("part") - GRAM + 1),
+        lambda i: F.xxhash64(*(F.element_at("part", i + j) for j in range(GRAM))),
     )
-    grams = source.filter(F.size("words") >= GRAM).select("row", "words", F.posexplode(hashes).alias("at", "hash"))
+    longest = max((len(text.split()) for _, text in (*phrases, *notices)), default=GRAM)
+    pieces = word_pieces(source, longest).filter(F.size("part") >= GRAM)
+    grams = pieces.select("*", F.posexplode(hashes).alias("offset", "hash"))
+    grams = grams.withColumn("at", F.col("first") + F.col("offset")).filter("at >= start and at < stop")
     # The templates are a fixed list, so every task can hold them.
     templates = F.broadcast(_template_grams(documents.sparkSession, phrases, notices))
-    met = grams.join(templates, "hash").filter(F.slice("words", F.col("at") + 1, F.lit(GRAM)) == F.col("gram"))
+    met = grams.join(templates, "hash").filter(F.slice("part", F.col("offset") + 1, F.lit(GRAM)) == F.col("gram"))
 
     met = met.withColumn("diagonal", F.col("at") - F.col("place"))
     length = F.size("template_words")
     same = F.filter(
         F.sequence(F.lit(0), length - 1),
-        lambda i: F.get("words", F.col("diagonal") + i) == F.get("template_words", i),
+        lambda i: F.get("part", F.col("diagonal") - F.col("first") + i) == F.get("template_words", i),
     )
     pairs = F.transform(same, lambda i: F.struct(i.alias("place"), (-F.col("diagonal") - i).alias("back")))
     kind = ["row", "template", "label", "exact", "grams"]

@@ -48,6 +48,30 @@ def records(documents: DataFrame, scratch: Scratch) -> DataFrame:
     return numbered(documents.select(record, row_id().alias("id")), scratch)
 
 
+def word_pieces(documents: DataFrame, margin: int) -> DataFrame:
+    """The ``words`` of every ``row`` in pieces of bounded size: ``row``, ``start``, ``stop``, ``first`` and ``part``.
+
+    A piece stands for the words from ``start`` up to ``stop``.  Its ``part`` begins at
+    word ``first`` and also holds ``margin`` words on both sides, as far as there are
+    any.  Rows per word can then carry what stands around them instead of whole texts.
+    """
+    step = 2 * margin
+
+    def first(start: Column) -> Column:
+        return F.greatest(start - margin, F.lit(0))
+
+    pieces = F.transform(
+        F.sequence(F.lit(0), F.greatest(F.size("words") - 1, F.lit(0)), F.lit(step)),
+        lambda start: F.struct(
+            start.alias("start"),
+            (start + step).alias("stop"),
+            first(start).alias("first"),
+            F.slice("words", first(start) + 1, start + step + margin - first(start)).alias("part"),
+        ),
+    )
+    return documents.select("row", F.explode(pieces).alias("piece")).select("row", "piece.*")
+
+
 def own_id(column: str = "id") -> Column:
     """Undo :func:`row_id`: the id as the table had it."""
     return F.when(F.col(column) != NO_ID, F.col(column))

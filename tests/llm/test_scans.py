@@ -1,5 +1,6 @@
 """License scan and benchmark overlap against plain searches."""
 
+import random
 import re
 
 from pyspark.sql import functions as F
@@ -86,3 +87,26 @@ def test_overlap_of_texts_without_an_id(spark):
     left = contamination.without_contaminated(docs, benchmark)
     assert left.columns == docs.columns
     assert {(r.doc_id, r.text) for r in left.collect()} == {(None, "clean"), (None, None), (7, "also clean")}
+
+
+def test_long_texts(spark):
+    """Texts made up of few words and a very long one, which hold phrases and item words at all places."""
+    rnd = random.Random(4)
+    texts = [[rnd.choice("abc") for _ in range(rnd.randint(60, 200))] for _ in range(12)]
+    texts.append([f"w{i}" for i in range(300_000)])
+    phrase, item = ["under", "the", "mit", "license"], [rnd.choice("abc") for _ in range(6)]
+    for text in texts:
+        for _ in range(9):
+            at = rnd.randrange(len(text))
+            text[at:at] = phrase if rnd.random() < 0.5 else item
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+
+    def places(text, part):
+        return [at for at in range(len(text)) if text[at : at + len(part)] == part]
+
+    for r in licenses.license_scan(docs).collect():
+        found = places(texts[r.doc_id], phrase)
+        assert (r.n_base, r.first_word, r.last_word) == (len(found), min(found, default=None), max(found, default=None))
+    items = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    for r in contamination.contamination(docs, items).collect():
+        assert r.n_hit == len({at + i for at in places(texts[r.doc_id], item) for i in range(len(item))})
