@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.lists import distinct_sorted, parse_id_list, parse_name_list
-from quarry.operators.runs import completed_scripts
+from quarry.operators.runs import classified_runs, completed_scripts
 
 SUCCESS = "SUCCESS"
 
@@ -270,6 +270,34 @@ def newly_ready(
     return freed.select("script_id").join(batch_ok, "script_id", "left_anti")
 
 
+def premature_runs(catalog: DataFrame, history: DataFrame, run_results: DataFrame) -> DataFrame:
+    """Runs that started before all their upstream scripts had succeeded.
+
+    Returns ``run_id``, ``script_id``, ``started_at`` (the end minus the duration),
+    ``unmet_scripts`` (the upstream ids without a success by then, ascending) and
+    ``succeeded``, whether the run itself was a success.  Failures undo nothing, so an
+    upstream script's first success decides; one without a time counts as earlier than all.
+    """
+    runs = classified_runs(run_results)
+    good = F.col("status") == F.lit(SUCCESS)
+    successes = runs.where(good).select(F.col("script_id").alias("dep_id"), F.col("finished_at").alias("at"))
+    successes = successes.unionByName(
+        history.where(good).select(F.col("script_id").alias("dep_id"), F.col("execution_time").alias("at"))
+    )
+    first = successes.groupBy("dep_id").agg(F.min("at").alias("_first"), F.bool_or(F.col("at").isNull()).alias("_always"))
+    started = F.col("finished_at") - F.make_dt_interval(secs=F.col("execution_duration"))
+    needs = script_edges(catalog).join(first, "dep_id", "left")
+    met = F.coalesce(F.col("_always") | (F.col("_first") <= F.col("started_at")), F.lit(False))
+    return (
+        runs.select("run_id", "script_id", started.alias("started_at"), good.alias("succeeded"))
+        .join(needs, "script_id")
+        .where(~met)
+        .groupBy("run_id", "script_id", "started_at", "succeeded")
+        .agg(F.array_sort(F.collect_list("dep_id")).alias("unmet_scripts"))
+        .select("run_id", "script_id", "started_at", "unmet_scripts", "succeeded")
+    )
+
+
 def landing_file_staleness(catalog: DataFrame, history: DataFrame, landing: DataFrame) -> DataFrame:
     """Landing files pending scripts need that have not changed since their readers last succeeded.
 

@@ -342,9 +342,9 @@ def approx_distinct_users(orders: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     """Approximate distinct buyers per shop, plus a whole-table row with NULL shop.
 
     One HyperLogLog sketch per shop (NULL shop included) is built in a single
-    aggregation; the whole-table figure is the union of those sketches.
+    aggregation and kept; the whole-table figure is the union of those sketches.
     """
-    sketches = orders.groupBy("shop_id").agg(F.hll_sketch_agg("user_id", lg_k).alias("_sketch"))
+    sketches = checkpoint(orders.groupBy("shop_id").agg(F.hll_sketch_agg("user_id", lg_k).alias("_sketch")))
     per_shop = sketches.where(F.col("shop_id").isNotNull()).select(
         "shop_id", F.hll_sketch_estimate("_sketch").alias("approx_users")
     )

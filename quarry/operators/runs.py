@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.functions.lists import strip_space
 from quarry.functions.runs import run_fields, run_status
 from quarry.operators.ranking import with_running_total
 from quarry.session import checkpoint
@@ -149,6 +150,41 @@ def cluster_load(run_results: DataFrame) -> DataFrame:
     )
 
 
+def failure_causes(history: DataFrame) -> DataFrame:
+    """The failed attempts by cause: the first line of their message that is not blank, with '#' for every number.
+
+    Returns ``cause`` ('' without a message), ``n_failures``, ``n_scripts``,
+    ``n_never_succeeded`` (scripts that no attempt ever succeeded for), ``lost_s``
+    (seconds spent), ``first_seen`` and ``last_seen``.  Attempts are combined per cause and
+    script first, so one very common error is no single task's work.
+    """
+    lines = F.transform(F.split("error_message", "[\n\r]"), strip_space)
+    line = F.coalesce(F.get(F.filter(lines, lambda x: x != ""), F.lit(0)), F.lit(""))
+    per_script = (
+        history.where(F.col("status") == F.lit("FAILED"))
+        .groupBy(F.regexp_replace(line, "[0-9]+", "#").alias("cause"), "script_id")
+        .agg(
+            F.count("*").alias("n"),
+            F.sum("execution_duration").alias("lost"),
+            F.min("execution_time").alias("first"),
+            F.max("execution_time").alias("last"),
+        )
+    )
+    done = completed_scripts(history).withColumn("done", F.lit(True))
+    return (
+        per_script.join(done, "script_id", "left")
+        .groupBy("cause")
+        .agg(
+            F.sum("n").alias("n_failures"),
+            F.count("*").alias("n_scripts"),
+            F.count_if(F.col("done").isNull()).alias("n_never_succeeded"),
+            F.coalesce(F.sum("lost"), F.lit(0)).cast("long").alias("lost_s"),
+            F.min("first").alias("first_seen"),
+            F.max("last").alias("last_seen"),
+        )
+    )
+
+
 def successes(history: DataFrame) -> DataFrame:
     return history.where(F.col("status") == F.lit(SUCCESS))
 

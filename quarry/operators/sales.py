@@ -10,7 +10,7 @@ exactly, and namesakes merge.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.ranking import with_position
@@ -210,3 +210,37 @@ def sales_lines(
         "order_detail_id", "order_id", "order_date", "country", "last_name", "shipper_name", "product_name", "quantity",
         (F.col("quantity") * F.col("unit_price")).alias("line_amount"), missing.alias("unmatched"),
     )
+
+
+def customer_cohorts(orders: DataFrame, details: DataFrame, products: DataFrame) -> DataFrame:
+    """Customers by the month of their first order, and what they ordered in each later month.
+
+    Returns ``cohort_month``, ``order_month``, ``cohort_size``, ``n_customers``,
+    ``n_orders`` and ``revenue`` (quantity times unit price; lines without a
+    quantity, product or price add nothing).  Lines are added up per order, and
+    orders per customer and month, before they meet the cohorts.
+    """
+    value = F.col("quantity") * F.col("unit_price")
+    revenue = details.join(products.select("product_id", "unit_price"), "product_id").groupBy("order_id").agg(
+        F.sum(value).alias("revenue")
+    )
+    month = F.trunc(F.col("order_date").cast("date"), "month").alias("order_month")
+    monthly = (
+        orders.where(F.col("customer_id").isNotNull())
+        .select("order_id", "customer_id", month)
+        .join(revenue, "order_id", "left")
+        .groupBy("customer_id", "order_month")
+        .agg(F.count("*").alias("n_orders"), F.sum("revenue").alias("revenue"))
+    )
+    first = F.min("order_month").over(Window.partitionBy("customer_id"))
+    cohorts = (
+        monthly.withColumn("cohort_month", first)
+        .groupBy("cohort_month", "order_month")
+        .agg(F.count("*").alias("n_customers"), F.sum("n_orders").alias("n_orders"), F.sum("revenue").alias("revenue"))
+    )
+    # All customers of a cohort ordered in its first month.
+    size = F.max(F.when(F.col("order_month") == F.col("cohort_month"), F.col("n_customers")))
+    return cohorts.select(
+        "cohort_month", "order_month", size.over(Window.partitionBy("cohort_month")).alias("cohort_size"),
+        "n_customers", "n_orders", F.coalesce("revenue", F.lit(0.0)).alias("revenue"),
+    )

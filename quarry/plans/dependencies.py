@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import dependencies as dep
 from quarry.operators import graph
+from quarry.plans.runs import RUN_FIELDS_CTES
 from quarry.session import work_path
 from quarry.sources.tables import TableNames, Tables
 
@@ -309,6 +310,26 @@ def newly_ready(spark: SparkSession, root: str, names: TableNames | None = None)
     return dep.newly_ready(t.script_catalog, t.execution_history, t.landing_files, completions)
 
 
+def premature_runs(spark: SparkSession, root: str, names: TableNames | None = None) -> DataFrame:
+    """Runs that started before all their upstream scripts had succeeded."""
+    t = _tables(spark, root, names)
+    return dep.premature_runs(t.script_catalog, t.execution_history, t.run_results)
+
+
+PREMATURE_RUNS_SQL = f"""
+WITH {DEPENDENCY_CTES}, {RUN_FIELDS_CTES},
+ok AS (SELECT script_id AS dep_id, finished_at AS at FROM classified WHERE status = 'SUCCESS'
+       UNION ALL SELECT script_id, execution_time FROM execution_history WHERE status = 'SUCCESS'),
+started AS (SELECT run_id, script_id, finished_at - to_seconds(execution_duration) AS started_at,
+                   coalesce(status = 'SUCCESS', false) AS succeeded FROM classified),
+needs AS (SELECT DISTINCT script_id, unnest(id_list) AS dep_id FROM cat)
+SELECT s.run_id, s.script_id, s.started_at, list_sort(list(n.dep_id)) AS unmet_scripts, s.succeeded
+FROM started s JOIN needs n USING (script_id)
+WHERE NOT EXISTS (SELECT 1 FROM ok WHERE ok.dep_id = n.dep_id AND (ok.at IS NULL OR ok.at <= s.started_at))
+GROUP BY s.run_id, s.script_id, s.started_at, s.succeeded
+"""
+
+
 # Run results classified per distinct run, as the run jobs do.
 BATCH_SUCCESS_CTE = """
 batch_ok AS (

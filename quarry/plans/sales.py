@@ -188,3 +188,21 @@ SELECT d.order_detail_id, d.order_id, o.order_date, c.country, e.last_name, s.sh
 FROM order_details d LEFT JOIN trade_orders o USING (order_id) LEFT JOIN customers c USING (customer_id)
 LEFT JOIN employees e USING (employee_id) LEFT JOIN shippers s USING (shipper_id) LEFT JOIN products p USING (product_id)
 """
+
+
+def customer_cohorts(spark: SparkSession, root: str, names: TableNames | None = None) -> DataFrame:
+    """Customers by the month of their first order: who comes back later, and what they spend."""
+    t = Tables(spark, root, names)
+    return ops.customer_cohorts(t.trade_orders, t.order_details, t.products)
+
+
+CUSTOMER_COHORTS_SQL = """
+WITH o AS (SELECT order_id, customer_id, date_trunc('month', order_date)::DATE AS order_month,
+                  min(date_trunc('month', order_date)::DATE) OVER (PARTITION BY customer_id) AS cohort_month
+           FROM trade_orders WHERE customer_id IS NOT NULL),
+r AS (SELECT order_id, sum(quantity * unit_price) AS revenue FROM order_details JOIN products USING (product_id) GROUP BY order_id),
+s AS (SELECT cohort_month, count(DISTINCT customer_id) AS cohort_size FROM o GROUP BY cohort_month)
+SELECT cohort_month, order_month, cohort_size::BIGINT AS cohort_size, count(DISTINCT customer_id)::BIGINT AS n_customers,
+       count(*)::BIGINT AS n_orders, coalesce(sum(revenue), 0)::DOUBLE AS revenue
+FROM o LEFT JOIN r USING (order_id) JOIN s USING (cohort_month) GROUP BY cohort_month, order_month, cohort_size
+"""

@@ -408,3 +408,18 @@ def test_landing_file_staleness(spark):
     )
     got = [(r.file_name, r.n_pending_readers, r.oldest_reader_success) for r in dep.landing_file_staleness(cat, hist, land).collect()]
     assert got == [("old.csv", 1, day.replace(day=5))]
+
+
+def test_premature_runs(spark, catalog):
+    at, hour = dt.datetime(2026, 3, 1), dt.timedelta(hours=1)
+    good = '{"state": {"life_cycle_state": "TERMINATED", "result_state": "SUCCESS"}, "execution_duration": 3600}'
+    rows = [
+        (1, 2, at + hour, good),  # script 1 succeeded at an unknown time
+        (2, 3, at + 2 * hour, good),  # starts the instant script 2 ends
+        (3, 3, at + 1.5 * hour, good), (3, 3, at + 1.5 * hour, good),  # starts half an hour before that
+        (4, 4, at + 3 * hour, None), (5, 5, at + hour, "{"), (6, 10, at + hour, None), (7, 77, at, None),
+    ]
+    results = spark.createDataFrame(rows, "run_id long, script_id long, finished_at timestamp_ntz, payload string")
+    past = spark.createDataFrame([(1, "SUCCESS", None), (4, "FAILED", at)], "script_id long, status string, execution_time timestamp_ntz")
+    got = {r.run_id: (r.started_at, list(r.unmet_scripts), r.succeeded) for r in dep.premature_runs(catalog, past, results).collect()}
+    assert got == {3: (at + hour / 2, [2], True), 5: (at + hour, [4], False), 6: (at + hour, [99], False)}

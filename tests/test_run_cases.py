@@ -175,3 +175,17 @@ def test_cluster_load_by_hand(spark):
     assert abs(sum(m for _, m in got.values()) * 3600 - (600 + 600 + 4 * 3600 + 1800 + 1)) < 1e-6
     assert got[at + 2 * hour] == (1, 1.0)
     assert ops.cluster_load(df.limit(0)).collect() == []
+
+
+def test_failure_causes_by_hand(spark):
+    day = dt.datetime(2026, 3, 1)
+    # Made-up error messages.
+    rows = [
+        (1, "FAILED", day, 5, "\r\n \t\n  Table t12 lost 3.5 rows \nmore"), (1, "FAILED", None, None, "Table t7 lost 10.25 rows"),
+        (2, "FAILED", day.replace(day=2), 7, "Table t7 lost 10.25 rows\r"), (2, "SUCCESS", day, 100, "Table t7 lost 1.1 rows"),
+        (3, "FAILED", None, None, None), (4, "FAILED", day, 1, " \n"), (4, "failed", day, 1, "x"), (5, "FAILED", day, 2, "table T1"),
+    ]
+    df = spark.createDataFrame(rows, "script_id long, status string, execution_time timestamp_ntz, execution_duration long, error_message string")
+    assert {tuple(r) for r in ops.failure_causes(df).collect()} == {
+        ("Table t# lost #.# rows", 3, 2, 1, 12, day, day.replace(day=2)), ("", 2, 2, 2, 1, day, day), ("table T#", 1, 1, 1, 2, day, day)
+    }

@@ -61,3 +61,18 @@ def test_top_product_for_every_country(tables):
     orders, _, _, customers, products, details = tables
     got = {r.country: (r.product_name, r.total_quantity) for r in ops.top_product_per_country(orders, details, customers, products).collect()}
     assert got == {"Germany": ("Crab", 13), "germany": ("Tofu", 50)}
+
+
+def test_customer_cohorts(spark):
+    import datetime as dt
+
+    days = {1: (1, 31), 2: (2, 1), 3: (2, 28), 4: (1, 5), 5: (3, 9), 6: (1, 1)}
+    customers = {1: 10, 2: 10, 3: 11, 4: 12, 5: 10, 6: None}
+    orders = spark.createDataFrame([(o, customers[o], dt.datetime(2026, *d, 23)) for o, d in days.items()], "order_id long, customer_id long, order_date timestamp_ntz")
+    lines = [(1, 1, 2), (1, 1, 2), (1, 2, 5), (2, 1, -1), (3, 3, 9), (3, 1, None), (6, 1, 50), (4, 9, 3)]
+    details = spark.createDataFrame(lines, "order_id long, product_id long, quantity long")
+    products = spark.createDataFrame([(1, 1.5), (2, 2.0), (3, None)], "product_id long, unit_price double")
+    jan, feb, mar = (dt.date(2026, m, 1) for m in (1, 2, 3))
+    assert {tuple(r) for r in ops.customer_cohorts(orders, details, products).collect()} == {
+        (jan, jan, 2, 2, 2, 16.0), (jan, feb, 2, 1, 1, -1.5), (jan, mar, 2, 1, 1, 0.0), (feb, feb, 1, 1, 1, 0.0)
+    }
