@@ -15,6 +15,8 @@ its last parent is released, and can gather values from parents on the way.
 - :func:`critical_paths` names each script's deepest unmet parent.
 - :func:`obstacles` counts the stuck scripts that each obstacle alone holds back.
 - :func:`rerun_plan` orders the scripts that changed files affect.
+- :func:`finish_forecast` gives each script its expected start and finish, and the delay it tolerates.
+- :func:`feed_impact` counts the scripts that depend on each file.
 - :func:`downstream_closure` walks dependants breadth-first from root scripts.
 - :func:`dependency_cycles` finds strongly connected components: it removes what
   waves can release from either end, then colours the rest with forward
@@ -37,6 +39,7 @@ from quarry.operators.dependencies import (
     unmet_script_edges,
 )
 from quarry.operators.ledger import changed_files
+from quarry.operators.runs import expected_durations
 from quarry.session import materialize, work_path
 
 
@@ -204,6 +207,89 @@ def rerun_plan(catalog: DataFrame, landing: DataFrame, ledger: DataFrame) -> Dat
     )
 
 
+def finish_forecast(catalog: DataFrame, history: DataFrame, landing: DataFrame, run_results: DataFrame) -> DataFrame:
+    """(script_id, expected_s, start_s, finish_s, slack_s) for every pending script that can run.
+
+    Times are seconds from now.  A script starts when its last unmet parent finishes and
+    takes as long as :func:`~quarry.operators.runs.expected_durations` says, or as the
+    mean script if it has no run.  ``slack_s`` is the delay that it alone may have before
+    the whole run ends later.
+
+    Waves from the roots give the finish times; waves from the other end give the
+    time still needed after each script.
+    """
+    base = work_path(catalog.sparkSession, "forecast")
+    pending, edges = _waiting_scripts(catalog, history, f"{base}/edges")
+    known = materialize(expected_durations(run_results), f"{base}/durations")
+    usual = known.agg(F.expr("coalesce(sum(expected_s) div count(*), 0)")).scalar()
+    nodes = _with_files(pending, catalog, landing).join(known.withColumnRenamed("script_id", "node"), "node", "left")
+    plan = F.struct(F.coalesce("expected_s", usual).alias("expected"), F.lit(0).cast("long").alias("start"))
+
+    def later(own: Column, start: Column) -> Column:
+        return F.struct(own["expected"].alias("expected"), F.greatest(own["start"], start).alias("start"))
+
+    longest = {"plan": (F.max(F.col("plan.start") + F.col("plan.expected")), later)}
+    forward = release_in_waves(nodes.select("node", plan.alias("plan")), edges, f"{base}/forward", longest)
+    runnable = materialize(
+        forward.where("wave IS NOT NULL").select(
+            "node", F.col("plan.expected").alias("expected_s"), F.col("plan.start").alias("start_s")
+        ),
+        f"{base}/runnable",
+    )
+    # From the other end a script waits for its children, as far as these can run.
+    children = edges.select(F.col("parent").alias("child"), F.col("child").alias("parent"))
+    children = children.join(runnable.select(F.col("node").alias("parent")), "parent", "left_semi")
+    children = children.join(runnable.select(F.col("node").alias("child")), "child", "left_semi")
+    rest = F.struct(F.col("expected_s").alias("expected"), F.lit(0).cast("long").alias("start"))
+    backward = release_in_waves(
+        runnable.select("node", rest.alias("plan")), materialize(children, f"{base}/children"), f"{base}/backward", longest
+    )
+    end = runnable.agg(F.max(F.col("start_s") + F.col("expected_s"))).scalar()
+    finish = F.col("start_s") + F.col("expected_s")
+    return runnable.join(backward.select("node", F.col("plan.start").alias("_after")), "node").select(
+        F.col("node").alias("script_id"),
+        "expected_s",
+        "start_s",
+        finish.alias("finish_s"),
+        (end - finish - F.col("_after")).alias("slack_s"),
+    )
+
+
+# Theta sketches of 2^12 hashes: exact up to 4096 scripts, beyond it a standard error of 1.6%.
+THETA_LG_K = 12
+
+
+def feed_impact(catalog: DataFrame, lg_k: int = THETA_LG_K) -> DataFrame:
+    """(file_name, n_direct, n_all): how many catalog scripts list each file, and how many depend on it at all.
+
+    A script depends on the files that it or any script upstream of it lists.  Each
+    script carries a sketch of the set of scripts downstream of it, itself included, instead of
+    the set; a round hands on only the sketches that grew.  Uniting a set with
+    itself changes nothing, so cycles and several paths to a script do no harm.
+    """
+    base = work_path(catalog.sparkSession, "impact")
+    edges = materialize(catalog_edges(catalog), f"{base}/edges")
+    own = catalog.groupBy(F.col("script_id").alias("node")).agg(F.theta_sketch_agg("script_id", lg_k).alias("readers"))
+    state = materialize(own.withColumn("grown", F.lit(True)), f"{base}/0")
+    for i in count(1):
+        grown = state.where("grown")
+        if grown.isEmpty():
+            break
+        offered = (
+            edges.join(grown.select(F.col("node").alias("src"), "readers"), "src")
+            .groupBy(F.col("dst").alias("node"))
+            .agg(F.theta_union_agg("readers", lg_k).alias("_offer"))
+        )
+        united = F.when(F.col("_offer").isNull(), F.col("readers")).otherwise(F.theta_union("readers", "_offer", lg_k))
+        merged = state.join(offered, "node", "left").select("node", F.col("readers").alias("_old"), united.alias("readers"))
+        more = F.theta_sketch_estimate("readers") > F.theta_sketch_estimate("_old")
+        state = materialize(merged.select("node", "readers", more.alias("grown")), f"{base}/{i}")
+    listed = file_edges(catalog).join(state.withColumnRenamed("node", "script_id"), "script_id")
+    return listed.groupBy("file_name").agg(
+        F.count("*").alias("n_direct"), F.theta_sketch_estimate(F.theta_union_agg("readers", lg_k)).alias("n_all")
+    )
+
+
 def catalog_edges(catalog: DataFrame) -> DataFrame:
     """Distinct (src, dst) edges from a script to each listed upstream id that is a catalog script."""
     known = catalog.select(F.col("script_id").alias("dep_id"))

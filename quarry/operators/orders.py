@@ -26,7 +26,7 @@ from quarry.functions.stats import (
 )
 from quarry.operators.profiling import by_segment, segment_histogram, value_histogram
 from quarry.operators.quantiles import quantiles, quantiles_by, running_counts
-from quarry.operators.ranking import top_k_per_group, with_position
+from quarry.operators.ranking import top_k_per_group, with_position, with_running_totals
 from quarry.session import checkpoint
 
 SEGMENTS = ("raw", "cleaned")
@@ -414,3 +414,110 @@ def rolling_aov(
         F.try_divide("_clean_sum", "_clean_n").alias("cleaned_aov"),
         F.col("q0").alias("median_aov"),
     )
+
+
+def aov_change(orders: DataFrame) -> DataFrame:
+    """Per week and shop, how much the shop moved the average order value since the week before.
+
+    ``mix_effect`` is what the shop's larger or smaller share of all orders did,
+    ``value_effect`` what its dearer or cheaper orders did; over all shops of a week both
+    add up to the change of the overall mean.  Weeks start on Monday, need rows in the
+    week before, and count rows that have an amount and a time.
+
+    The orders are counted once per (week, shop).  Each count then stands for its own
+    week and, as the "before" half, for the next one, so no week is joined with another.
+    """
+    week = F.trunc(F.to_date("created_at"), "week")
+    counted = orders.where(F.col(AMOUNT).isNotNull() & F.col("created_at").isNotNull())
+    weeks = counted.groupBy(week.alias("week_start"), "shop_id").agg(F.count("*").alias("n"), F.sum(AMOUNT).alias("amount"))
+    figures = ("n_orders", "_now", "n_before", "_before")
+    none = F.lit(0).cast("long")
+
+    def half(start: Column, *values: Column) -> Column:
+        return F.struct(start.alias("week_start"), *(value.alias(name) for name, value in zip(figures, values)))
+
+    halves = F.array(
+        half(F.col("week_start"), F.col("n"), F.col("amount"), none, none),
+        half(F.date_add("week_start", 7), none, none, F.col("n"), F.col("amount")),
+    )
+    shops = weeks.select("shop_id", F.inline(halves)).groupBy("week_start", "shop_id")
+    shops = checkpoint(shops.agg(*(F.sum(name).alias(name) for name in figures)))
+    overall = shops.groupBy("week_start").agg(
+        F.sum("n_orders").alias("_all_now"), F.sum("n_before").alias("_all_before"), F.sum("_before").alias("_amount_before")
+    )
+    share, share_before = F.col("n_orders") / F.col("_all_now"), F.col("n_before") / F.col("_all_before")
+    mean, mean_before = F.try_divide("_now", "n_orders"), F.try_divide("_before", "n_before")
+    mean_of_all = F.col("_amount_before") / F.col("_all_before")
+    return (
+        shops.join(overall.where("_all_now > 0 AND _all_before > 0"), "week_start")
+        .select(
+            "week_start",
+            "shop_id",
+            "n_orders",
+            "n_before",
+            ((share - share_before) * (F.coalesce(mean_before, mean) - mean_of_all)).alias("mix_effect"),
+            F.coalesce(share * (mean - mean_before), F.lit(0.0)).alias("value_effect"),
+        )
+    )
+
+
+def find_culprits(orders: DataFrame) -> DataFrame:
+    """The shops, or single buyers within a shop, that lift a shop's mean amount above the fence of all shop means.
+
+    A suspect shop's buyers leave in order of their total amount until the mean of its
+    other rows is within the fence.  Those buyers are the culprits (``kind`` 'user'),
+    unless that takes more than half of them or never succeeds: then the shop
+    itself is (``kind`` 'shop').  Rows without an amount don't count.
+
+    Orders are first summed per shop and buyer.  The buyers of one shop may
+    span many tasks, as running totals tell what is left after each of them.
+    """
+    present = orders.where(F.col("shop_id").isNotNull() & F.col(AMOUNT).isNotNull())
+    buyers = checkpoint(
+        present.groupBy("shop_id", "user_id").agg(F.count("*").alias("n_orders"), F.sum(AMOUNT).alias("total_amount"))
+    )
+    shops = buyers.groupBy("shop_id").agg(
+        F.sum("n_orders").alias("_rows"), F.sum("total_amount").alias("_amount"), F.count("user_id").alias("_buyers")
+    )
+    shops = checkpoint(shops.withColumn("_mean", F.col("_amount") / F.col("_rows")))
+    _, upper = fences(F.col("q0"), F.col("q1"))
+    limit = quantiles_by(shops, [], "_mean", (0.25, 0.75)).select(upper).scalar()
+    suspects = shops.withColumn("_upper", limit).where("_mean > _upper")
+    ranked = with_running_totals(
+        buyers.where("user_id IS NOT NULL").join(suspects, "shop_id"),
+        ["shop_id"],
+        [F.col("total_amount").desc(), F.col("user_id")],
+        {"_rank": F.lit(1), "_rows_out": "n_orders", "_amount_out": "total_amount"},
+    )
+    mean_left = F.try_divide(F.col("_amount") - F.col("_amount_out"), F.col("_rows") - F.col("_rows_out"))
+    enough = ranked.where(mean_left <= F.col("_upper")).groupBy("shop_id").agg(F.min("_rank").alias("_last"))
+    enough = enough.join(suspects, "shop_id").where("2 * _last <= _buyers").select("shop_id", "_last")
+    users = ranked.join(enough, "shop_id").where("_rank <= _last")
+    whole = suspects.join(enough, "shop_id", "left_anti")
+    return users.select(F.lit("user").alias("kind"), "shop_id", "user_id", "n_orders", "total_amount").unionByName(
+        whole.select(
+            F.lit("shop").alias("kind"),
+            "shop_id",
+            F.lit(None).cast("long").alias("user_id"),
+            F.col("_rows").alias("n_orders"),
+            F.col("_amount").alias("total_amount"),
+        )
+    )
+
+
+def without_culprits(orders: DataFrame, culprits: DataFrame) -> DataFrame:
+    """The orders left without :func:`find_culprits`: a buyer's are dropped in every shop, NULL keys stay."""
+    left = exclude_key_table(orders, culprits.where("kind = 'user'"), "user_id")
+    return exclude_key_table(left, culprits.where("kind = 'shop'"), "shop_id").select(*orders.columns)
+
+
+def compare_order_values(raw: DataFrame, cleaned: DataFrame) -> DataFrame:
+    """Number, mean and exact median of the non-NULL amounts in both tables, one row each."""
+    both = raw.select(F.lit("raw").alias("segment"), AMOUNT).unionByName(cleaned.select(F.lit("cleaned").alias("segment"), AMOUNT))
+    hist = both.where(F.col(AMOUNT).isNotNull()).groupBy("segment", AMOUNT).agg(F.count("*").alias("_rows"))
+    counted = running_counts(hist, ["segment"], AMOUNT)
+    means = counted.groupBy("segment").agg(
+        F.sum("_rows").alias("n_amounts"), (F.sum(F.col(AMOUNT) * F.col("_rows")) / F.sum("_rows")).alias("mean_amount")
+    )
+    medians = quantiles(counted, ["segment"], AMOUNT, (0.5,)).withColumnRenamed("q0", "median_amount")
+    return means.join(medians, "segment")

@@ -41,19 +41,25 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
     return out.drop("_part", "_mono", "_offset")
 
 
-def with_running_total(df: DataFrame, order: str, value: str, name: str) -> DataFrame:
-    """Add ``name``, the sum of ``value`` over all rows up to this one by ``order``, a column without repeats.
+def with_running_totals(
+    df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], totals: dict[str, Column | str]
+) -> DataFrame:
+    """Add the columns ``totals``: each the sum of its value over all rows of the same key up to this one.
 
-    The rows are range-partitioned and summed per partition; each partition then
-    starts from the total of those before it.
+    ``order`` is total within a key and keys are not NULL.  The rows are range-partitioned, so
+    one key may span many tasks, and summed per partition; each partition then starts
+    from the totals of those before it.
     """
-    ranges = checkpoint(df.repartitionByRange(order).withColumn("_part", F.spark_partition_id()))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    totals = ranges.groupBy("_part").agg(F.sum(value).alias("_total"))
-    starts = totals.select("_part", F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_start"))
-    within = Window.partitionBy("_part").orderBy(order)
-    running = (F.col("_start") + F.sum(value).over(within)).alias(name)
-    return ranges.join(F.broadcast(starts), "_part").select(*df.columns, running)
+    ranges = checkpoint(df.repartitionByRange(*keys, *order).withColumn("_part", F.spark_partition_id()))
+    parts = ranges.groupBy(*keys, "_part").agg(*(F.sum(value).alias(f"_{name}") for name, value in totals.items()))
+    before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = parts.select(
+        *keys, "_part", *(F.coalesce(F.sum(f"_{name}").over(before), F.lit(0)).alias(f"_{name}") for name in totals)
+    )
+    within = Window.partitionBy(*keys, "_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    inside = ranges.withColumns({name: F.sum(value).over(within) for name, value in totals.items()})
+    running = [(F.col(f"_{name}") + F.col(name)).alias(name) for name in totals]
+    return inside.join(starts, [*keys, "_part"]).select(*df.columns, *running)
 
 
 def top_k_per_group(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.lists import strip_space
 from quarry.functions.runs import run_fields, run_status
-from quarry.operators.ranking import with_running_total
+from quarry.operators.ranking import with_running_totals
 from quarry.session import checkpoint
 from quarry.sources.tables import read_if_exists
 
@@ -55,6 +55,13 @@ def history_rows(run_results: DataFrame) -> DataFrame:
     )
 
 
+def expected_durations(run_results: DataFrame) -> DataFrame:
+    """(script_id, expected_s): how long each script's latest successful run took; runs without a duration don't count."""
+    timed = classified_runs(run_results).where((F.col("status") == F.lit(SUCCESS)) & (F.col("execution_duration") > 0))
+    latest = F.max_by("execution_duration", F.struct("finished_at", "run_id"))
+    return timed.where("script_id IS NOT NULL").groupBy("script_id").agg(latest.alias("expected_s"))
+
+
 def append_history(run_results: DataFrame, history_path: str) -> DataFrame:
     """Append one row per run to the execution history, unless it is there; return the rows appended.
 
@@ -118,7 +125,7 @@ def cluster_load(run_results: DataFrame) -> DataFrame:
         ).alias("e")
     ).select("e.*")
     changes = events.groupBy("at").agg(F.sum("change").alias("change"))
-    changes = with_running_total(changes, "at", "change", "running")
+    changes = with_running_totals(changes, [], ["at"], {"running": "change"})
     hours = (
         changes.groupBy(F.expr(f"at - pmod(at, {hour_length})").alias("start"))
         .agg(

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import dependencies as dep
-from quarry.operators import graph
+from quarry.operators import file_names, graph
 from quarry.plans.runs import RUN_FIELDS_CTES
 from quarry.session import work_path
 from quarry.sources.tables import TableNames, Tables
@@ -398,3 +398,34 @@ walk(root_id, node, distance) USING KEY (root_id, node) AS (
 SELECT root_id, node AS script_id, min(distance)::BIGINT AS distance FROM walk
 WHERE node <> root_id GROUP BY root_id, node
 """
+
+
+def finish_forecast(spark: SparkSession, root: str, names: TableNames | None = None) -> DataFrame:
+    """When each pending script can start and finish, and the delay it tolerates."""
+    t = _tables(spark, root, names)
+    return graph.finish_forecast(t.script_catalog, t.execution_history, t.landing_files, t.run_results)
+
+
+def file_name_repairs(spark: SparkSession, root: str, names: TableNames | None = None) -> DataFrame:
+    """Landing files whose names nearly match a file that a pending script misses."""
+    t = _tables(spark, root, names)
+    return file_names.file_name_repairs(t.script_catalog, t.landing_files)
+
+
+def feed_impact(spark: SparkSession, root: str, names: TableNames | None = None) -> DataFrame:
+    """How many scripts depend on each file, directly or through other scripts."""
+    return graph.feed_impact(_tables(spark, root, names).script_catalog)
+
+
+# The job counts exactly up to 4096 scripts per file and estimates beyond that.
+FEED_IMPACT_SQL = f"""
+WITH RECURSIVE {DEPENDENCY_CTES},
+listed AS (SELECT DISTINCT unnest(file_list) AS file_name, script_id FROM cat),
+e AS (SELECT DISTINCT script_id AS src, unnest(id_list) AS dst FROM cat),
+reached(file_name, script_id) AS (
+  SELECT file_name, script_id FROM listed
+  UNION SELECT r.file_name, e.src FROM reached r JOIN e ON e.dst = r.script_id)
+SELECT file_name, (SELECT count(*) FROM listed l WHERE l.file_name = r.file_name)::BIGINT AS n_direct,
+       count(*)::BIGINT AS n_all
+FROM reached r GROUP BY file_name
+"""

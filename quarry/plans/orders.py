@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quarry.functions.stats import DEFAULT_EXCLUDED_SHOPS, DEFAULT_EXCLUDED_USERS
 from quarry.operators import orders as ops
 from quarry.operators import profiling as prof
+from quarry.session import checkpoint, materialize, work_path
 from quarry.sources.tables import TableNames, Tables
 
 
@@ -496,3 +497,64 @@ SELECT t.d AS order_day, count(*)::BIGINT AS n_orders, coalesce(sum(order_amount
        avg(order_amount) FILTER (kept)::DOUBLE AS cleaned_aov, median(order_amount)::DOUBLE AS median_aov
 FROM (SELECT DISTINCT d FROM o) t JOIN o ON o.d BETWEEN t.d - 29 AND t.d GROUP BY t.d
 """
+
+
+def aov_change(spark: SparkSession, root: str, names: TableNames | None = None) -> DataFrame:
+    """Why the average order value moved from one week to the next, shop by shop."""
+    return ops.aov_change(_orders(spark, root, names))
+
+
+AOV_CHANGE_SQL = """
+WITH o AS (SELECT date_trunc('week', created_at)::DATE AS w, shop_id, order_amount AS a
+           FROM shop_orders WHERE order_amount IS NOT NULL AND created_at IS NOT NULL),
+t AS (SELECT w, count(*) AS n, avg(a) AS m FROM o GROUP BY w),
+s AS (SELECT w, shop_id, count(*) AS n, avg(a) AS m FROM o GROUP BY w, shop_id),
+k AS (SELECT w, shop_id FROM s UNION SELECT (w + 7)::DATE, shop_id FROM s)
+SELECT k.w AS week_start, k.shop_id, coalesce(s.n, 0)::BIGINT AS n_orders, coalesce(b.n, 0)::BIGINT AS n_before,
+       (coalesce(s.n, 0) / t.n - coalesce(b.n, 0) / p.n) * (coalesce(b.m, s.m) - p.m) AS mix_effect,
+       coalesce(s.n / t.n * (s.m - b.m), 0)::DOUBLE AS value_effect
+FROM k JOIN t ON t.w = k.w JOIN t p ON p.w = k.w - 7
+LEFT JOIN s ON s.w = k.w AND s.shop_id IS NOT DISTINCT FROM k.shop_id
+LEFT JOIN s b ON b.w = k.w - 7 AND b.shop_id IS NOT DISTINCT FROM k.shop_id
+"""
+
+
+def find_culprits(
+    spark: SparkSession,
+    root: str,
+    names: TableNames | None = None,
+    cleaned_path: str | None = None,
+    report_path: str | None = None,
+) -> DataFrame:
+    """Find the shops and buyers that inflate the average order value, and clean the orders of them.
+
+    The orders left without the culprits are written to ``cleaned_path``, the mean and
+    median before and after to ``report_path``; both are new folders, under the
+    shared folder by default.  Returns the culprits.
+    """
+    orders = _orders(spark, root, names)
+    culprits = checkpoint(ops.find_culprits(orders))
+    cleaned = materialize(ops.without_culprits(orders, culprits), cleaned_path or work_path(spark, "cleaned-orders"))
+    report = ops.compare_order_values(orders, cleaned)
+    report.write.mode("errorifexists").parquet(report_path or work_path(spark, "culprit-report"))
+    return culprits
+
+
+FIND_CULPRITS_SQL = """
+WITH o AS (SELECT * FROM shop_orders WHERE order_amount IS NOT NULL AND shop_id IS NOT NULL),
+m AS (SELECT shop_id, count(*) AS n, sum(order_amount) AS a, sum(order_amount) / count(*) AS mean,
+             count(DISTINCT user_id) AS buyers FROM o GROUP BY shop_id),
+f AS (SELECT quantile_cont(mean, 0.75) + 1.5 * (quantile_cont(mean, 0.75) - quantile_cont(mean, 0.25)) AS upper FROM m),
+s AS (SELECT * FROM m, f WHERE mean > upper),
+u AS (SELECT shop_id, user_id, count(*) AS n_orders, sum(order_amount) AS total_amount
+      FROM o WHERE user_id IS NOT NULL GROUP BY shop_id, user_id),
+r AS (SELECT s.*, u.user_id, n_orders, total_amount, row_number() OVER w AS k,
+             n - sum(n_orders) OVER w AS n_left, a - sum(total_amount) OVER w AS a_left
+      FROM u JOIN s USING (shop_id) WINDOW w AS (PARTITION BY shop_id ORDER BY total_amount DESC, user_id)),
+c AS (SELECT shop_id, min(k) AS last FROM r WHERE n_left > 0 AND a_left / n_left <= upper GROUP BY shop_id, buyers
+      HAVING min(k) * 2 <= buyers)
+SELECT 'user' AS kind, shop_id, user_id, n_orders::BIGINT AS n_orders, total_amount::BIGINT AS total_amount
+FROM r JOIN c USING (shop_id) WHERE k <= last
+UNION ALL
+SELECT 'shop', shop_id, NULL, n::BIGINT, a::BIGINT FROM s WHERE shop_id NOT IN (SELECT shop_id FROM c)
+"""

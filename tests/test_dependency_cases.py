@@ -3,13 +3,14 @@
 import datetime as dt
 import json
 import os
+import unicodedata
 from collections import defaultdict, deque
 
 import pytest
 from pyspark.errors import PySparkException
 
 from quarry.operators import dependencies as dep
-from quarry.operators import graph
+from quarry.operators import file_names, graph
 from quarry.operators import ledger
 from quarry.sources.tables import SCRIPT_CATALOG_SCHEMA
 
@@ -423,3 +424,126 @@ def test_premature_runs(spark, catalog):
     past = spark.createDataFrame([(1, "SUCCESS", None), (4, "FAILED", at)], "script_id long, status string, execution_time timestamp_ntz")
     got = {r.run_id: (r.started_at, list(r.unmet_scripts), r.succeeded) for r in dep.premature_runs(catalog, past, results).collect()}
     assert got == {3: (at + hour / 2, [2], True), 5: (at + hour, [4], False), 6: (at + hour, [99], False)}
+
+
+def _forecast_by_walking(rows, names, done, lasting, usual):
+    """finish_forecast by repeated sweeps; the slack comes from the longest way through each script."""
+    pending = {r.script_id: r for r in rows if r.execution_status != "SUCCESS"}
+    unmet = {i: {int(x) for x in _split(r.sql_dependencies)} - done for i, r in pending.items()}
+    able = {i for i, r in pending.items() if set(_split(r.dependencies)) <= names}
+    start = {}
+    while free := {i for i in able - set(start) if unmet[i] <= set(start)}:
+        start |= {i: max((start[p] + lasting.get(p, usual) for p in unmet[i]), default=0) for i in free}
+    children = defaultdict(set)
+    for i in start:
+        for p in unmet[i]:
+            children[p].add(i)
+    after = {}
+    while free := {i for i in set(start) - set(after) if children[i] <= set(after)}:
+        after |= {i: max((after[c] + lasting.get(c, usual) for c in children[i]), default=0) for i in free}
+    finish = {i: start[i] + lasting.get(i, usual) for i in start}
+    end = max(finish.values(), default=0)
+    return {(i, finish[i] - start[i], start[i], finish[i], end - finish[i] - after[i]) for i in start}
+
+
+def _payload(seconds, result="SUCCESS"):
+    return json.dumps({"state": {"life_cycle_state": "TERMINATED", "result_state": result}, "execution_duration": seconds})
+
+
+def test_finish_forecast_on_small_catalog(spark, catalog, history, landing):
+    day = dt.datetime(2026, 3, 1)
+    runs = [
+        (1, 2, day, _payload(50)), (2, 2, day.replace(day=2), _payload(10)), (2, 2, day.replace(day=2), _payload(10)),
+        (3, 2, day.replace(day=3), _payload(99, "FAILED")), (4, 2, day.replace(day=4), _payload(0)), (5, 2, day.replace(day=5), None),
+        (6, 11, day, _payload(200)), (7, 77, day, _payload(91)),
+    ]
+    results = spark.createDataFrame(runs, "run_id long, script_id long, finished_at timestamp_ntz, payload string")
+    got = {tuple(r) for r in graph.finish_forecast(catalog, history, landing, results).collect()}
+    # Scripts 3, 4 and 5 take the mean of 10, 200 and 91 seconds, rounded down.
+    assert got == {(2, 10, 0, 10, 0), (3, 100, 10, 110, 0), (4, 100, 110, 210, 0), (5, 100, 210, 310, 0), (11, 200, 0, 200, 110)}
+
+
+def test_finish_forecast_without_runs(spark, catalog, history, landing):
+    results = spark.createDataFrame([], "run_id long, script_id long, finished_at timestamp_ntz, payload string")
+    got = {tuple(r) for r in graph.finish_forecast(catalog, history, landing, results).collect()}
+    assert got == {(i, 0, 0, 0, 0) for i in (2, 3, 4, 5, 11)}
+
+
+def test_finish_forecast_matches_a_walk(spark, real, data_root):
+    t, (rows, names, done) = real
+    results = spark.read.parquet(os.path.join(data_root, "sf0.01", "run_results.parquet"))
+    latest = {}
+    for r in results.collect():
+        try:
+            record = json.loads(r.payload or "null") or {}
+        except ValueError:
+            continue
+        state, seconds = record.get("state") or {}, int(record.get("execution_duration") or 0)
+        if state.get("life_cycle_state") == "TERMINATED" and state.get("result_state") == "SUCCESS" and seconds > 0:
+            latest[r.script_id] = max(latest.get(r.script_id, (dt.datetime.min, 0, 0)), (r.finished_at, r.run_id, seconds))
+    lasting = {i: seconds for i, (*_, seconds) in latest.items()}
+    expected = _forecast_by_walking(rows, names, done, lasting, sum(lasting.values()) // len(lasting))
+    got = {tuple(r) for r in graph.finish_forecast(t["script_catalog"], t["execution_history"], t["landing_files"], results).collect()}
+    assert got == expected and any(slack > 0 for *_, slack in got) and any(start > 0 for _, _, start, *_ in got)
+
+
+def test_feed_impact_counts_cycles_once(catalog):
+    got = {r.file_name: (r.n_direct, r.n_all) for r in graph.feed_impact(catalog).collect()}
+    # Script 2 lists a.csv; 3, 5, 8 and 10 follow it, 4 follows 3, and 8 and 9 list each other.
+    assert got == {"a.csv": (2, 7), "b.csv": (1, 3), "missing.csv": (1, 2)}
+
+
+def test_feed_impact_of_a_widely_used_file(spark):
+    n = 20000
+    scripts = spark.range(n).selectExpr(
+        "id AS script_id", "IF(id = 0, 'root.csv', NULL) AS dependencies", "IF(id = 0, NULL, string((id - 1) div 200)) AS sql_dependencies"
+    )
+    row = graph.feed_impact(scripts).first()
+    assert row.n_direct == 1 and abs(row.n_all - n) < n / 10
+
+
+def _edits(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def _repairs_by_comparing(missing, files):
+    def fold(name):
+        return unicodedata.normalize("NFC", name).lower()
+
+    def digits(name):
+        return [c for c in name if c in "0123456789"]
+
+    found = set()
+    for name in missing:
+        near = [(_edits(fold(name), fold(f)), f) for f in files if digits(f) == digits(name)]
+        smallest = min(near, default=(3, ""))[0]
+        found |= {(name, f, d) for d, f in near if d == smallest <= 2}
+    return found
+
+
+def test_file_name_repairs_match_comparing_all(spark):
+    # Made-up names with typos, other accents, other days and characters beyond 16 bits.
+    files = ["sales_01.csv", "sales_02.csv", "Sales-01.csv", "cafe\u0301.csv", "stores.csv", "store.csv", "a", "", "\U0001f4c8x.csv", "a1b.csv"]
+    missing = ["SALES_01.CSV", "sale_01.csv", "sales_03.csv", "caf\u00e9.csv", "storse.csv", "stor.csv", "b", "abc", "xy.csv", "\U0001f4c9x.csv", "ab1.csv"]
+    rows = [(1, "a", "p", ",".join(missing[:6] + ["a"]), None, None, None, None), (2, "b", "p", ",".join(missing[5:]), None, "FAILED", None, None),
+            (3, "c", "p", "stores.cs", None, "SUCCESS", None, None)]
+    cat = spark.createDataFrame(rows, SCRIPT_CATALOG_SCHEMA)
+    land = spark.createDataFrame([(f,) for f in files], "file_name string")
+    got = [tuple(r) for r in file_names.file_name_repairs(cat, land).collect()]
+    expected = _repairs_by_comparing(missing, files)
+    assert set(got) == expected and len(got) == len(expected)
+    assert ("caf\u00e9.csv", "cafe\u0301.csv", 0) in expected and ("ab1.csv", "a1b.csv", 2) in expected
+
+
+def test_file_name_repairs_on_tables(spark, data_root):
+    for scale in ("sf0.01", "odd"):
+        cat, land = (spark.read.parquet(os.path.join(data_root, scale, f"{n}.parquet")) for n in ("script_catalog", "landing_files"))
+        files = {r.file_name for r in land.collect() if r.file_name is not None}
+        missing = {n for r in cat.collect() if r.execution_status != "SUCCESS" for n in _split(r.dependencies)} - files
+        got = {tuple(r) for r in file_names.file_name_repairs(cat, land).collect()}
+        assert got == _repairs_by_comparing(missing, files)

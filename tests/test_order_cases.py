@@ -205,3 +205,45 @@ def test_approx_quartiles_within_rank_bounds(spark, data_root):
             assert q in vs
             assert sum(v < q for v in vs) <= p * n + 0.001 * n
             assert sum(v <= q for v in vs) >= p * n - 0.001 * n
+
+
+def test_weekly_change_adds_up_to_the_change_of_the_mean(spark):
+    rows = [(1, 10, "2026-03-02"), (1, 20, "2026-03-08"), (2, 100, "2026-03-04"), (None, 5, "2026-03-03"),
+            (1, 40, "2026-03-09"), (3, 70, "2026-03-10"), (3, 70, "2026-03-10"), (2, None, "2026-03-10"),
+            (1, 9, "2026-03-25")]
+    df = spark.createDataFrame(rows, "shop_id long, order_amount long, day string")
+    df = df.withColumn("created_at", F.col("day").cast("timestamp_ntz"))
+    got = {r.shop_id: r for r in ops.aov_change(df).collect()}
+    assert set(got) == {1, 2, 3, None} and {str(r.week_start) for r in got.values()} == {"2026-03-09"}
+    assert (got[1].n_orders, got[1].n_before) == (1, 2) and (got[2].n_orders, got[2].n_before) == (0, 1)
+    assert got[1].value_effect == pytest.approx((40 - 15) / 3)
+    assert got[2].value_effect == got[3].value_effect == 0
+    assert sum(r.mix_effect + r.value_effect for r in got.values()) == pytest.approx(180 / 3 - 135 / 4)
+
+
+@pytest.fixture(scope="module")
+def inflated(spark):
+    # Made-up orders: ten even shops, one with a bulk buyer, one that is dear throughout, one with a single buyer.
+    rows = [(shop, user, 100 + shop) for shop in range(1, 11) for user in range(1, 6)]
+    rows += [(20, user, 100) for user in range(1, 6)] + [(20, 99, 90000), (20, 99, 90000), (20, None, 110), (20, 5, None)]
+    rows += [(30, user, 50000) for user in range(1, 6)] + [(40, 7, 80000)]
+    return spark.createDataFrame(rows + [(1, 99, 100), (None, 99, 7), (None, None, 7)], SCHEMA)
+
+
+def test_culprits_are_buyers_or_whole_shops(inflated):
+    got = sorted(tuple(r) for r in ops.find_culprits(inflated).collect())
+    assert got == [("shop", 30, None, 5, 250000), ("shop", 40, None, 1, 80000), ("user", 20, 99, 2, 180000)]
+
+
+def test_orders_without_culprits(inflated):
+    left = ops.without_culprits(inflated, ops.find_culprits(inflated))
+    assert left.columns == inflated.columns
+    assert left.where("user_id = 99 OR shop_id IN (30, 40)").count() == 0
+    assert left.count() == 50 + 7 + 1
+    report = {r.segment: r for r in ops.compare_order_values(inflated, left).collect()}
+    assert report["raw"].n_amounts == 50 + 8 + 6 + 3 and report["cleaned"].n_amounts == 57
+    assert report["cleaned"].median_amount == 105 and report["cleaned"].mean_amount < 106 < report["raw"].mean_amount
+
+
+def test_no_culprits_in_an_empty_table(spark):
+    assert ops.find_culprits(spark.createDataFrame([], SCHEMA)).count() == 0
