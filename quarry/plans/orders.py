@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quarry.functions.stats import DEFAULT_EXCLUDED_SHOPS, DEFAULT_EXCLUDED_USERS
 from quarry.operators import orders as ops
 from quarry.operators import profiling as prof
-from quarry.session import checkpoint, materialize, work_path
+from quarry.session import materialize, work_path
 from quarry.sources.tables import TableNames, Tables
 
 
@@ -533,7 +533,8 @@ def find_culprits(
     shared folder by default.  Returns the culprits.
     """
     orders = _orders(spark, root, names)
-    culprits = checkpoint(ops.find_culprits(orders))
+    # A written table has a known size: few culprits are broadcast, so the orders stay where they are.
+    culprits = materialize(ops.find_culprits(orders), work_path(spark, "culprits"))
     cleaned = materialize(ops.without_culprits(orders, culprits), cleaned_path or work_path(spark, "cleaned-orders"))
     report = ops.compare_order_values(orders, cleaned)
     report.write.mode("errorifexists").parquet(report_path or work_path(spark, "culprit-report"))
