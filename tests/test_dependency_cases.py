@@ -547,3 +547,18 @@ def test_file_name_repairs_on_tables(spark, data_root):
         missing = {n for r in cat.collect() if r.execution_status != "SUCCESS" for n in _split(r.dependencies)} - files
         got = {tuple(r) for r in file_names.file_name_repairs(cat, land).collect()}
         assert got == _repairs_by_comparing(missing, files)
+
+
+def test_what_blocks_scripts(catalog, history, landing):
+    got = {r.script_id: (list(r.missing_files), list(r.unmet_scripts)) for r in dep.blocked_scripts(catalog, history, landing).collect()}
+    assert got == {
+        3: ([], [2]), 4: ([], [3]), 5: ([], [2, 4]), 6: (["missing.csv"], []), 7: ([], [6]), 8: ([], [2, 9]), 9: ([], [8]), 10: ([], [2, 99])
+    }
+    assert [tuple(r) for r in dep.missing_files(catalog, landing).collect()] == [("missing.csv", 1)]
+    assert [tuple(r) for r in dep.unknown_dependencies(catalog).collect()] == [(10, 99)]
+
+
+def test_catalog_and_history_disagree(spark, catalog):
+    past = spark.createDataFrame([(2, "SUCCESS"), (2, "FAILED"), (1, "success"), (77, "SUCCESS")], "script_id long, status string")
+    got = {tuple(r) for r in dep.catalog_history_disagreement(catalog, past).collect()}
+    assert got == {(1, "SUCCESS", True, False), (2, "PENDING", False, True)}

@@ -247,3 +247,42 @@ def test_orders_without_culprits(inflated):
 
 def test_no_culprits_in_an_empty_table(spark):
     assert ops.find_culprits(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_mean_order_value(small):
+    got = {r.segment: (r.mean_amount, r.n_amounts) for r in ops.mean_order_value(small).collect()}
+    assert got == {"raw": (pytest.approx(6040 / 9), 9), "cleaned": (pytest.approx(100 / 6), 6)}
+
+
+def test_outlier_shops(inflated):
+    got = {r.shop_id: (r.lower_fence, r.upper_fence) for r in ops.outlier_shops(inflated).collect()}
+    assert got == {shop: (95, 119) for shop in (20, 30, 40)}
+
+
+def test_heavy_buyers_and_outliers_of_a_shop(spark):
+    df = spark.createDataFrame([(1, user, 10) for user in range(1, 7)] + [(1, 7, 500), (1, 7, 500), (2, 8, 9), (None, 9, 9)], SCHEMA)
+    assert [tuple(r) for r in ops.heavy_buyers(df).collect()] == [(1, 7, 1000, 10.0)]
+    assert [tuple(r) for r in prof.box_outliers_by(df, "shop_id", "order_amount").collect()] == [(1, 7, 500, -173.75, 316.25)] * 2
+
+
+def test_influence_of_shops_and_buyers(spark):
+    rows = [(1, 1, 10, 1), (1, 2, 30, 3), (2, 1, 100, None), (None, None, 60, 2), (2, 3, None, 5)]
+    df = spark.createDataFrame(rows, SCHEMA + ", total_items long")
+    got = {(r.kind, r.id): tuple(r)[2:] for r in ops.aov_influence(df).collect()}
+    assert got == {
+        ("shop", 1): (2, 40, 2, 10, pytest.approx(160 / 3)),
+        ("shop", 2): (2, 100, 5, None, pytest.approx(100 / 3)),
+        ("user", 1): (2, 110, 1, 10, 30),
+        ("user", 2): (1, 30, 3, 10, 42.5),
+        ("user", 3): (1, 0, 5, None, 50),
+    }
+
+
+def test_daily_and_rolling_order_values(spark):
+    rows = [(1, 1, 10, "01"), (78, 2, 100, "01"), (1, 3, 20, "02"), (1, 3, None, "02"), (1, 4, 60, "04"), (1, 4, 7, None)]
+    df = spark.createDataFrame(rows, SCHEMA + ", day string")
+    df = df.withColumn("created_at", F.concat(F.lit("2026-03-"), "day", F.lit(" 23:59:59")).cast("timestamp_ntz"))
+    daily = {(r.shop_id, r.order_date.day): tuple(r)[2:] for r in ops.daily_aov_by_shop(df).collect()}
+    assert daily == {(1, 1): (1, 10, 10, 10), (78, 1): (1, 100, 100, 100), (1, 2): (2, 20, 20, 20), (1, 4): (1, 60, 60, 60)}
+    rolling = {r.order_day.day: tuple(r)[1:] for r in ops.rolling_aov(df, days=2).collect()}
+    assert rolling == {1: (2, 55, 10, 55), 2: (4, 32.5, 15, 20), 4: (1, 60, 60, 60)}

@@ -189,3 +189,12 @@ def test_failure_causes_by_hand(spark):
     assert {tuple(r) for r in ops.failure_causes(df).collect()} == {
         ("Table t# lost #.# rows", 3, 2, 1, 12, day, day.replace(day=2)), ("", 2, 2, 2, 1, day, day), ("table T#", 1, 1, 1, 2, day, day)
     }
+
+
+def test_failure_streaks(spark):
+    t = [dt.datetime(2026, 3, day) for day in range(1, 6)]
+    rows = [(1, "FAILED", t[0]), (1, "SUCCESS", t[1]), (1, "FAILED", t[2]), (1, "FAILED", t[3]), (1, "FAILED", None),
+            (2, "FAILED", t[0]), (2, "success", t[1]), (3, "SUCCESS", None), (3, "FAILED", t[0]), (4, None, None)]
+    past = spark.createDataFrame(rows, "script_id long, status string, execution_time timestamp_ntz")
+    got = {r.script_id: (r.last_success, r.n_failures_since, r.last_failure) for r in ops.failure_streaks(past).collect()}
+    assert got == {1: (t[1], 2, t[3]), 2: (None, 1, t[0]), 3: (None, 1, t[0]), 4: (None, 0, None)}

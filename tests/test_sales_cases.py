@@ -76,3 +76,37 @@ def test_customer_cohorts(spark):
     assert {tuple(r) for r in ops.customer_cohorts(orders, details, products).collect()} == {
         (jan, jan, 2, 2, 2, 16.0), (jan, feb, 2, 1, 1, -1.5), (jan, mar, 2, 1, 1, 0.0), (feb, feb, 1, 1, 1, 0.0)
     }
+
+
+def test_products_bought_together(spark):
+    products = spark.createDataFrame([(1, "A"), (2, "B"), (3, "C"), (4, "B"), (5, "D")], "product_id long, product_name string")
+    lines = [(1, 1), (1, 2), (2, 1), (2, 2), (2, 4), (3, 1), (4, 3), (4, 1), (5, 5), (5, 99)]
+    details = spark.createDataFrame(lines, "order_id long, product_id long")
+    got = {tuple(r) for r in ops.products_bought_together(details, products).collect()}
+    assert got == {("A", "B", 2, 1.25), ("A", "C", 1, 1.25)}
+
+
+def test_sales_lines_mark_what_they_lack(spark):
+    def table(rows, schema):
+        return spark.createDataFrame(rows, schema)
+
+    details = table([(1, 10, 1, 3), (2, 10, 9, 1), (3, 99, 1, None)], "order_detail_id long, order_id long, product_id long, quantity long")
+    orders = table([(10, 1, None, 7)], "order_id long, customer_id long, employee_id long, shipper_id long").selectExpr(
+        "*", "timestamp_ntz'2026-03-01' AS order_date"
+    )
+    got = {
+        r.order_detail_id: (r.country, r.product_name, r.line_amount, list(r.unmatched))
+        for r in ops.sales_lines(
+            details,
+            orders,
+            table([(1, "Peru")], "customer_id long, country string"),
+            table([(1, "Roe")], "employee_id long, last_name string"),
+            table([(1, "Speedy")], "shipper_id long, shipper_name string"),
+            table([(1, "Tea", 1.5)], "product_id long, product_name string, unit_price double"),
+        ).collect()
+    }
+    assert got == {
+        1: ("Peru", "Tea", 4.5, ["employee", "shipper"]),
+        2: ("Peru", None, None, ["employee", "product", "shipper"]),
+        3: (None, "Tea", None, ["customer", "employee", "order", "shipper"]),
+    }
