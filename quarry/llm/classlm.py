@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.packed import _BYTE_VALUES, Chunk, RunHash, chunks, word_units
+from quarry.llm.packed import _BYTE_VALUES, SMALL_CHUNK_BYTES, Chunk, RunHash, chunks, word_units
 from quarry.llm.tables import Scratch, own_id, read, row_id
 
 CLASSES = 48  # the last one holds the end of a text
@@ -34,6 +34,10 @@ RARE_BITS = 17
 ENDING_BITS = 14
 ENDING = 3  # bytes
 BLOCK_BYTES = 1 << 22
+UNITS_AT_ONCE = 1 << 13
+# A row holds megabytes.  Parquet otherwise gathers a hundred rows before it looks at their size,
+# and a scan decodes a whole row group at once.
+BLOCK_FILES = {"parquet.block.size": 1 << 24, "parquet.page.size.row.check.min": 1}
 END = np.uint64(0x454E44)
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
@@ -43,25 +47,34 @@ _BLOCKS = (
 )
 
 
+def _tokens(chunk: Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hash of every token of a chunk, the hash of its ending, and the bounds of the texts."""
+    data = _LOWER[chunk.data]
+    units = word_units(Chunk(0, data, chunk.offsets))
+    endings = RunHash(_BYTE_VALUES[data])(np.maximum(units.starts, units.ends - ENDING), units.ends)
+    ends = units.bounds[1:]
+    values = np.insert(units.values, ends, END)  # an end after the words of every text
+    endings = np.insert((endings >> np.uint64(64 - ENDING_BITS)).astype(np.int32), ends, 0)
+    return values, endings, units.bounds + np.arange(len(chunk) + 1)
+
+
 def _to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     block = TaskContext.get().partitionId() << 32
     for batch in batches:
         held = batch.column("held_out").to_numpy(zero_copy_only=False).astype(bool)
         for chunk in chunks(batch.column("text"), BLOCK_BYTES):
-            data = _LOWER[chunk.data]
-            units = word_units(Chunk(0, data, chunk.offsets))
-            endings = RunHash(_BYTE_VALUES[data])(np.maximum(units.starts, units.ends - ENDING), units.ends)
-            ends = units.bounds[1:]
-            values = np.insert(units.values, ends, END)  # an end after the words of every text
-            endings = np.insert(endings >> np.uint64(64 - ENDING_BITS), ends, 0)
-            offsets = units.bounds + np.arange(len(chunk) + 1)
+            # Hashing takes many times the memory of the text, so it is done for a part of the block at a time.
+            texts = pa.LargeStringArray.from_buffers(len(chunk), pa.py_buffer(chunk.offsets), pa.py_buffer(chunk.data))
+            values, endings, bounds = zip(*map(_tokens, chunks(texts, SMALL_CHUNK_BYTES)))
+            offsets = np.concatenate(([0], np.cumsum(np.concatenate([np.diff(b) for b in bounds]))))
+            values, endings = np.concatenate(values), np.concatenate(endings)
             words, first, tokens, often = np.unique(values, return_index=True, return_inverse=True, return_counts=True)
             order = np.argsort(-often, kind="stable")  # small numbers for common words
-            words, first, tokens = words[order], first[order], np.argsort(order)[tokens]
+            words, first, tokens = words[order], first[order], np.argsort(order).astype(np.int32)[tokens]
             out = held[chunk.first : chunk.first + len(chunk)]
             learnt = np.bincount(tokens[np.repeat(~out, np.diff(offsets))], minlength=len(words))
             ids = batch.column("id").slice(chunk.first, len(chunk))
-            lists = [ids, offsets.astype(np.int32), out, words.view(np.int64), endings[first].astype(np.int32), learnt]
+            lists = [ids, offsets.astype(np.int32), out, words.view(np.int64), endings[first], learnt]
             ids, offsets, out, words, endings, learnt = (pa.array([x]) if x is not ids else _row(x) for x in lists)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([block]), ids, offsets, out, pa.array([_pack(tokens)]), words, endings, learnt],
@@ -161,10 +174,12 @@ def _exchange(blocks: DataFrame, model: Model, likeness: np.ndarray) -> Model:
                 use = b.learnt & (other >= 0) & (b.tokens != b.end)
                 cells, seen = np.unique(unit[use] * CLASSES + other[use], return_counts=True)
                 counts.reshape(-1)[cells] += seen.astype(np.int32)
-        seen = np.flatnonzero(after.any(1) | ahead.any(1))
-        gain = after[seen] @ likeness[:, :-1] + ahead[seen] @ likeness[:-1].T
-        votes = pa.array(np.maximum(after[seen].sum(1), ahead[seen].sum(1)).astype(np.int64))
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(gain.argmax(1)), votes], ["unit", "class", "votes"])
+        every = np.flatnonzero(after.any(1) | ahead.any(1))
+        for start in range(0, len(every), UNITS_AT_ONCE):
+            seen = every[start : start + UNITS_AT_ONCE]
+            gain = after[seen] @ likeness[:, :-1] + ahead[seen] @ likeness[:-1].T
+            votes = pa.array(np.maximum(after[seen].sum(1), ahead[seen].sum(1)).astype(np.int64))
+            yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(gain.argmax(1)), votes], ["unit", "class", "votes"])
 
     votes = blocks.mapInArrow(run, "unit long, class long, votes long").groupBy("unit", "class").agg(F.sum("votes").alias("votes"))
     best = votes.groupBy("unit").agg(F.max(F.struct("votes", "class"))["class"].alias("class")).toArrow()
@@ -220,42 +235,38 @@ def _classify(model: Model):
 
 
 def _scores(model: Model):
-    """Score the texts of classified blocks that come with ``known``: places of words and their counts.
+    """Score the texts of a classified block, given the places of its known words and their counts.
 
     A text's words have probability (1 - u) * P(class | last class) * P(word | class);
     all unknown words together have u, the share of training words seen once.
     """
     unknown = min(max(model.once, 1) / max(model.tokens, 2), 0.5)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, row in ((batch, row) for batch in batches for row in range(len(batch))):
-            block = {name: batch.column(name)[row] for name in batch.schema.names}
-            tokens = _unpack(block["tokens"].as_py())
-            class_of_word = np.frombuffer(block["classes"].as_py(), np.uint8).astype(np.int64)
-            classes = class_of_word[tokens]
-            before = np.concatenate(([CLASSES - 1], classes[:-1]))
-            count = np.zeros(len(class_of_word), np.int64)
-            known = block["known"].values
-            if known is not None and len(known):
-                count[known.field(0).to_numpy()] = known.field(1).to_numpy()
-            base = np.log10((count + 1) / (model.tokens + model.words + 1))
-            size = np.maximum(model.sizes[class_of_word], 1)
-            word = np.log10(np.maximum(count, 1) / size) + np.log10(1 - unknown)
-            seen = (count > 0)[tokens]
-            score = np.where(seen, model.steps[before, classes] + word[tokens], np.log10(unknown))
-            offsets = block["offsets"].values.to_numpy()
-            begin = offsets[:-1]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    block["ids"].values,
-                    block["held_out"].values,
-                    pa.array(np.diff(offsets).astype(np.int64)),
-                    pa.array(np.add.reduceat(seen, begin, dtype=np.int64)),
-                    pa.array(np.add.reduceat(base[tokens], begin)),
-                    pa.array(np.add.reduceat(score, begin)),
-                ],
-                ["id", "held_out", "n_tokens", "n_known", "base_score", "score"],
-            )
+    def run(blocks: pa.Table, known: pa.Table) -> pa.Table:
+        block = {name: blocks.column(name)[0] for name in blocks.column_names}
+        tokens = _unpack(block["tokens"].as_py())
+        class_of_word = np.frombuffer(block["classes"].as_py(), np.uint8).astype(np.int64)
+        classes = class_of_word[tokens]
+        before = np.concatenate(([CLASSES - 1], classes[:-1]))
+        count = np.zeros(len(class_of_word), np.int64)
+        count[known["place"].to_numpy()] = known["n"].to_numpy()
+        base = np.log10((count + 1) / (model.tokens + model.words + 1))
+        size = np.maximum(model.sizes[class_of_word], 1)
+        word = np.log10(np.maximum(count, 1) / size) + np.log10(1 - unknown)
+        seen = (count > 0)[tokens]
+        score = np.where(seen, model.steps[before, classes] + word[tokens], np.log10(unknown))
+        offsets = block["offsets"].values.to_numpy()
+        begin = offsets[:-1]
+        return pa.table(
+            {
+                "id": block["ids"].values,
+                "held_out": block["held_out"].values,
+                "n_tokens": np.diff(offsets).astype(np.int64),
+                "n_known": np.add.reduceat(seen, begin, dtype=np.int64),
+                "base_score": np.add.reduceat(base[tokens], begin),
+                "score": np.add.reduceat(score, begin),
+            }
+        )
 
     return run
 
@@ -281,20 +292,16 @@ def score_texts(documents: DataFrame, kept_out: Column | None = None, rounds: in
         row_id().alias("id"), F.coalesce("text", F.lit("")).alias("text"),
         (held_out() if kept_out is None else kept_out).alias("held_out"),
     )
-    blocks = scratch.write(source.mapInArrow(_to_blocks, _BLOCKS))
+    blocks = scratch.write(source.mapInArrow(_to_blocks, _BLOCKS), **BLOCK_FILES)
     entries = blocks.select(F.explode(F.arrays_zip("words", "counts")).alias("entry")).filter("entry.counts > 0")
     vocabulary = scratch.write(
         entries.groupBy(F.col("entry.words").alias("word")).agg(F.sum("entry.counts").alias("n"))
     )
     model = train(blocks, vocabulary, rounds)
-    known = (
-        blocks.select("block", F.posexplode("words").alias("place", "word"))
-        .join(vocabulary, "word")
-        .groupBy("block")
-        .agg(F.collect_list(F.struct("place", "n")).alias("known"))
-    )
+    places = blocks.select("block", F.posexplode("words").alias("place", "word"))
+    known = places.join(vocabulary, "word").select("block", "place", "n")
     classified = blocks.mapInArrow(_classify(model), _CLASSIFIED + ", classes binary")
-    scored = classified.join(known, "block", "left").mapInArrow(
+    scored = classified.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(
         _scores(model),
         "id long, held_out boolean, n_tokens long, n_known long, base_score double, score double",
     )

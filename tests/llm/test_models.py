@@ -4,6 +4,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 
 import pyarrow as pa
 import pytest
@@ -157,3 +158,21 @@ def test_language_model(spark):
     total = sum(r.n_tokens for r in got if not r.held_out)
     assert {r.train_tokens for r in got} == {total}
     assert classlm.score_texts(df.limit(0)).collect() == []
+
+
+def test_language_model_blocks_take_little_memory(spark):
+    # 4 MB of words made up for the test.
+    word = F.substring(F.sha2(F.concat_ws("-", "id", "n").cast("binary"), 256), 1, 6)
+    words = spark.range(0, 390, 1, 1).select("id", F.explode(F.sequence(F.lit(1), F.lit(1500))).alias("n"))
+    texts = words.groupBy("id").agg(F.concat_ws(" ", F.collect_list(word)).alias("text"))
+    texts = texts.withColumn("held_out", F.lit(False)).coalesce(1)
+
+    def peak(batches):
+        tracemalloc.start()
+        blocks = sum(1 for _ in classlm._to_blocks(batches))
+        yield pa.RecordBatch.from_pydict({"blocks": [blocks], "bytes": [tracemalloc.get_traced_memory()[1]]})
+        tracemalloc.stop()
+
+    row = texts.mapInArrow(peak, "blocks long, bytes long").first()
+    assert row.blocks == 1
+    assert row.bytes < 25 * classlm.BLOCK_BYTES
