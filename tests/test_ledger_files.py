@@ -292,3 +292,17 @@ def test_subfolders_do_not_hide_files(spark, tmp_path):
     (tmp_path / "day=1" / "inner.csv").write_text("x")
     (tmp_path / "a b.csv").write_text("x")
     assert [r.file_name for r in file_inventory(spark, str(tmp_path)).collect()] == ["a b.csv"]
+
+
+def test_listing_a_large_folder_takes_few_tasks(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    for i in range(6 * cores):
+        (tmp_path / f"f{i}").write_text("x")
+    before = spark.conf.get("spark.sql.files.openCostInBytes")
+    spark.conf.set("spark.sql.files.openCostInBytes", 1 << 30)  # a task for every file
+    try:
+        names = file_inventory(spark, str(tmp_path))
+        assert names.rdd.getNumPartitions() <= 4 * cores
+        assert names.count() == 6 * cores
+    finally:
+        spark.conf.set("spark.sql.files.openCostInBytes", before)
