@@ -306,3 +306,23 @@ def test_listing_a_large_folder_takes_few_tasks(spark, tmp_path):
         assert names.count() == 6 * cores
     finally:
         spark.conf.set("spark.sql.files.openCostInBytes", before)
+
+
+def test_arrivals_are_listed_in_few_tasks(spark, tmp_path):
+    folder = tmp_path / "in"
+    folder.mkdir()
+    for i in range(100):
+        (folder / f"f{i}").write_text("x")
+    name = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(name)
+    spark.conf.set(name, 10_000)  # Spark's own default
+    try:
+        query = jobs.file_arrivals(spark, str(folder), str(tmp_path / "checkpoint"), str(tmp_path / "out"))
+        jobs.run_until_caught_up(query)
+    finally:
+        spark.conf.set(name, before)
+    tracker = spark.sparkContext.statusTracker()
+    found = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup(str(query.runId))]
+    stages = [tracker.getStageInfo(stage) for job in found for stage in job.stageIds]
+    assert 0 < max(stage.numTasks for stage in stages if stage) < 100
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 100
