@@ -264,13 +264,26 @@ def feed_impact(catalog: DataFrame, lg_k: int = THETA_LG_K) -> DataFrame:
 
     A script depends on the files that it or any script upstream of it lists.  Each
     script carries a sketch of the set of scripts downstream of it, itself included, instead of
-    the set; a round hands on only the sketches that grew.  Uniting a set with
+    the set.  Waves hand on each sketch once, when it is complete.  Only scripts on or behind
+    cycles are left then; for them, a round hands on the sketches that grew.  Uniting a set with
     itself changes nothing, so cycles and several paths to a script do no harm.
     """
     base = work_path(catalog.sparkSession, "impact")
     edges = materialize(catalog_edges(catalog), f"{base}/edges")
     own = catalog.groupBy(F.col("script_id").alias("node")).agg(F.theta_sketch_agg("script_id", lg_k).alias("readers"))
-    state = materialize(own.withColumn("grown", F.lit(True)), f"{base}/0")
+
+    def unite(known: Column, offer: Column) -> Column:
+        return F.when(offer.isNull(), known).otherwise(F.theta_union(known, offer, lg_k))
+
+    waves = release_in_waves(
+        own,
+        edges.select(F.col("dst").alias("child"), F.col("src").alias("parent")),
+        f"{base}/waves",
+        {"readers": (F.theta_union_agg("readers", lg_k), unite)},
+    )
+    complete = waves.where("wave IS NOT NULL").select("node", "readers")
+    left = waves.where("wave IS NULL").select("node", "readers", F.lit(True).alias("grown"))
+    state = materialize(left, f"{base}/0")
     for i in count(1):
         grown = state.where("grown")
         if grown.isEmpty():
@@ -280,10 +293,11 @@ def feed_impact(catalog: DataFrame, lg_k: int = THETA_LG_K) -> DataFrame:
             .groupBy(F.col("dst").alias("node"))
             .agg(F.theta_union_agg("readers", lg_k).alias("_offer"))
         )
-        united = F.when(F.col("_offer").isNull(), F.col("readers")).otherwise(F.theta_union("readers", "_offer", lg_k))
+        united = unite(F.col("readers"), F.col("_offer"))
         merged = state.join(offered, "node", "left").select("node", F.col("readers").alias("_old"), united.alias("readers"))
         more = F.theta_sketch_estimate("readers") > F.theta_sketch_estimate("_old")
         state = materialize(merged.select("node", "readers", more.alias("grown")), f"{base}/{i}")
+    state = complete.unionByName(state.select("node", "readers"))
     listed = file_edges(catalog).join(state.withColumnRenamed("node", "script_id"), "script_id")
     return listed.groupBy("file_name").agg(
         F.count("*").alias("n_direct"), F.theta_sketch_estimate(F.theta_union_agg("readers", lg_k)).alias("n_all")

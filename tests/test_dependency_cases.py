@@ -12,6 +12,7 @@ from pyspark.errors import PySparkException
 from quarry.operators import dependencies as dep
 from quarry.operators import file_names, graph
 from quarry.operators import ledger
+from quarry.session import materialize
 from quarry.sources.tables import SCRIPT_CATALOG_SCHEMA
 
 CATALOG = [
@@ -502,6 +503,23 @@ def test_feed_impact_of_a_widely_used_file(spark):
     assert row.n_direct == 1 and abs(row.n_all - n) < n / 10
 
 
+def test_feed_impact_rewrites_no_complete_script(spark, monkeypatch):
+    n, written = 6, []
+
+    def record(df, path):
+        table = materialize(df, path)
+        written.append(table.count())
+        return table
+
+    monkeypatch.setattr(graph, "materialize", record)
+    chain = spark.range(n).selectExpr(
+        "id AS script_id", "IF(id = 0, 'root.csv', NULL) AS dependencies", "string(id - 1) AS sql_dependencies"
+    )
+    row = graph.feed_impact(chain).first()
+    assert (row.n_direct, row.n_all) == (1, n)
+    assert sum(written) <= (n - 1) + n * (n + 1) // 2  # the edges, then one script less in every round
+
+
 def _edits(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
