@@ -3,10 +3,11 @@
 Each job is a loop of joins on edge and node tables.  Every round ends by
 writing its result as a table in the shared folder, so lineage stays one
 round deep, a lost executor costs at most one round, and the planner knows
-the real size of every input (small frontiers are broadcast).  A checkpoint
-would cut the lineage too, but carries the plan's size estimate instead of
-the real size.  A round follows only the nodes that the last one changed, and a
-loop ends when none changed, so no limit on rounds is needed.
+the real size of every input (small frontiers are broadcast, large ones are
+not, see :func:`~quarry.session.join_side`).  A checkpoint would cut the lineage
+too, but carries the plan's size estimate instead of the real size.  A round
+follows only the nodes that the last one changed, and a loop ends when none
+changed, so no limit on rounds is needed.
 
 :func:`release_in_waves` is the loop behind most of them: it releases a node when
 its last parent is released, and can gather values from parents on the way.
@@ -40,7 +41,7 @@ from quarry.operators.dependencies import (
 )
 from quarry.operators.ledger import changed_files
 from quarry.operators.runs import expected_durations
-from quarry.session import materialize, work_path
+from quarry.session import join_side, materialize, work_path
 
 
 def release_in_waves(
@@ -64,14 +65,16 @@ def release_in_waves(
     gather = gather or {}
     spark = nodes.sparkSession
     parents = edges.groupBy(F.col("child").alias("node")).agg(F.count("*").alias("open"))
-    state = nodes.join(parents, "node", "left").select("node", F.coalesce("open", F.lit(0)).alias("open"), *gather)
+    state = nodes.join(join_side(parents, edges.count()), "node", "left")
+    state = state.select("node", F.coalesce("open", F.lit(0)).alias("open"), *gather)
     state = materialize(state, f"{path}/wave=0")
     for wave in count(1):
         released = state.where("open = 0")
-        if released.isEmpty():
+        n_released = released.count()
+        if n_released == 0:
             break
         reached = (
-            edges.join(released.withColumnRenamed("node", "parent").drop("open"), "parent")
+            edges.join(join_side(released.withColumnRenamed("node", "parent").drop("open"), n_released), "parent")
             .groupBy(F.col("child").alias("node"))
             .agg(F.count("*").alias("_closed"), *(new.alias(f"_{name}") for name, (new, _) in gather.items()))
         )
@@ -109,7 +112,7 @@ def dependency_waves(catalog: DataFrame, history: DataFrame, landing: DataFrame)
     base = work_path(catalog.sparkSession, "waves")
     pending, edges = _waiting_scripts(catalog, history, f"{base}/edges")
     waves = release_in_waves(_with_files(pending, catalog, landing), edges, f"{base}/rounds")
-    return pending.join(waves, "node", "left").select(F.col("node").alias("script_id"), "wave")
+    return pending.join(join_side(waves), "node", "left").select(F.col("node").alias("script_id"), "wave")
 
 
 def critical_paths(catalog: DataFrame, history: DataFrame, landing: DataFrame) -> DataFrame:
@@ -191,7 +194,7 @@ def rerun_plan(catalog: DataFrame, landing: DataFrame, ledger: DataFrame) -> Dat
         script_edges(catalog).select(F.col("script_id").alias("src"), F.col("dep_id").alias("dst")), f"{base}/edges"
     )
     start = readers.select(F.lit(0).cast("long").alias("root_id"), F.col("script_id").alias("node")).distinct()
-    affected = _reached(start, edges, f"{base}/affected").select("node")
+    affected = join_side(_reached(start, edges, f"{base}/affected").select("node"))
     among = edges.join(affected.withColumnRenamed("node", "src"), "src", "left_semi").join(
         affected.withColumnRenamed("node", "dst"), "dst", "left_semi"
     )
@@ -200,7 +203,7 @@ def rerun_plan(catalog: DataFrame, landing: DataFrame, ledger: DataFrame) -> Dat
     files = readers.groupBy(F.col("script_id").alias("node")).agg(
         F.array_sort(F.collect_list("file_name")).alias("changed_files")
     )
-    return waves.join(files, "node", "left").select(
+    return waves.join(join_side(files, readers.count()), "node", "left").select(
         F.col("node").alias("script_id"),
         F.coalesce("changed_files", F.array().cast("array<string>")).alias("changed_files"),
         F.col("wave").alias("rerun_wave"),
@@ -322,12 +325,17 @@ def _reached(start: DataFrame, edges: DataFrame, path: str) -> DataFrame:
     them and keeps those not reached before.  Each distance is its own partition.
     """
     frontier = materialize(start, f"{path}/distance=0")
+    n_reached = 0
     for distance in count(1):
         reached = start.sparkSession.read.parquet(path)
-        if frontier.isEmpty():
+        n_new = frontier.count()
+        if n_new == 0:
             return reached
-        step = edges.join(frontier.withColumnRenamed("node", "dst"), "dst").select("root_id", F.col("src").alias("node"))
-        new = step.distinct().join(reached.select("root_id", "node"), ["root_id", "node"], "left_anti")
+        n_reached += n_new
+        last = join_side(frontier.withColumnRenamed("node", "dst"), n_new)
+        step = edges.join(last, "dst").select("root_id", F.col("src").alias("node"))
+        known = join_side(reached.select("root_id", "node"), n_reached)
+        new = step.distinct().join(known, ["root_id", "node"], "left_anti")
         frontier = materialize(new, f"{path}/distance={distance}")
 
 

@@ -9,6 +9,7 @@ from collections import defaultdict, deque
 import pytest
 from pyspark.errors import PySparkException
 
+from quarry import session
 from quarry.operators import dependencies as dep
 from quarry.operators import file_names, graph
 from quarry.operators import ledger
@@ -343,6 +344,24 @@ def test_rerun_plan_on_small_catalog(spark, catalog):
     }
 
 
+def test_large_tables_are_not_broadcast(spark, tmp_path, monkeypatch):
+    """A million ids are a small file, but a large broadcast."""
+    monkeypatch.setattr(session, "BROADCAST_ROWS", 3)
+    nodes = materialize(spark.range(8).withColumnRenamed("id", "node"), str(tmp_path / "nodes"))
+    edges = materialize(spark.range(4, 8).selectExpr("id AS child", "id - 4 AS parent"), str(tmp_path / "edges"))
+    joins = []
+
+    def kept(df, path):
+        joins.append(df._jdf.queryExecution().executedPlan().toString())
+        return materialize(df, path)
+
+    monkeypatch.setattr(graph, "materialize", kept)
+    waves = graph.release_in_waves(nodes, edges, str(tmp_path / "rounds"))
+    assert {(r.node, r.wave) for r in waves.collect()} == {(i, i // 4) for i in range(8)}
+    assert "Broadcast" not in joins[0]
+    assert all("SortMergeJoin" in plan for plan in joins[:2])
+
+
 def test_rerun_plan_matches_a_walk(spark, real, data_root):
     t, (rows, _names, _done) = real
     processed = spark.read.parquet(os.path.join(data_root, "sf0.01", "processed_files.parquet"))
